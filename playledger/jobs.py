@@ -22,7 +22,7 @@ from playledger.operators import incremental as inc
 from playledger.operators import items as it
 from playledger.operators import reports as rep
 from playledger.plans.batch import Batch
-from playledger.plans.load import conform, load_batch
+from playledger.plans import load as loader
 from playledger.schemas import ALL_TABLES
 from playledger.sources import backup as bk
 from playledger.sources import pages as src
@@ -317,14 +317,14 @@ def stored_type_violations(spark, tables_dir):
 def loaded_store(spark, tables_dir, name: str, **kw) -> Store:
     """Run the batch load of the folder's pages into a fresh seeded store."""
     store = seeded_store(spark, tables_dir, name)
-    load_batch(pages(spark, tables_dir), store, "batch-1", run_ts=DEFAULT_RUN_TS, **kw)
+    loader.load_batch(pages(spark, tables_dir), store, "batch-1", run_ts=DEFAULT_RUN_TS, **kw)
     return store
 
 
-def load_batch_job(spark, tables_dir):
+def load_batch(spark, tables_dir):
     """Load all pages once against the stored tables; return per-table counts."""
     store = seeded_store(spark, tables_dir, "load-batch")
-    return load_batch(
+    return loader.load_batch(
         pages(spark, tables_dir), store, "batch-1", run_ts=DEFAULT_RUN_TS,
         backup_root=f"{store.root}/_backups",
     )
@@ -332,13 +332,13 @@ def load_batch_job(spark, tables_dir):
 
 def cursor_load(spark, tables_dir):
     store = seeded_store(spark, tables_dir, "cursor-load")
-    return load_batch(pages(spark, tables_dir), store, "batch-1", use_cursor=True, run_ts=DEFAULT_RUN_TS)
+    return loader.load_batch(pages(spark, tables_dir), store, "batch-1", use_cursor=True, run_ts=DEFAULT_RUN_TS)
 
 
 def load_landed(spark, tables_dir):
     store = seeded_store(spark, tables_dir, "load-landed")
     parsed = landed(spark, tables_dir)
-    return load_batch(
+    return loader.load_batch(
         src.landed_pages(parsed), store, "landed-1", broken_lines=src.broken_lines(parsed), run_ts=DEFAULT_RUN_TS
     )
 
@@ -350,7 +350,7 @@ def _plays_out(store: Store) -> DataFrame:
 def rebuild_store(spark, tables_dir):
     """Backfill an empty store from every page; return its plays table."""
     store = empty_store(spark, "rebuild")
-    load_batch(pages(spark, tables_dir), store, "backfill", run_ts=DEFAULT_RUN_TS)
+    loader.load_batch(pages(spark, tables_dir), store, "backfill", run_ts=DEFAULT_RUN_TS)
     return store.read("plays")
 
 
@@ -378,12 +378,10 @@ def backup_csv(spark, tables_dir):
     """Load with backups on and read the plays backup back with plays types."""
     store = seeded_store(spark, tables_dir, "backup-csv")
     root = f"{store.root}/_backups"
-    load_batch(pages(spark, tables_dir), store, "batch-1", run_ts=DEFAULT_RUN_TS, backup_root=root)
+    loader.load_batch(pages(spark, tables_dir), store, "batch-1", run_ts=DEFAULT_RUN_TS, backup_root=root)
     if not bk.backup_exists(spark, root, "batch-1", DEFAULT_RUN_TS, "plays"):
         return spark.createDataFrame([], bk.backup_schema("plays"))
     back = bk.read_backup(spark, root, "batch-1", DEFAULT_RUN_TS, "plays")
     return back.select("page_id", "ordinal", *[c for c in back.columns if c not in ("page_id", "ordinal")])
 
 
-def conform_plays(df: DataFrame) -> DataFrame:
-    return conform(df, "plays")

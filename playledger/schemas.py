@@ -10,24 +10,34 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-# The nested page as it lands: one delivery of a listener's recent plays.
-PAGE_DDL = """
-listener_id STRING, page_id BIGINT, fetched_at TIMESTAMP,
-items ARRAY<STRUCT<
-  played_at: STRING,
-  track: STRUCT<
-    id: STRING, name: STRING, duration_ms: BIGINT, popularity: BIGINT, explicit: BOOLEAN,
-    external_urls: STRUCT<spotify: STRING>,
-    album: STRUCT<
-      id: STRING, name: STRING, release_date: STRING, total_tracks: BIGINT, uri: STRING,
-      external_urls: STRUCT<spotify: STRING>,
-      artists: ARRAY<STRUCT<id: STRING>>, images: ARRAY<STRUCT<url: STRING>>>,
-    artists: ARRAY<STRUCT<
-      id: STRING, name: STRING, uri: STRING, external_urls: STRUCT<spotify: STRING>>>>>>
-"""
+S, L, I, H, B = T.StringType(), T.LongType(), T.IntegerType(), T.ShortType(), T.BooleanType()
+D, TS, NTZ = T.DateType(), T.TimestampType(), T.TimestampNTZType()
+
+
+def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in fields])
+
+
+def array_of(*fields: tuple[str, T.DataType]) -> T.ArrayType:
+    return T.ArrayType(struct(*fields))
+
 
-PAGE_SCHEMA: T.StructType = T.StructType.fromDDL(PAGE_DDL)
-ITEMS_TYPE = PAGE_SCHEMA["items"].dataType
+URLS = struct(("spotify", S))
+
+# The nested page as it lands: one delivery of a listener's recent plays.
+# Integers are read wide (bigint) and narrowed by validation, so an overflow is
+# reported as a type violation rather than as a broken record.
+ALBUM_TYPE = struct(
+    ("id", S), ("name", S), ("release_date", S), ("total_tracks", L), ("uri", S),
+    ("external_urls", URLS), ("artists", array_of(("id", S))), ("images", array_of(("url", S))),
+)
+TRACK_TYPE = struct(
+    ("id", S), ("name", S), ("duration_ms", L), ("popularity", L), ("explicit", B),
+    ("external_urls", URLS), ("album", ALBUM_TYPE),
+    ("artists", array_of(("id", S), ("name", S), ("uri", S), ("external_urls", URLS))),
+)
+ITEMS_TYPE = array_of(("played_at", S), ("track", TRACK_TYPE))
+PAGE_SCHEMA = struct(("listener_id", S), ("page_id", L), ("fetched_at", TS), ("items", ITEMS_TYPE))
 
 # A landed JSON document carries no fetched_at; the corrupt-record column keeps
 # the raw text of lines the parser could not fit to the declared types.
@@ -37,7 +47,7 @@ LANDED_JSON_SCHEMA = T.StructType(
      T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
-LANDED_LINES_SCHEMA = T.StructType.fromDDL("file_name STRING, line_no BIGINT, line STRING")
+LANDED_LINES_SCHEMA = struct(("file_name", S), ("line_no", L), ("line", S))
 
 
 @dataclass(frozen=True)
@@ -57,10 +67,10 @@ class TableSpec:
 
 PLAYS = TableSpec(
     "plays",
-    T.StructType.fromDDL(
-        "listener_id STRING, song_id STRING, song_name STRING, song_duration INT, "
-        "song_popularity SMALLINT, song_explicit BOOLEAN, song_url STRING, played_at STRING, "
-        "date DATE, album_id STRING, date_time_inserted TIMESTAMP_NTZ"
+    struct(
+        ("listener_id", S), ("song_id", S), ("song_name", S), ("song_duration", I),
+        ("song_popularity", H), ("song_explicit", B), ("song_url", S), ("played_at", S),
+        ("date", D), ("album_id", S), ("date_time_inserted", NTZ),
     ),
     ("listener_id", "played_at"),
     {"song_id": 30, "played_at": 25, "album_id": 30},
@@ -69,10 +79,10 @@ PLAYS = TableSpec(
 
 ALBUMS = TableSpec(
     "albums",
-    T.StructType.fromDDL(
-        "album_id STRING, album_name STRING, album_release_date DATE, album_total_tracks SMALLINT, "
-        "album_uri STRING, album_url STRING, album_cover_url STRING, artist_id STRING, "
-        "date_time_inserted TIMESTAMP_NTZ"
+    struct(
+        ("album_id", S), ("album_name", S), ("album_release_date", D), ("album_total_tracks", H),
+        ("album_uri", S), ("album_url", S), ("album_cover_url", S), ("artist_id", S),
+        ("date_time_inserted", NTZ),
     ),
     ("album_id",),
     {"album_id": 30, "artist_id": 30},
@@ -80,41 +90,35 @@ ALBUMS = TableSpec(
 
 ARTISTS = TableSpec(
     "artists",
-    T.StructType.fromDDL(
-        "artist_id STRING, artist_name STRING, artist_uri STRING, artist_url STRING, "
-        "date_time_inserted TIMESTAMP_NTZ"
-    ),
+    struct(("artist_id", S), ("artist_name", S), ("artist_uri", S), ("artist_url", S),
+           ("date_time_inserted", NTZ)),
     ("artist_id",),
     {"artist_id": 30},
 )
 
 SONG_ARTISTS = TableSpec(
     "song_artists",
-    T.StructType.fromDDL("song_id STRING, artist_id STRING, unique_id STRING, index BIGINT"),
+    struct(("song_id", S), ("artist_id", S), ("unique_id", S), ("index", L)),
     ("unique_id",),
     {"song_id": 30, "artist_id": 30, "unique_id": 60},
 )
 
 CURSORS = TableSpec(
-    "cursors", T.StructType.fromDDL("listener_id STRING, played_at STRING"), ("listener_id",), {}
+    "cursors", struct(("listener_id", S), ("played_at", S)), ("listener_id",), {}
 )
 
 LOAD_AUDIT = TableSpec(
     "load_audit",
-    T.StructType.fromDDL(
-        "batch_id STRING, table_name STRING, rows_in BIGINT, rows_duplicate BIGINT, "
-        "rows_existing BIGINT, rows_inserted BIGINT, logged_at STRING"
-    ),
+    struct(("batch_id", S), ("table_name", S), ("rows_in", L), ("rows_duplicate", L),
+           ("rows_existing", L), ("rows_inserted", L), ("logged_at", S)),
     ("batch_id", "table_name"),
     {},
 )
 
 REJECTS = TableSpec(
     "rejects",
-    T.StructType.fromDDL(
-        "batch_id STRING, page_id BIGINT, item_pos INT, file_name STRING, line_no BIGINT, "
-        "rule STRING, raw STRING"
-    ),
+    struct(("batch_id", S), ("page_id", L), ("item_pos", I), ("file_name", S), ("line_no", L),
+           ("rule", S), ("raw", S)),
     (),
     {},
 )
