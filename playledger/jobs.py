@@ -11,6 +11,7 @@ layered underneath it read-only, never copied or changed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ from playledger.operators import items as it
 from playledger.operators import reports as rep
 from playledger.plans.batch import Batch
 from playledger.plans import load as loader
+from playledger.plans import sequential
 from playledger.schemas import ALL_TABLES
 from playledger.sources import backup as bk
 from playledger.sources import pages as src
-from playledger.sources.store import Store, scratch_dir
+from playledger.sources import jdbc
+from playledger.sources.store import Store, scratch_dir, stage
 
 STORED = {
     "plays": "stored_plays",
@@ -63,8 +66,8 @@ def empty_store(spark: SparkSession, name: str) -> Store:
     return Store(spark, scratch_dir(spark, name))
 
 
-def items(spark: SparkSession, tables_dir: str, credit_base: bool = False) -> DataFrame:
-    return it.checked_items(pages(spark, tables_dir), credit_base=credit_base)
+def items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return it.checked_items(pages(spark, tables_dir))
 
 
 def batch(spark: SparkSession, tables_dir: str, name: str, credit_ordinals: bool = False) -> Batch:
@@ -385,3 +388,52 @@ def backup_csv(spark, tables_dir):
     return back.select("page_id", "ordinal", *[c for c in back.columns if c not in ("page_id", "ordinal")])
 
 
+
+
+def sequential_loads(spark, tables_dir):
+    """Load each delivery alone in arrival order; return every inserted bridge row."""
+    store = seeded_store(spark, tables_dir, "sequential")
+    sequential.sequential_loads(pages(spark, tables_dir), store, run_ts=DEFAULT_RUN_TS)
+    return (
+        store.read("song_artists", with_batch=True)
+        .where(F.col("batch_id").isNotNull())
+        .select("song_id", "artist_id", "unique_id", "index")
+    )
+
+
+def restart_load(spark, tables_dir):
+    """Stop a load after its albums append, rerun it, and compare with a clean load.
+
+    One row per data table: rows in the recovered store, rows in a store loaded
+    once without interruption, and whether both hold exactly the same rows.
+    """
+    recovered = seeded_store(spark, tables_dir, "restart")
+    try:
+        loader.load_batch(pages(spark, tables_dir), recovered, "batch-1", run_ts=DEFAULT_RUN_TS,
+                          stop_after="albums")
+    except loader.StopAfter:
+        pass
+    loader.load_batch(pages(spark, tables_dir), recovered, "batch-1", run_ts=DEFAULT_RUN_TS)
+    clean = loaded_store(spark, tables_dir, "restart-clean")
+    rows = []
+    for table in ("artists", "albums", "plays", "song_artists", "cursors"):
+        a, b = recovered.read(table), clean.read(table)
+        diff = a.exceptAll(b).count() + b.exceptAll(a).count()
+        rows.append((table, a.count(), b.count(), diff == 0))
+    return spark.createDataFrame(
+        rows, "table_name STRING, rows_recovered BIGINT, rows_clean BIGINT, identical BOOLEAN"
+    )
+
+
+def load_jdbc(spark, tables_dir, url: str | None = None, properties: dict | None = None):
+    """Load the batch into a relational database and return the inserted plays.
+
+    Without ``url`` an in-memory Derby database private to this process is used.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:playledger_{uuid.uuid4().hex[:12]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    db = jdbc.JdbcStore(spark, url, properties)
+    jdbc.seed_plays(db, stored(spark, tables_dir, "plays"))
+    inserted = jdbc.load_jdbc(pages(spark, tables_dir), db, scratch_dir(spark, "load-jdbc"))
+    return stage(inserted["plays"], scratch_dir(spark, "load-jdbc-out"))

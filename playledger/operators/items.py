@@ -10,7 +10,7 @@ shuffles only the narrow projected columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.instants import parse_instant, play_date, release_date
@@ -25,11 +25,6 @@ ITEM_COLUMNS = [
 ]
 
 
-def _entries(items: Column) -> Column:
-    """Pair every item with its 0-based array position."""
-    return F.transform(items, lambda x, i: F.struct(i.alias("item_pos"), x.alias("item")))
-
-
 def null_fields(x: Column) -> Column:
     """Names of the required fields an item lacks, ascending."""
     t = x.getField("track")
@@ -113,81 +108,65 @@ def type_fields(x: Column) -> Column:
     return F.array_sort(F.array_compact(F.array(*fields)))
 
 
-def _check(entries: Column) -> Column:
-    """Annotate every entry with its broken rules.
-
-    The key rule looks for the first entry of the same page with the same
-    played_at text; an entry is a repeat when that first entry lies before it.
-    """
-    stamps = F.transform(entries, lambda e: e.getField("item").getField("played_at"))
-
-    def one(e: Column, k: Column) -> Column:
-        x = e.getField("item")
-        pa = x.getField("played_at")
-        first_k = (F.array_position(stamps, pa) - F.lit(1)).cast("int")
-        first_pos = F.when(pa.isNotNull(), F.get(entries, first_k).getField("item_pos"))
-        nf = null_fields(x)
-        tf = type_fields(x)
-        rules = F.array_compact(
-            F.array(
-                F.when(pa.isNotNull() & (first_k < k), F.lit("key")),
-                F.when(F.size(nf) > 0, F.lit("null")),
-                F.when(F.size(tf) > 0, F.lit("type")),
-            )
-        )
-        return F.struct(
-            e.getField("item_pos").alias("item_pos"),
-            x.alias("item"),
-            nf.alias("null_fields"),
-            tf.alias("type_fields"),
-            first_pos.alias("first_pos"),
-            rules.alias("rules"),
-            (F.size(rules) == 0).alias("valid"),
-        )
-
-    return F.transform(entries, one)
-
-
-def _credit_base(checked: Column) -> Column:
-    """Add ``credit_base``: credits of valid items before this one in the page."""
-
-    def credits(c: Column) -> Column:
-        n = F.coalesce(F.size(c.getField("item").getField("track").getField("artists")), F.lit(0))
-        return F.when(c.getField("valid"), n).otherwise(F.lit(0))
+def _kept(x: Column, bound: Column) -> Column:
+    """Whether an item passes the cursor filter: a valid instant after the bound."""
+    ms = F.unix_millis(parse_instant(x.getField("played_at")))
+    return ms.isNotNull() & (bound.isNull() | (ms > bound))
 
-    return F.transform(
-        checked,
-        lambda c, k: c.withField(
-            "credit_base",
-            F.aggregate(F.slice(checked, 1, k), F.lit(0), lambda acc, d: acc + credits(d)).cast("long"),
-        ),
-    )
 
-
-def checked_items(pages: DataFrame, bounds: DataFrame | None = None, credit_base: bool = False) -> DataFrame:
+def checked_items(pages: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """One row per item of every page row, with its validation outcome.
 
+    The in-page key rule needs the other items of the page, so before exploding,
+    each item is paired with the first position in its page holding the same
+    played_at text (within the row, no shuffle). After exploding, the null and
+    type rules are ordinary column expressions on flat rows.
+
     ``bounds`` (listener_id, bound_ms) turns on cursor filtering: only items whose
     played_at is a valid instant later than the listener's bound take part, and
-    the key rule compares kept items only. Listeners without a bound keep items
-    with a valid instant. Page copies give copies of their items.
+    the key rule compares kept items only. Listeners without a bound keep every
+    item with a valid instant. Page copies give copies of their items.
     """
-    entries = _entries(F.col("items"))
-    if bounds is not None:
+    if bounds is None:
+        keep = None
+        stamps = F.col("items").getField("played_at")
+    else:
         pages = pages.join(bounds.select("listener_id", "bound_ms"), "listener_id", "left")
         bound = F.col("bound_ms")
-        entries = F.filter(
-            entries,
-            lambda e: F.coalesce(
-                F.unix_millis(parse_instant(e.getField("item").getField("played_at"))) > bound,
-                bound.isNull() & parse_instant(e.getField("item").getField("played_at")).isNotNull(),
-            ),
+
+        def keep(x: Column) -> Column:
+            return _kept(x, bound)
+
+        stamps = F.transform("items", lambda x: F.when(keep(x), x.getField("played_at")))
+
+    def entry(x: Column) -> Column:
+        pa = x.getField("played_at")
+        first = F.when(pa.isNotNull(), (F.array_position(stamps, pa) - F.lit(1)).cast("int"))
+        fields = [x.alias("item"), first.alias("first_pos")]
+        if keep is not None:
+            fields.append(keep(x).alias("kept"))
+        return F.struct(*fields)
+
+    exploded = pages.select(
+        "page_id", "listener_id", F.posexplode(F.transform("items", entry)).alias("item_pos", "e")
+    )
+    if keep is not None:
+        exploded = exploded.where(F.col("e.kept"))
+    annotated = exploded.select(
+        "page_id", "listener_id", F.col("item_pos").cast("int").alias("item_pos"),
+        F.col("e.item").alias("item"),
+        null_fields(F.col("e.item")).alias("null_fields"),
+        type_fields(F.col("e.item")).alias("type_fields"),
+        F.col("e.first_pos").alias("first_pos"),
+    )
+    rules = F.array_compact(
+        F.array(
+            F.when(F.col("first_pos") < F.col("item_pos"), F.lit("key")),
+            F.when(F.size("null_fields") > 0, F.lit("null")),
+            F.when(F.size("type_fields") > 0, F.lit("type")),
         )
-    checked = _check(entries)
-    if credit_base:
-        checked = _credit_base(checked)
-    exploded = pages.select("page_id", "listener_id", F.explode(checked).alias("c"))
-    return exploded.select("page_id", "listener_id", "c.*")
+    )
+    return annotated.withColumn("rules", rules).withColumn("valid", F.size("rules") == 0)
 
 
 def distinct_items(df: DataFrame, keys=("page_id", "item_pos")) -> DataFrame:
@@ -249,11 +228,11 @@ def project_albums(items: DataFrame) -> DataFrame:
 
 def explode_credits(items: DataFrame) -> DataFrame:
     """One row per track artist of each item; an empty artist list gives no rows."""
-    cols = ["page_id", "item_pos", F.col("item.track.id").alias("song_id")]
-    if "credit_base" in items.columns:
-        cols.append("credit_base")
-    credits = items.select(*cols, F.posexplode("item.track.artists").alias("artist_pos", "a"))
-    out = [
+    credits = items.select(
+        "page_id", "item_pos", F.col("item.track.id").alias("song_id"),
+        F.posexplode("item.track.artists").alias("artist_pos", "a"),
+    )
+    return credits.select(
         "page_id",
         "item_pos",
         F.col("artist_pos").cast("int").alias("artist_pos"),
@@ -262,10 +241,22 @@ def explode_credits(items: DataFrame) -> DataFrame:
         F.col("a.name").alias("artist_name"),
         F.col("a.uri").alias("artist_uri"),
         F.col("a.external_urls.spotify").alias("artist_url"),
-    ]
-    if "credit_base" in items.columns:
-        out.append((F.col("credit_base") + F.col("artist_pos")).alias("credit_ordinal"))
-    return credits.select(*out)
+    )
+
+
+def with_credit_ordinals(credits: DataFrame) -> DataFrame:
+    """Add each credit's 0-based position among the credits of its page.
+
+    Copies from redelivered pages are dropped first. One hash partitioning on
+    page_id serves both the dedup and the window (a page holds at most a few
+    hundred credits, so no partition grows with a hot listener).
+    """
+    w = Window.partitionBy("page_id").orderBy("item_pos", "artist_pos")
+    return (
+        credits.repartition("page_id")
+        .dropDuplicates(["page_id", "item_pos", "artist_pos"])
+        .withColumn("credit_ordinal", (F.row_number().over(w) - F.lit(1)).cast("long"))
+    )
 
 
 def project_artists(credits: DataFrame) -> DataFrame:
@@ -288,7 +279,7 @@ def validate_items(items: DataFrame) -> DataFrame:
     """Validity and broken rules of every item of distinct pages."""
     return distinct_items(
         items.select(
-            "page_id", F.col("item_pos").cast("int").alias("item_pos"), "listener_id",
+            "page_id", "item_pos", "listener_id",
             F.col("item.played_at").alias("played_at"), "valid", "rules",
         )
     )

@@ -36,9 +36,8 @@ class Batch:
 
     @cached_property
     def items(self) -> DataFrame:
-        checked = it.checked_items(self.pages, self.bounds, credit_base=self.credit_ordinals)
-        cols = STAGED_ITEM_COLUMNS + (["credit_base"] if self.credit_ordinals else [])
-        return stage(checked.select(*cols), self._path("items"))
+        checked = it.checked_items(self.pages, self.bounds)
+        return stage(checked.select(*STAGED_ITEM_COLUMNS), self._path("items"))
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -46,7 +45,8 @@ class Batch:
 
     @cached_property
     def credits(self) -> DataFrame:
-        return it.explode_credits(self.valid)
+        credits = it.explode_credits(self.valid)
+        return it.with_credit_ordinals(credits) if self.credit_ordinals else credits
 
     @cached_property
     def plays(self) -> DataFrame:

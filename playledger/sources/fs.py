@@ -22,3 +22,8 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)

@@ -17,14 +17,27 @@ CORRUPT = "corrupt"
 NOT_A_PAGE = "not_a_page"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan that yields fewer splits than the cluster has cores one
+    round-robin repartition to the default parallelism.
+
+    Per-item validation is row-local and CPU-bound; a small input (a few row
+    groups) would otherwise run it in a handful of tasks. Large inputs already
+    have at least that many splits and are left untouched, so this never adds a
+    shuffle of a big table.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Scan parsed pages with the declared nested schema (no inference)."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(PAGE_SCHEMA).parquet(path))
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan landed JSON text lines: file name, 1-based line number and the raw line."""
-    return spark.read.schema(LANDED_LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LANDED_LINES_SCHEMA).parquet(path))
 
 
 def _json_options() -> dict:

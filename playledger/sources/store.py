@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playledger.schemas import ALL_TABLES, TableSpec
+from playledger.sources import fs
 
 BATCH_COLUMN = "batch_id"
 
@@ -73,11 +74,9 @@ class Store:
         return f"{self.root}/_staging/{BATCH_COLUMN}={batch_id}/{name}"
 
     def create_tables(self) -> None:
-        """Create every table folder that does not exist yet (typed, empty)."""
+        """Create every table folder that does not exist yet (a metadata call each)."""
         for spec in ALL_TABLES.values():
-            empty = self.spark.createDataFrame([], self._own_schema(spec))
-            writer = empty.write.mode("ignore")
-            writer.partitionBy(BATCH_COLUMN, *spec.partition_by).parquet(self.path(spec.name))
+            fs.make_dirs(self.spark, self.path(spec.name))
 
     @staticmethod
     def _data_columns(spec: TableSpec) -> list[str]:
@@ -96,11 +95,14 @@ class Store:
         which is how a rerun of that batch sees the store as it was before it.
         """
         spec = ALL_TABLES[table]
-        own = (
-            self.spark.read.schema(self._own_schema(spec))
-            .option("basePath", self.path(table))
-            .parquet(self.path(table))
-        )
+        if fs.exists(self.spark, self.path(table)):
+            own = (
+                self.spark.read.schema(self._own_schema(spec))
+                .option("basePath", self.path(table))
+                .parquet(self.path(table))
+            )
+        else:
+            own = self.spark.createDataFrame([], self._own_schema(spec))
         if exclude_batch is not None:
             own = own.where(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
         data = self._data_columns(spec)
@@ -115,7 +117,9 @@ class Store:
         """Write one batch's rows of a table, replacing that batch's earlier attempt."""
         spec = ALL_TABLES[table]
         out = df.select(*self._data_columns(spec))
-        writer = out.write.mode("overwrite")
         if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
+            # One file per partition value and batch, instead of one per task and value.
+            writer = out.repartition(*spec.partition_by).write.mode("overwrite").partitionBy(*spec.partition_by)
+        else:
+            writer = out.write.mode("overwrite")
         writer.parquet(self.batch_path(table, batch_id))
