@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playledger.operators import dedup, items as it
-from playledger.sources.store import stage
+from playledger.sources.store import observed, stage, stage_counted
 
 STAGED_ITEM_COLUMNS = ["page_id", "listener_id", "item_pos", "item", "rules", "valid"]
 
@@ -30,14 +30,32 @@ class Batch:
         self.scratch = scratch.rstrip("/")
         self.bounds = bounds
         self.credit_ordinals = credit_ordinals
+        self._tables: dict[str, tuple[DataFrame, int]] = {}
 
     def _path(self, name: str) -> str:
         return f"{self.scratch}/{name}"
 
     @cached_property
+    def _staged_items(self) -> tuple[DataFrame, Observation]:
+        checked = it.checked_items(self.pages, self.bounds).select(*STAGED_ITEM_COLUMNS)
+        watched, obs = observed(
+            checked,
+            valid=F.count(F.when(F.col("valid"), 1)),
+            invalid=F.count(F.when(~F.col("valid"), 1)),
+        )
+        return stage(watched, self._path("items")), obs
+
+    @property
     def items(self) -> DataFrame:
-        checked = it.checked_items(self.pages, self.bounds)
-        return stage(checked.select(*STAGED_ITEM_COLUMNS), self._path("items"))
+        return self._staged_items[0]
+
+    @property
+    def has_valid(self) -> bool:
+        return int(self._staged_items[1].get["valid"]) > 0
+
+    @property
+    def has_rejects(self) -> bool:
+        return int(self._staged_items[1].get["invalid"]) > 0
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -48,25 +66,40 @@ class Batch:
         credits = it.explode_credits(self.valid)
         return it.with_credit_ordinals(credits) if self.credit_ordinals else credits
 
-    @cached_property
+    def build(self, name: str) -> DataFrame:
+        """A deduplicated batch table, as a lazy plan."""
+        if name == "plays":
+            return dedup.dedup_plays(it.project_plays(self.valid))
+        if name == "albums":
+            return dedup.dedup_albums(it.project_albums(self.valid))
+        if name == "artists":
+            return dedup.dedup_artists(it.project_artists(self.credits))
+        return dedup.dedup_song_artists(it.project_song_artists(self.credits))
+
+    def staged_table(self, name: str) -> tuple[DataFrame, int]:
+        """A deduplicated batch table, staged, with its row count (distinct keys)."""
+        if name not in self._tables:
+            self._tables[name] = stage_counted(self.build(name), self._path(name))
+        return self._tables[name]
+
+    def table(self, name: str) -> DataFrame:
+        return self.staged_table(name)[0]
+
+    @property
     def plays(self) -> DataFrame:
-        return stage(dedup.dedup_plays(it.project_plays(self.valid)), self._path("plays"))
+        return self.table("plays")
 
-    @cached_property
+    @property
     def albums(self) -> DataFrame:
-        return stage(dedup.dedup_albums(it.project_albums(self.valid)), self._path("albums"))
+        return self.table("albums")
 
-    @cached_property
+    @property
     def artists(self) -> DataFrame:
-        return stage(dedup.dedup_artists(it.project_artists(self.credits)), self._path("artists"))
+        return self.table("artists")
 
-    @cached_property
+    @property
     def song_artists(self) -> DataFrame:
-        return stage(dedup.dedup_song_artists(it.project_song_artists(self.credits)), self._path("song_artists"))
-
-    def table(self, name: str) -> DataFrame:
-        return {"plays": self.plays, "albums": self.albums, "artists": self.artists,
-                "song_artists": self.song_artists}[name]
+        return self.table("song_artists")
 
     @cached_property
     def input_counts(self) -> dict[str, int]:
@@ -81,11 +114,3 @@ class Batch:
         )
         n_items, n_credits = int(row["items"] or 0), int(row["credits"] or 0)
         return {"plays": n_items, "albums": n_items, "artists": n_credits, "song_artists": n_credits}
-
-    @cached_property
-    def has_valid(self) -> bool:
-        return not self.valid.isEmpty()
-
-    @cached_property
-    def has_rejects(self) -> bool:
-        return not self.items.where(~F.col("valid")).isEmpty()

@@ -33,7 +33,7 @@ from playledger.operators.dedup import ALBUM_KEY, ARTIST_KEY, PAIR_KEY, PLAY_KEY
 from playledger.plans.batch import Batch
 from playledger.schemas import ALL_TABLES, DATA_TABLES, LOAD_AUDIT
 from playledger.sources.backup import write_backups
-from playledger.sources.store import Store, stage
+from playledger.sources.store import Store
 
 KEYS = {"plays": PLAY_KEY, "albums": ALBUM_KEY, "artists": ARTIST_KEY, "song_artists": PAIR_KEY}
 AUDIT_COLUMNS = ["table_name", "rows_in", "rows_duplicate", "rows_existing", "rows_inserted"]
@@ -80,13 +80,6 @@ def rejects_of(batch: Batch, batch_id: str, broken: DataFrame | None = None) ->
     return items.unionByName(lines)
 
 
-def new_table_rows(batch: Batch, store: Store, table: str, batch_id: str) -> DataFrame:
-    """The batch rows of one table whose key the store (without this batch) lacks."""
-    rows = batch.table(table)
-    stored = store.read(table, exclude_batch=batch_id)
-    return inc.new_rows(rows, stored, KEYS[table], batch_keys=rows.count())
-
-
 def load_batch(
     pages: DataFrame,
     store: Store,
@@ -107,30 +100,28 @@ def load_batch(
     caller passes it, so reruns are reproducible). ``stop_after`` names a table
     after whose append the load raises :class:`StopAfter`, to rehearse recovery.
     """
-    spark = pages.sparkSession
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     store.create_tables()
     scratch = store.stage_path(batch_id, "work")
     bounds = current_bounds(store, batch_id, offset_ms, whole_seconds) if use_cursor else None
     batch = Batch(pages, scratch, bounds, credit_ordinals=backup_root is not None)
 
-    rejects = rejects_of(batch, batch_id, broken_lines)
-    store.append(rejects, "rejects", batch_id)
+    if batch.has_rejects or broken_lines is not None:
+        store.append(rejects_of(batch, batch_id, broken_lines), "rejects", batch_id)
 
     if not batch.has_valid:
         audit = [(t.name, 0, 0, 0, 0) for t in DATA_TABLES]
         return _write_audit(store, batch_id, audit, run_ts)
 
-    new = {}
-    for spec in DATA_TABLES:
-        rows = new_table_rows(batch, store, spec.name, batch_id)
+    inserted, distinct = {}, {}
+    for spec in DATA_TABLES:  # parents first: artists, albums, plays, song_artists
+        rows, distinct[spec.name] = batch.staged_table(spec.name)
+        stored = store.read(spec.name, exclude_batch=batch_id)
+        fresh = inc.new_rows(rows, stored, KEYS[spec.name], batch_keys=distinct[spec.name])
         if spec.name == "song_artists":
             start = inc.stored_max_index(store.read("song_artists", exclude_batch=batch_id))
-            rows = inc.assign_serial(rows, start, f"{scratch}/serial")
-        new[spec.name] = stage(conform(rows, spec.name, inserted_at), f"{scratch}/new_{spec.name}")
-
-    for spec in DATA_TABLES:  # parents first: artists, albums, plays, song_artists
-        store.append(new[spec.name], spec.name, batch_id)
+            fresh = inc.assign_serial(fresh, start, f"{scratch}/serial")
+        inserted[spec.name] = store.append(conform(fresh, spec.name, inserted_at), spec.name, batch_id)
         if stop_after == spec.name:
             raise StopAfter(spec.name)
 
@@ -140,10 +131,8 @@ def load_batch(
     counts_in = batch.input_counts
     audit = []
     for spec in DATA_TABLES:
-        distinct = batch.table(spec.name).count()
-        inserted = new[spec.name].count()
-        n_in = counts_in[spec.name]
-        audit.append((spec.name, n_in, n_in - distinct, distinct - inserted, inserted))
+        n_in, n_keys, n_new = counts_in[spec.name], distinct[spec.name], inserted[spec.name]
+        audit.append((spec.name, n_in, n_in - n_keys, n_keys - n_new, n_new))
     result = _write_audit(store, batch_id, audit, run_ts)
 
     store.append(cur.latest_play(batch.valid), "cursors", batch_id)

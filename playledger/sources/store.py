@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,16 +46,28 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/playledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def observed(df: DataFrame, **metrics) -> tuple[DataFrame, Observation]:
+    """Attach named aggregate metrics that are collected by the next action."""
+    obs = Observation()
+    return df.observe(obs, *[m.alias(name) for name, m in metrics.items()]), obs
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Materialise a DataFrame as Parquet and read it back, cutting its lineage.
 
-    Used before appending to a table the plan also reads, and so that counts
-    and later steps reuse the result instead of recomputing it.
+    Later steps then reuse the result instead of recomputing it.
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Stage a DataFrame and return its row count, observed during the write."""
+    watched, obs = observed(df, rows=F.count(F.lit(1)))
+    staged = stage(watched, path)
+    return staged, int(obs.get["rows"])
+
+
 class Store:
     """A set of keyed, append-only tables under one root folder."""
 
@@ -113,13 +125,19 @@ class Store:
         keep = with_batch or BATCH_COLUMN in spec.columns
         return df.select(*spec.columns, *([BATCH_COLUMN] if keep and BATCH_COLUMN not in spec.columns else []))
 
-    def append(self, df: DataFrame, table: str, batch_id: str) -> None:
-        """Write one batch's rows of a table, replacing that batch's earlier attempt."""
+    def append(self, df: DataFrame, table: str, batch_id: str) -> int:
+        """Write one batch's rows of a table, replacing that batch's earlier attempt.
+
+        Returns the number of rows written, observed during the write. The rows
+        may be computed from the store itself: a batch's reads leave out its own
+        folder, so writing into that folder cannot change what is being read.
+        """
         spec = ALL_TABLES[table]
-        out = df.select(*self._data_columns(spec))
+        out, obs = observed(df.select(*self._data_columns(spec)), rows=F.count(F.lit(1)))
         if spec.partition_by:
             # One file per partition value and batch, instead of one per task and value.
             writer = out.repartition(*spec.partition_by).write.mode("overwrite").partitionBy(*spec.partition_by)
         else:
             writer = out.write.mode("overwrite")
         writer.parquet(self.batch_path(table, batch_id))
+        return int(obs.get["rows"])
