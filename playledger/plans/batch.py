@@ -49,13 +49,19 @@ class Batch:
     def items(self) -> DataFrame:
         return self._staged_items[0]
 
+    def _observed(self, name: str, valid: bool) -> int:
+        try:
+            return int(self._staged_items[1].get[name])
+        except Exception:
+            return self.items.where(F.col("valid") == F.lit(valid)).count()
+
     @property
     def has_valid(self) -> bool:
-        return int(self._staged_items[1].get["valid"]) > 0
+        return self._observed("valid", True) > 0
 
     @property
     def has_rejects(self) -> bool:
-        return int(self._staged_items[1].get["invalid"]) > 0
+        return self._observed("invalid", False) > 0
 
     @cached_property
     def valid(self) -> DataFrame:

@@ -52,6 +52,15 @@ def observed(df: DataFrame, **metrics) -> tuple[DataFrame, Observation]:
     return df.observe(obs, *[m.alias(name) for name, m in metrics.items()]), obs
 
 
+def observed_rows(obs: Observation, recount) -> int:
+    """The observed row count, or ``recount()`` when the optimizer removed the
+    observed node (it can prune a subtree it proves empty)."""
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        return int(recount())
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Materialise a DataFrame as Parquet and read it back, cutting its lineage.
 
@@ -65,7 +74,7 @@ def stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Stage a DataFrame and return its row count, observed during the write."""
     watched, obs = observed(df, rows=F.count(F.lit(1)))
     staged = stage(watched, path)
-    return staged, int(obs.get["rows"])
+    return staged, observed_rows(obs, staged.count)
 
 
 class Store:
@@ -139,5 +148,7 @@ class Store:
             writer = out.repartition(*spec.partition_by).write.mode("overwrite").partitionBy(*spec.partition_by)
         else:
             writer = out.write.mode("overwrite")
-        writer.parquet(self.batch_path(table, batch_id))
-        return int(obs.get["rows"])
+        path = self.batch_path(table, batch_id)
+        writer.parquet(path)
+        schema = out.schema
+        return observed_rows(obs, lambda: self.spark.read.schema(schema).parquet(path).count())
