@@ -391,9 +391,9 @@ def backup_csv(spark, tables_dir):
 
 
 def sequential_loads(spark, tables_dir):
-    """Load each delivery alone in arrival order; return every inserted bridge row."""
+    """Load each delivery's bridge rows alone, in arrival order; return every inserted row."""
     store = seeded_store(spark, tables_dir, "sequential")
-    sequential.sequential_loads(pages(spark, tables_dir), store, run_ts=DEFAULT_RUN_TS)
+    sequential.sequential_loads(pages(spark, tables_dir), store, run_ts=DEFAULT_RUN_TS, tables=("song_artists",))
     return (
         store.read("song_artists", with_batch=True)
         .where(F.col("batch_id").isNotNull())

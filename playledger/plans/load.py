@@ -93,12 +93,14 @@ def load_batch(
     run_ts: dt.datetime | None = None,
     inserted_at: dt.datetime | None = None,
     stop_after: str | None = None,
+    tables: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Load one batch of pages and return its audit rows (one per data table).
 
     ``run_ts`` is the clock value for the log stamp and the backup label (the
     caller passes it, so reruns are reproducible). ``stop_after`` names a table
     after whose append the load raises :class:`StopAfter`, to rehearse recovery.
+    ``tables`` restricts the load to some of the four data tables (all by default).
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     store.create_tables()
@@ -109,12 +111,13 @@ def load_batch(
     if batch.has_rejects or broken_lines is not None:
         store.append(rejects_of(batch, batch_id, broken_lines), "rejects", batch_id)
 
+    specs = [t for t in DATA_TABLES if tables is None or t.name in tables]
     if not batch.has_valid:
-        audit = [(t.name, 0, 0, 0, 0) for t in DATA_TABLES]
+        audit = [(t.name, 0, 0, 0, 0) for t in specs]
         return _write_audit(store, batch_id, audit, run_ts)
 
     inserted, distinct = {}, {}
-    for spec in DATA_TABLES:  # parents first: artists, albums, plays, song_artists
+    for spec in specs:  # parents first: artists, albums, plays, song_artists
         rows, distinct[spec.name] = batch.staged_table(spec.name)
         stored = store.read(spec.name, exclude_batch=batch_id)
         fresh = inc.new_rows(rows, stored, KEYS[spec.name], batch_keys=distinct[spec.name])
@@ -130,7 +133,7 @@ def load_batch(
 
     counts_in = batch.input_counts
     audit = []
-    for spec in DATA_TABLES:
+    for spec in specs:
         n_in, n_keys, n_new = counts_in[spec.name], distinct[spec.name], inserted[spec.name]
         audit.append((spec.name, n_in, n_in - n_keys, n_keys - n_new, n_new))
     result = _write_audit(store, batch_id, audit, run_ts)
