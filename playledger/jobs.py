@@ -273,7 +273,7 @@ def unordered_pages(spark, tables_dir):
 
 
 def late_deliveries(spark, tables_dir):
-    return rep.late_deliveries(items(spark, tables_dir))
+    return rep.late_deliveries(items(spark, tables_dir), scratch_dir(spark, "late-deliveries"))
 
 
 def play_dates(spark, tables_dir):

@@ -19,6 +19,7 @@ from playledger.functions.instants import (
 )
 from playledger.functions.keys import pair_key
 from playledger.operators.items import distinct_items
+from playledger.sources.store import stage
 from playledger.schemas import ALBUMS, ARTISTS, TableSpec
 
 
@@ -69,17 +70,40 @@ def page_newest(items: DataFrame) -> DataFrame:
     )
 
 
-def late_deliveries(items: DataFrame) -> DataFrame:
+def late_deliveries(items: DataFrame, stage_path: str, chunks: int | None = None) -> DataFrame:
     """Pages whose newest play is older than that of an earlier page of the same listener.
 
-    ``ahead_page_id`` is the smallest earlier page with the greatest newest play,
-    found with a running ``max_by`` over the listener's earlier pages.
+    ``ahead_page_id`` is the smallest earlier page with the greatest newest play:
+    a running maximum over each listener's pages in page_id order. A window per
+    listener would put a very active account's pages in one task, so the pages
+    are range-partitioned on (listener_id, page_id) into chunks (staged under
+    ``stage_path`` so chunk ids stay fixed); running maxima are taken within each
+    chunk, and each chunk's carry-in (the maximum of the listener's earlier
+    chunks) comes from a summary with one row per listener and chunk.
     """
-    pages = page_newest(items)
-    w = Window.partitionBy("listener_id").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    best = F.max_by(F.struct("newest", (-F.col("page_id")).alias("neg_page")), F.struct("newest", -F.col("page_id")))
+    spark = items.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    best = F.struct(F.col("newest"), (-F.col("page_id")).alias("neg_page"))
+    pages = page_newest(items).withColumn("_best", best)
+    ranged = stage(
+        pages.repartitionByRange(n, "listener_id", "page_id").withColumn("_chunk", F.spark_partition_id()),
+        stage_path,
+    )
+    in_chunk = Window.partitionBy("listener_id", "_chunk").orderBy("page_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    earlier_chunks = Window.partitionBy("listener_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        ranged.groupBy("listener_id", "_chunk")
+        .agg(F.max("_best").alias("_chunk_best"))
+        .withColumn("_carry", F.max("_chunk_best").over(earlier_chunks))
+        .select("listener_id", "_chunk", "_carry")
+    )
+    ahead = F.greatest(F.col("_carry"), F.col("_local"))
     return (
-        pages.withColumn("_ahead", best.over(w))
+        ranged.withColumn("_local", F.max("_best").over(in_chunk))
+        .join(carry, ["listener_id", "_chunk"])
+        .withColumn("_ahead", ahead)
         .where(F.col("_ahead.newest") > F.col("newest"))
         .select(
             "page_id",
