@@ -60,8 +60,13 @@ def stored_type_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key."""
-    return child.where(F.col(on).isNotNull()).join(parent.select(on), on, "left_anti").select(*child.columns)
+    """Child rows whose non-null reference matches no parent key.
+
+    The parent keys are reduced to distinct values first (map-side), since a
+    parent like the plays table repeats each song id many times.
+    """
+    keys = parent.select(on).distinct()
+    return child.where(F.col(on).isNotNull()).join(keys, on, "left_anti").select(*child.columns)
 
 
 def orphan_album_plays(plays: DataFrame, albums: DataFrame) -> DataFrame:

@@ -175,15 +175,18 @@ def pair_key_collisions(stored_pairs: DataFrame, batch_pairs: DataFrame) -> Data
 
 def has_plays(pages: DataFrame, items: DataFrame) -> DataFrame:
     """Whether a batch holds anything to load, with its page and item counts."""
-    page_stats = pages.select("page_id", (F.size("items") == 0).alias("empty")).dropDuplicates(["page_id"]).agg(
-        F.count(F.lit(1)).alias("pages"), F.count(F.when(F.col("empty"), 1)).alias("empty_pages")
+    per_page = pages.select("page_id", (F.size("items") == 0).alias("empty")).dropDuplicates(["page_id"]).select(
+        F.lit(1).alias("p"), F.col("empty").cast("int").alias("e"), F.lit(0).alias("v")
     )
-    valid = distinct_items(items.where(F.col("valid")).select("page_id", "item_pos")).agg(
-        F.count(F.lit(1)).alias("valid_items")
+    per_item = distinct_items(items.where(F.col("valid")).select("page_id", "item_pos")).select(
+        F.lit(0).alias("p"), F.lit(0).alias("e"), F.lit(1).alias("v")
     )
-    return page_stats.crossJoin(valid).select(
-        (F.col("valid_items") > 0).alias("has_plays"), "pages", "empty_pages", "valid_items"
+    totals = per_page.unionByName(per_item).agg(
+        F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("pages"),
+        F.coalesce(F.sum("e"), F.lit(0)).cast("long").alias("empty_pages"),
+        F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("valid_items"),
     )
+    return totals.select((F.col("valid_items") > 0).alias("has_plays"), "pages", "empty_pages", "valid_items")
 
 
 def release_dates(items: DataFrame) -> DataFrame:

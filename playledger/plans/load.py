@@ -119,7 +119,7 @@ def load_batch(
     inserted, distinct = {}, {}
     for spec in specs:  # parents first: artists, albums, plays, song_artists
         rows, distinct[spec.name] = batch.staged_table(spec.name)
-        stored = store.read(spec.name, exclude_batch=batch_id)
+        stored = store.read(spec.name, exclude_batch=batch_id, own_filter=_date_filter(rows, spec.name))
         fresh = inc.new_rows(rows, stored, KEYS[spec.name], batch_keys=distinct[spec.name])
         if spec.name == "song_artists":
             start = inc.stored_max_index(store.read("song_artists", exclude_batch=batch_id))
@@ -142,6 +142,24 @@ def load_batch(
     return result
 
 
+# Up to this many distinct play dates in a batch, stored plays are pruned to them.
+DATE_PRUNE_LIMIT = 1000
+
+
+def _date_filter(rows: DataFrame, table: str):
+    """A partition filter on the batch's play dates, for the plays table.
+
+    The dates are a bounded list (one per day the batch touches); larger sets
+    fall back to reading every partition.
+    """
+    if table != "plays":
+        return None
+    dates = [r["date"] for r in rows.select("date").distinct().limit(DATE_PRUNE_LIMIT + 1).collect()]
+    if len(dates) > DATE_PRUNE_LIMIT:
+        return None
+    return F.col("date").isin(dates)
+
+
 def _write_audit(store: Store, batch_id: str, rows: list[tuple], run_ts: dt.datetime) -> DataFrame:
     spark = store.spark
     stamp = log_stamp(run_ts)

@@ -109,11 +109,15 @@ class Store:
         fields = [spec.schema[c] for c in cls._data_columns(spec)]
         return T.StructType(fields + [T.StructField(BATCH_COLUMN, T.StringType())])
 
-    def read(self, table: str, exclude_batch: str | None = None, with_batch: bool = False) -> DataFrame:
+    def read(self, table: str, exclude_batch: str | None = None, with_batch: bool = False,
+             own_filter=None) -> DataFrame:
         """All rows of a table: the seed history plus every appended batch.
 
         ``exclude_batch`` leaves out one batch's own appends (partition pruning),
         which is how a rerun of that batch sees the store as it was before it.
+        ``own_filter`` is applied to the appended folders only (for example a
+        date partition filter, exact there because appended rows take their date
+        from their key); seed history is always read whole.
         """
         spec = ALL_TABLES[table]
         if fs.exists(self.spark, self.path(table)):
@@ -126,6 +130,8 @@ class Store:
             own = self.spark.createDataFrame([], self._own_schema(spec))
         if exclude_batch is not None:
             own = own.where(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
+        if own_filter is not None:
+            own = own.where(own_filter)
         data = self._data_columns(spec)
         df = own.select(*data, BATCH_COLUMN)
         if table in self.seed:
