@@ -463,3 +463,73 @@ ALL = {
     "orphan_album_artists": ORPHAN_ALBUM_ARTISTS,
     "attribute_drift": ATTRIBUTE_DRIFT,
 }
+
+
+# Declared JSON types of every page field, by path (``[*]`` for array elements).
+_JSON_STRINGS = [
+    "$.listener_id", "$.items[*].played_at", "$.items[*].track.id", "$.items[*].track.name",
+    "$.items[*].track.external_urls.spotify", "$.items[*].track.album.id", "$.items[*].track.album.name",
+    "$.items[*].track.album.release_date", "$.items[*].track.album.uri",
+    "$.items[*].track.album.external_urls.spotify", "$.items[*].track.album.artists[*].id",
+    "$.items[*].track.album.images[*].url", "$.items[*].track.artists[*].id", "$.items[*].track.artists[*].name",
+    "$.items[*].track.artists[*].uri", "$.items[*].track.artists[*].external_urls.spotify",
+]
+_JSON_INTEGERS = ["$.page_id", "$.items[*].track.duration_ms", "$.items[*].track.popularity",
+                  "$.items[*].track.album.total_tracks"]
+_JSON_BOOLEANS = ["$.items[*].track.explicit"]
+_JSON_OBJECTS = ["$.items[*]", "$.items[*].track", "$.items[*].track.external_urls", "$.items[*].track.album",
+                 "$.items[*].track.album.external_urls", "$.items[*].track.album.artists[*]",
+                 "$.items[*].track.album.images[*]", "$.items[*].track.artists[*]",
+                 "$.items[*].track.artists[*].external_urls"]
+_JSON_ARRAYS = ["$.items", "$.items[*].track.album.artists", "$.items[*].track.album.images",
+                "$.items[*].track.artists"]
+
+
+def _types_ok(paths: list[str], allowed: list[str]) -> str:
+    kinds = ", ".join("'" + k + "'" for k in allowed + ["NULL"])
+    checks = []
+    for path in paths:
+        t = "json_type(line, '" + path + "')"
+        if "[*]" in path:
+            checks.append("coalesce(list_bool_and(list_transform(" + t + ", lambda k: k IS NULL OR k IN (" + kinds
+                          + "))), true)")
+        else:
+            checks.append("coalesce(" + t + " IN (" + kinds + "), true)")
+    return " AND ".join(checks)
+
+
+_LINE_TYPES_OK = " AND ".join([
+    _types_ok(_JSON_STRINGS, ["VARCHAR"]),
+    _types_ok(_JSON_INTEGERS, ["BIGINT", "UBIGINT"]),
+    _types_ok(_JSON_BOOLEANS, ["BOOLEAN"]),
+    _types_ok(_JSON_OBJECTS, ["OBJECT"]),
+    _types_ok(_JSON_ARRAYS, ["ARRAY"]),
+])
+
+_LINES = """
+lines AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN NOT json_valid(line) THEN 'corrupt'
+              WHEN json_type(line) <> 'OBJECT' THEN 'not_a_page'
+              WHEN NOT (""" + _LINE_TYPES_OK + """) THEN 'corrupt'
+              WHEN json_type(line, '$.listener_id') IS DISTINCT FROM 'VARCHAR'
+                OR json_type(line, '$.page_id') NOT IN ('BIGINT', 'UBIGINT')
+                OR json_type(line, '$.items') IS DISTINCT FROM 'ARRAY' THEN 'not_a_page'
+              ELSE 'page' END AS status
+  FROM landed_lines WHERE trim(line) <> '')"""
+
+READ_LANDED_PAGES = "WITH " + _LINES + """
+SELECT file_name, line_no, status,
+       CASE WHEN status = 'page' THEN CAST(json_extract(line, '$.page_id') AS BIGINT) END AS page_id,
+       CASE WHEN status = 'page' THEN json_extract_string(line, '$.listener_id') END AS listener_id,
+       CASE WHEN status = 'page' THEN CAST(json_array_length(line, '$.items') AS INTEGER) END AS item_count
+FROM lines"""
+
+REDELIVERED_PAGES = "WITH " + _LINES + """
+SELECT page_id, 'play_pages' AS source, count(*) AS copies FROM play_pages GROUP BY page_id HAVING count(*) > 1
+UNION ALL
+SELECT CAST(json_extract(line, '$.page_id') AS BIGINT), 'landed_lines', count(*) FROM lines
+WHERE status = 'page' GROUP BY 1 HAVING count(*) > 1"""
+
+ALL["read_landed_pages"] = READ_LANDED_PAGES
+ALL["redelivered_pages"] = REDELIVERED_PAGES
