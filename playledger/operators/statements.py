@@ -92,18 +92,21 @@ def _type_fields(x: str) -> str:
     ])
 
 
-def _items_ctes(kept: str = "raw") -> str:
+_PLAY_PAGES = """
+pages AS (
+  SELECT page_id, any_value(listener_id) AS listener_id, any_value(fetched_at) AS fetched_at,
+         any_value(items) AS items
+  FROM play_pages GROUP BY page_id)"""
+
+
+def _items_ctes(kept: str = "raw", pages: str = _PLAY_PAGES) -> str:
     """CTEs: distinct pages, raw items, checked items (``items``) and the four
     batch tables before and after keep-first dedup."""
     return """
 cursors_now AS (
   SELECT listener_id, played_at FROM listener_cursors WHERE """ + _is_instant("played_at") + """
   QUALIFY row_number() OVER (PARTITION BY listener_id
-                             ORDER BY """ + _instant("played_at") + """ DESC, played_at DESC) = 1),
-pages AS (
-  SELECT page_id, any_value(listener_id) AS listener_id, any_value(fetched_at) AS fetched_at,
-         any_value(items) AS items
-  FROM play_pages GROUP BY page_id),
+                             ORDER BY """ + _instant("played_at") + """ DESC, played_at DESC) = 1),""" + pages + """,
 raw AS (
   SELECT page_id, listener_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS item_pos,
          unnest(items) AS x
@@ -178,8 +181,8 @@ serial AS (
 """
 
 
-def _with(body: str, kept: str = "raw", extra: str = "") -> str:
-    return "WITH " + _items_ctes(kept) + extra + "\n" + body
+def _with(body: str, kept: str = "raw", extra: str = "", pages: str = _PLAY_PAGES) -> str:
+    return "WITH " + _items_ctes(kept, pages) + extra + "\n" + body
 
 
 PLAY_COLUMNS = ("listener_id, song_id, song_name, song_duration, song_popularity, song_explicit, "
@@ -533,3 +536,22 @@ WHERE status = 'page' GROUP BY 1 HAVING count(*) > 1"""
 
 ALL["read_landed_pages"] = READ_LANDED_PAGES
 ALL["redelivered_pages"] = REDELIVERED_PAGES
+
+# The page structure for reading a landed line once its types are known to fit.
+_PAGE_JSON = (
+    '{"listener_id": "VARCHAR", "page_id": "BIGINT", "items": [{"played_at": "VARCHAR", "track": {'
+    '"id": "VARCHAR", "name": "VARCHAR", "duration_ms": "BIGINT", "popularity": "BIGINT", "explicit": "BOOLEAN", '
+    '"external_urls": {"spotify": "VARCHAR"}, "album": {"id": "VARCHAR", "name": "VARCHAR", '
+    '"release_date": "VARCHAR", "total_tracks": "BIGINT", "uri": "VARCHAR", "external_urls": {"spotify": "VARCHAR"}, '
+    '"artists": [{"id": "VARCHAR"}], "images": [{"url": "VARCHAR"}]}, "artists": [{"id": "VARCHAR", '
+    '"name": "VARCHAR", "uri": "VARCHAR", "external_urls": {"spotify": "VARCHAR"}}]}}]}'
+)
+_LANDED_PAGES = _LINES + """,
+pages AS (
+  SELECT j.page_id AS page_id, any_value(j.listener_id) AS listener_id, NULL::TIMESTAMPTZ AS fetched_at,
+         any_value(j.items) AS items
+  FROM (SELECT json_transform(line, '""" + _PAGE_JSON + """') AS j FROM lines WHERE status = 'page')
+  GROUP BY j.page_id)"""
+
+LOAD_LANDED = _with(_LOAD_COUNTS, pages=_LANDED_PAGES)
+ALL["load_landed"] = LOAD_LANDED
