@@ -311,6 +311,11 @@ def stored_key_violations(spark, tables_dir):
     return con.stored_key_violations(_stored_tables(spark, tables_dir))
 
 
+def stored_null_violations(spark, tables_dir):
+    """Stored rows missing a value their table requires."""
+    return con.stored_null_violations(_stored_tables(spark, tables_dir))
+
+
 def stored_type_violations(spark, tables_dir):
     return con.stored_type_violations(_stored_tables(spark, tables_dir))
 

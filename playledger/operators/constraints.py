@@ -54,6 +54,24 @@ def type_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def null_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Stored rows missing a required value: every column but ``date_time_inserted``.
+
+    One row per offending row, listing the null columns in table order (one pass).
+    """
+    required = [c for c in spec.columns if c != "date_time_inserted"]
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    return (
+        df.select(F.lit(spec.name).alias("table_name"), _key_array(spec).alias("key"), missing.alias("columns"))
+        .where(F.size("columns") > 0)
+    )
+
+
+def stored_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [null_violations_of(tables[s.name], s) for s in KEYED_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stored_type_violations(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [type_violations_of(tables[s.name], s) for s in KEYED_TABLES]
     return reduce(DataFrame.unionByName, parts)

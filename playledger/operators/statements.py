@@ -555,3 +555,27 @@ pages AS (
 
 LOAD_LANDED = _with(_LOAD_COUNTS, pages=_LANDED_PAGES)
 ALL["load_landed"] = LOAD_LANDED
+
+_REQUIRED = {
+    "plays": ("stored_plays", "[listener_id, played_at]",
+              ["listener_id", "song_id", "song_name", "song_duration", "song_popularity", "song_explicit",
+               "song_url", "played_at", "date", "album_id"]),
+    "albums": ("stored_albums", "[album_id]",
+               ["album_id", "album_name", "album_release_date", "album_total_tracks", "album_uri", "album_url",
+                "album_cover_url", "artist_id"]),
+    "artists": ("stored_artists", "[artist_id]", ["artist_id", "artist_name", "artist_uri", "artist_url"]),
+    "song_artists": ("stored_song_artists", "[unique_id]", ["song_id", "artist_id", "unique_id", '"index"']),
+}
+
+
+def _null_columns(cols: list[str]) -> str:
+    cases = ", ".join("CASE WHEN " + c + " IS NULL THEN '" + c.strip('"') + "' END" for c in cols)
+    return "list_filter([" + cases + "], lambda c: c IS NOT NULL)"
+
+
+STORED_NULL_VIOLATIONS = "\nUNION ALL\n".join(
+    "SELECT * FROM (SELECT '" + name + "' AS table_name, " + key + " AS key, " + _null_columns(cols)
+    + " AS columns FROM " + source + ") WHERE len(columns) > 0"
+    for name, (source, key, cols) in _REQUIRED.items()
+)
+ALL["stored_null_violations"] = STORED_NULL_VIOLATIONS

@@ -77,6 +77,11 @@ def stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return staged, observed_rows(obs, staged.count)
 
 
+def empty_like(spark: SparkSession, table: str) -> DataFrame:
+    """A typed DataFrame with a table's columns and no rows."""
+    return spark.createDataFrame([], ALL_TABLES[table].schema)
+
+
 class Store:
     """A set of keyed, append-only tables under one root folder."""
 
