@@ -32,8 +32,12 @@ def stream_batch_id(epoch_id: int) -> str:
     return f"{BATCH_PREFIX}-{epoch_id:010d}"
 
 
-def load_micro_batch(lines: DataFrame, epoch_id: int, store: Store) -> None:
-    """Load one micro-batch of landed lines (parse, stage, then the batch load)."""
+def load_micro_batch(lines: DataFrame, epoch_id: int, store: Store, stop_after: tuple[int, str] | None = None) -> None:
+    """Load one micro-batch of landed lines (parse, stage, then the batch load).
+
+    ``stop_after`` = (epoch, table) stops that micro-batch right after appending
+    the table, as a failing executor or driver would, to rehearse recovery.
+    """
     batch_id = stream_batch_id(epoch_id)
     parsed = stage(src.parse_landed_lines(lines), store.stage_path(batch_id, "lines"))
     load_batch(
@@ -42,6 +46,7 @@ def load_micro_batch(lines: DataFrame, epoch_id: int, store: Store) -> None:
         batch_id,
         broken_lines=src.broken_lines(parsed),
         run_ts=dt.datetime.now(dt.timezone.utc),
+        stop_after=stop_after[1] if stop_after and stop_after[0] == epoch_id else None,
     )
 
 
@@ -53,6 +58,7 @@ def load_stream(
     *,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    stop_after: tuple[int, str] | None = None,
 ) -> StreamingQuery:
     """Start the streaming load; with ``available_now`` it stops when caught up.
 
@@ -65,7 +71,7 @@ def load_stream(
         .parquet(source)
     )
     writer = (
-        lines.writeStream.foreachBatch(lambda df, epoch_id: load_micro_batch(df, epoch_id, store))
+        lines.writeStream.foreachBatch(lambda df, epoch_id: load_micro_batch(df, epoch_id, store, stop_after))
         .option("checkpointLocation", checkpoint)
         .queryName(f"playledger-load-{abs(hash(checkpoint)) % 10**8}")
     )
