@@ -101,3 +101,22 @@ def test_landed_line_status(spark):
         4: ("corrupt", None, None, None),
         6: ("page", 9, "ué", 0),
     }
+
+
+def test_quarantined_items_round_trip_through_raw(spark, odd_dir):
+    from playledger import jobs
+    from playledger.schemas import ITEMS_TYPE
+
+    items = jobs.items(spark, odd_dir)
+    rejects = it.quarantine_rejects(items)
+    parsed = rejects.select(
+        "page_id", "item_pos", F.to_json(F.from_json("raw", ITEMS_TYPE.elementType)).alias("back")
+    ).dropDuplicates(["page_id", "item_pos"])
+    original = it.distinct_items(
+        items.where(~F.col("valid")).select("page_id", "item_pos", F.to_json("item").alias("before"))
+    )
+    joined = parsed.join(original, ["page_id", "item_pos"])
+    assert joined.count() == original.count() > 0
+    assert joined.where(F.col("back") != F.col("before")).count() == 0
+    rules = {r.rule for r in rejects.select("rule").distinct().collect()}
+    assert rules <= {"key", "null", "type"}
