@@ -29,7 +29,7 @@ from playledger.schemas import ALL_TABLES
 from playledger.sources import backup as bk
 from playledger.sources import pages as src
 from playledger.sources import jdbc
-from playledger.sources.store import Store, scratch_dir, stage
+from playledger.sources.store import Store, scratch_dir, stage, stage_counted
 
 STORED = {
     "plays": "stored_plays",
@@ -81,48 +81,58 @@ def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Validation ---------------------------------------------------------------
 
 def validate_items(spark, tables_dir):
+    """Every item of every distinct page: whether it may be loaded and which rules (key, null, type) it breaks."""
     return it.validate_items(items(spark, tables_dir))
 
 
 def null_violations(spark, tables_dir):
+    """Items missing a value a stored table requires, with the missing field names."""
     return it.null_violations(items(spark, tables_dir))
 
 
 def type_violations(spark, tables_dir):
+    """Items whose values exceed declared lengths or integer ranges, or whose dates and instants are not real."""
     return it.type_violations(items(spark, tables_dir))
 
 
 def item_key_violations(spark, tables_dir):
+    """Items repeating a play timestamp used earlier in the same page, with the first position holding it."""
     return it.item_key_violations(items(spark, tables_dir))
 
 
 def reject_counts(spark, tables_dir):
+    """How many items a load quarantines under each rule, and under any rule."""
     return it.reject_counts(items(spark, tables_dir))
 
 
 def quarantine_rejects(spark, tables_dir):
+    """The rejects side output: every invalid item whole, as JSON, once per broken rule."""
     return it.quarantine_rejects(items(spark, tables_dir))
 
 
 # Unnesting and projection --------------------------------------------------
 
 def explode_items(spark, tables_dir):
+    """One row per item of every distinct page, with its page and position; no validation."""
     return it.distinct_items(it.explode_items(items(spark, tables_dir))).withColumn(
         "item_pos", F.col("item_pos").cast("int")
     )
 
 
 def project_plays(spark, tables_dir):
+    """The play row of every valid item, before deduplication."""
     valid = it.valid_items(items(spark, tables_dir))
     return it.distinct_items(it.project_plays(valid)).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
 def project_albums(spark, tables_dir):
+    """The album row of every valid item, with its first album artist and first cover."""
     valid = it.valid_items(items(spark, tables_dir))
     return it.distinct_items(it.project_albums(valid)).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
 def explode_credits(spark, tables_dir):
+    """One row per credited track artist of every valid item."""
     valid = it.valid_items(items(spark, tables_dir))
     credits = it.explode_credits(valid)
     return it.distinct_items(credits, ("page_id", "item_pos", "artist_pos")).withColumn(
@@ -131,6 +141,7 @@ def explode_credits(spark, tables_dir):
 
 
 def project_song_artists(spark, tables_dir):
+    """The song-artist bridge row of every credit, with its combined key."""
     credits = it.explode_credits(it.valid_items(items(spark, tables_dir)))
     return it.distinct_items(it.project_song_artists(credits), ("page_id", "item_pos", "artist_pos")).withColumn(
         "item_pos", F.col("item_pos").cast("int")
@@ -144,78 +155,98 @@ def _int_pos(df: DataFrame) -> DataFrame:
 
 
 def dedup_plays(spark, tables_dir):
+    """One play per listener and timestamp: the earliest delivered copy."""
     valid = it.valid_items(items(spark, tables_dir))
     return _int_pos(dedup.dedup_plays(it.project_plays(valid)))
 
 
 def dedup_albums(spark, tables_dir):
+    """One album row per album id: the first in payload order."""
     valid = it.valid_items(items(spark, tables_dir))
     return _int_pos(dedup.dedup_albums(it.project_albums(valid)))
 
 
 def dedup_artists(spark, tables_dir):
+    """One artist row per artist id: the first credit in payload order."""
     credits = it.explode_credits(it.valid_items(items(spark, tables_dir)))
     return _int_pos(dedup.dedup_artists(it.project_artists(credits)))
 
 
 def dedup_song_artists(spark, tables_dir):
+    """One bridge row per combined key: the first in payload order."""
     credits = it.explode_credits(it.valid_items(items(spark, tables_dir)))
     return _int_pos(dedup.dedup_song_artists(it.project_song_artists(credits)))
 
 
 def batch_ordinals(spark, tables_dir):
+    """Backup ordinals of the deduplicated rows: each winner's position before deduplication."""
     b = batch(spark, tables_dir, "batch-ordinals", credit_ordinals=True)
     return dedup.batch_ordinals(b.plays, b.albums, b.artists, b.song_artists)
 
 
 # New rows against the store --------------------------------------------------
 
+KEYS = {"plays": dedup.PLAY_KEY, "albums": dedup.ALBUM_KEY, "artists": dedup.ARTIST_KEY,
+        "song_artists": dedup.PAIR_KEY}
+
+
+def batch_table(spark, tables_dir, table: str, scratch: str) -> tuple[DataFrame, int]:
+    """One deduplicated batch table built straight from the pages, staged with its
+    row count. Jobs that need a single table skip staging the nested items."""
+    b = Batch(pages(spark, tables_dir), scratch, stage_items=False)
+    return stage_counted(b.build(table), f"{scratch}/{table}")
+
+
 def _new(spark, tables_dir, table: str) -> DataFrame:
-    b = batch(spark, tables_dir, f"new-{table}")
-    rows = b.table(table)
-    keys = {"plays": dedup.PLAY_KEY, "albums": dedup.ALBUM_KEY, "artists": dedup.ARTIST_KEY,
-            "song_artists": dedup.PAIR_KEY}[table]
-    return _int_pos(inc.new_rows(rows, stored(spark, tables_dir, table), keys, batch_keys=rows.count()))
+    rows, n = batch_table(spark, tables_dir, table, scratch_dir(spark, f"new-{table}"))
+    return _int_pos(inc.new_rows(rows, stored(spark, tables_dir, table), KEYS[table], batch_keys=n))
 
 
 def new_plays(spark, tables_dir):
+    """Plays of the batch whose (listener, timestamp) the store does not hold yet."""
     return _new(spark, tables_dir, "plays")
 
 
 def new_albums(spark, tables_dir):
+    """Albums of the batch not stored yet."""
     return _new(spark, tables_dir, "albums")
 
 
 def new_artists(spark, tables_dir):
+    """Track artists of the batch not stored yet."""
     return _new(spark, tables_dir, "artists")
 
 
 def new_song_artists(spark, tables_dir):
+    """Song-artist pairs of the batch whose combined key is not stored yet."""
     return _new(spark, tables_dir, "song_artists")
 
 
 def assign_serial(spark, tables_dir):
+    """New bridge rows numbered after the greatest stored serial, in payload order."""
     scratch = scratch_dir(spark, "assign-serial")
-    b = Batch(pages(spark, tables_dir), scratch)
-    rows = b.song_artists
+    rows, n = batch_table(spark, tables_dir, "song_artists", scratch)
     stored_pairs = stored(spark, tables_dir, "song_artists")
-    new = inc.new_rows(rows, stored_pairs, dedup.PAIR_KEY, batch_keys=rows.count())
+    new = inc.new_rows(rows, stored_pairs, dedup.PAIR_KEY, batch_keys=n)
     start = inc.stored_max_index(stored_pairs)
     return inc.assign_serial(new, start, f"{scratch}/serial").select("song_id", "artist_id", "unique_id", "index")
 
 
 def new_plays_per_date(spark, tables_dir):
+    """New plays and their listeners per play date: the date partitions a load appends to."""
     return rep.new_plays_per_date(new_plays(spark, tables_dir))
 
 
 def attribute_drift(spark, tables_dir):
-    b = batch(spark, tables_dir, "attribute-drift")
+    """Stored albums and artists whose attributes in the batch differ: what an append-only load discards."""
+    b = Batch(pages(spark, tables_dir), scratch_dir(spark, "attribute-drift"), stage_items=False)
     return rep.attribute_drift(
-        b.albums, stored(spark, tables_dir, "albums"), b.artists, stored(spark, tables_dir, "artists")
+        b.build("albums"), stored(spark, tables_dir, "albums"), b.build("artists"), stored(spark, tables_dir, "artists")
     )
 
 
 def pair_key_collisions(spark, tables_dir):
+    """Bridge keys formed by more than one song-artist pair because ids contain hyphens."""
     credits = it.explode_credits(it.valid_items(items(spark, tables_dir)))
     return rep.pair_key_collisions(stored(spark, tables_dir, "song_artists"), it.project_song_artists(credits))
 
@@ -227,28 +258,34 @@ def _cursor_log(spark, tables_dir) -> DataFrame:
 
 
 def latest_play(spark, tables_dir):
+    """Each listener's newest valid play in the batch: the next fetch's high-water mark."""
     return cur.latest_play(it.valid_items(items(spark, tables_dir)))
 
 
 def current_cursors(spark, tables_dir):
+    """Each listener's effective cursor: the newest instant in the appended cursor log."""
     return cur.current_cursors(_cursor_log(spark, tables_dir))
 
 
 def cursor_bounds(spark, tables_dir, offset_ms: int = 0, whole_seconds: bool = False):
+    """Each listener's cursor as an epoch-millisecond lower bound, exact and as the old one-host rule computed it."""
     return cur.cursor_bounds(cur.current_cursors(_cursor_log(spark, tables_dir)), offset_ms, whole_seconds)
 
 
 def after_cursor(spark, tables_dir, offset_ms: int = 0, whole_seconds: bool = False):
+    """Items later than their listener's cursor bound, as a cursor-filtered fetch would return them."""
     bounds = cursor_bounds(spark, tables_dir, offset_ms, whole_seconds)
     kept = cur.after_cursor(items(spark, tables_dir), bounds)
     return it.distinct_items(kept)
 
 
 def advance_cursors(spark, tables_dir):
+    """Cursors after the batch: the newest of the log and the batch's valid plays, never moving back."""
     return cur.advance_cursors(_cursor_log(spark, tables_dir), it.valid_items(items(spark, tables_dir)))
 
 
 def plays_behind_cursor(spark, tables_dir):
+    """Unstored plays at or before their listener's cursor, which a cursor-filtered fetch would lose."""
     return cur.plays_behind_cursor(new_plays(spark, tables_dir), current_cursors(spark, tables_dir))
 
 
@@ -265,38 +302,47 @@ def recent_plays(spark, tables_dir, n: int = cur.RECENT_LIMIT):
 # Page reports ----------------------------------------------------------------
 
 def has_plays(spark, tables_dir):
+    """Whether the batch holds anything to load, with page, empty-page and valid-item counts."""
     return rep.has_plays(pages(spark, tables_dir), items(spark, tables_dir))
 
 
 def unordered_pages(spark, tables_dir):
+    """Pages whose items are not newest first."""
     return rep.unordered_pages(pages(spark, tables_dir))
 
 
 def late_deliveries(spark, tables_dir):
+    """Pages that arrived after a newer page of the same listener, with the page ahead and the lag."""
     return rep.late_deliveries(items(spark, tables_dir), scratch_dir(spark, "late-deliveries"))
 
 
 def play_dates(spark, tables_dir):
+    """Each play's calendar date, read from its timestamp text."""
     return rep.play_dates(items(spark, tables_dir))
 
 
 def release_dates(spark, tables_dir):
+    """Every release date string parsed at its precision (year, month or day), impossible ones null."""
     return rep.release_dates(items(spark, tables_dir))
 
 
 def parse_instants(spark, tables_dir):
+    """Every play timestamp string as a UTC instant and epoch milliseconds."""
     return rep.parse_instants(items(spark, tables_dir))
 
 
 def zoned_stamps(spark, tables_dir):
+    """Each delivery's landing time as the load log writes it (Sao Paulo time) and as backup names label it."""
     return rep.zoned_stamps(pages(spark, tables_dir))
 
 
 def read_landed_pages(spark, tables_dir):
+    """Every non-blank raw landed line classified as page, corrupt or not a page."""
     return src.read_landed_pages(landed(spark, tables_dir))
 
 
 def redelivered_pages(spark, tables_dir):
+    """Deliveries that landed more than once, per source table."""
     landed_ids = landed(spark, tables_dir).where(F.col("status") == src.PAGE).select("page_id")
     return rep.redelivered_pages(pages(spark, tables_dir).select("page_id"), landed_ids)
 
@@ -308,6 +354,7 @@ def _stored_tables(spark, tables_dir) -> dict[str, DataFrame]:
 
 
 def stored_key_violations(spark, tables_dir):
+    """Primary keys held by more than one stored row."""
     return con.stored_key_violations(_stored_tables(spark, tables_dir))
 
 
@@ -317,6 +364,7 @@ def stored_null_violations(spark, tables_dir):
 
 
 def stored_type_violations(spark, tables_dir):
+    """Stored rows with over-long ids or a date that disagrees with the play timestamp."""
     return con.stored_type_violations(_stored_tables(spark, tables_dir))
 
 
@@ -339,11 +387,13 @@ def load_batch(spark, tables_dir):
 
 
 def cursor_load(spark, tables_dir):
+    """The batch load with cursor filtering on; per-table counts."""
     store = seeded_store(spark, tables_dir, "cursor-load")
     return loader.load_batch(pages(spark, tables_dir), store, "batch-1", use_cursor=True, run_ts=DEFAULT_RUN_TS)
 
 
 def load_landed(spark, tables_dir):
+    """Parse the raw landed lines with the declared schema and load them as one batch; per-table counts."""
     store = seeded_store(spark, tables_dir, "load-landed")
     parsed = landed(spark, tables_dir)
     return loader.load_batch(
@@ -351,10 +401,6 @@ def load_landed(spark, tables_dir):
     )
 
 
-def _plays_out(store: Store) -> DataFrame:
-    return store.read("plays", with_batch=True).where(F.col("batch_id").isNotNull()).drop("batch_id")
-
-
 def rebuild_store(spark, tables_dir):
     """Backfill an empty store from every page; return its plays table."""
     store = empty_store(spark, "rebuild")
@@ -363,21 +409,25 @@ def rebuild_store(spark, tables_dir):
 
 
 def orphan_album_plays(spark, tables_dir):
+    """After a load: plays whose album has no album row."""
     store = loaded_store(spark, tables_dir, "orphan-album-plays")
     return con.orphan_album_plays(store.read("plays"), store.read("albums"))
 
 
 def orphan_bridge_songs(spark, tables_dir):
+    """After a load: bridge rows whose song is never played."""
     store = loaded_store(spark, tables_dir, "orphan-bridge-songs")
     return con.orphan_bridge_songs(store.read("song_artists"), store.read("plays"))
 
 
 def orphan_bridge_artists(spark, tables_dir):
+    """After a load: bridge rows whose artist has no artist row."""
     store = loaded_store(spark, tables_dir, "orphan-bridge-artists")
     return con.orphan_bridge_artists(store.read("song_artists"), store.read("artists"))
 
 
 def orphan_album_artists(spark, tables_dir):
+    """After a load: albums whose first album artist is not a stored track artist (reported only)."""
     store = loaded_store(spark, tables_dir, "orphan-album-artists")
     return con.orphan_album_artists(store.read("albums"), store.read("artists"))
 

@@ -25,11 +25,12 @@ class Batch:
     """Validated items of a set of pages, with lazily staged derived tables."""
 
     def __init__(self, pages: DataFrame, scratch: str, bounds: DataFrame | None = None,
-                 credit_ordinals: bool = False):
+                 credit_ordinals: bool = False, stage_items: bool = True):
         self.pages = pages
         self.scratch = scratch.rstrip("/")
         self.bounds = bounds
         self.credit_ordinals = credit_ordinals
+        self.stage_items = stage_items
         self._tables: dict[str, tuple[DataFrame, int]] = {}
 
     def _path(self, name: str) -> str:
@@ -47,6 +48,10 @@ class Batch:
 
     @property
     def items(self) -> DataFrame:
+        """Validated items: staged once when several tables are built from them,
+        or a lazy plan when a single table is (``stage_items=False``)."""
+        if not self.stage_items:
+            return it.checked_items(self.pages, self.bounds).select(*STAGED_ITEM_COLUMNS)
         return self._staged_items[0]
 
     def _observed(self, name: str, valid: bool) -> int:
