@@ -26,8 +26,12 @@ def spread(df: DataFrame) -> DataFrame:
     have at least that many splits and are left untouched, so this never adds a
     shuffle of a big table.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access plan the scan as it is
+    return df.repartition(target) if splits < target else df
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
