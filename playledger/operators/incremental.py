@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from playledger.sources.store import stage
 from playledger.operators.dedup import ALBUM_KEY, ARTIST_KEY, CREDIT_ORDER, PAIR_KEY, PLAY_KEY
 
+# Rows per partition when numbering new bridge rows.
+SERIAL_ROWS_PER_PARTITION = 2_000_000
+
 # Batches with at most this many distinct keys take the broadcast path. Keys are
 # two short strings at most, so the broadcast stays in the tens of megabytes.
 BROADCAST_KEY_LIMIT = 2_000_000
@@ -63,7 +66,7 @@ def stored_max_index(stored_pairs: DataFrame) -> int:
 
 
 def assign_serial(new_pairs: DataFrame, start: int, stage_path: str, order=CREDIT_ORDER,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, expected_rows: int | None = None) -> DataFrame:
     """Number new bridge rows ``start + 1, start + 2, ...`` in payload order.
 
     A global ``row_number`` would move every row to one task. Instead the rows
@@ -77,6 +80,8 @@ def assign_serial(new_pairs: DataFrame, start: int, stage_path: str, order=CREDI
     order = list(order)
     cols = new_pairs.columns
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if expected_rows:
+        n_parts = max(n_parts, -(-expected_rows // SERIAL_ROWS_PER_PARTITION))
     ranged = (
         new_pairs.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)

@@ -70,6 +70,10 @@ def page_newest(items: DataFrame) -> DataFrame:
     )
 
 
+# Pages per chunk of the running maximum in late_deliveries.
+PAGES_PER_CHUNK = 5_000_000
+
+
 def late_deliveries(items: DataFrame, stage_path: str, chunks: int | None = None) -> DataFrame:
     """Pages whose newest play is older than that of an earlier page of the same listener.
 
@@ -82,12 +86,12 @@ def late_deliveries(items: DataFrame, stage_path: str, chunks: int | None = None
     chunks) comes from a summary with one row per listener and chunk.
     """
     spark = items.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     best = F.struct(F.col("newest"), (-F.col("page_id")).alias("neg_page"))
-    pages = page_newest(items).withColumn("_best", best)
+    pages = stage(page_newest(items).withColumn("_best", best), f"{stage_path}/pages")
+    n = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-pages.count() // PAGES_PER_CHUNK))
     ranged = stage(
         pages.repartitionByRange(n, "listener_id", "page_id").withColumn("_chunk", F.spark_partition_id()),
-        stage_path,
+        f"{stage_path}/chunks",
     )
     in_chunk = Window.partitionBy("listener_id", "_chunk").orderBy("page_id").rowsBetween(
         Window.unboundedPreceding, -1

@@ -123,7 +123,7 @@ def load_batch(
         fresh = inc.new_rows(rows, stored, KEYS[spec.name], batch_keys=distinct[spec.name])
         if spec.name == "song_artists":
             start = inc.stored_max_index(store.read("song_artists", exclude_batch=batch_id))
-            fresh = inc.assign_serial(fresh, start, f"{scratch}/serial")
+            fresh = inc.assign_serial(fresh, start, f"{scratch}/serial", expected_rows=distinct[spec.name])
         inserted[spec.name] = store.append(conform(fresh, spec.name, inserted_at), spec.name, batch_id)
         if stop_after == spec.name:
             raise StopAfter(spec.name)

@@ -17,21 +17,26 @@ CORRUPT = "corrupt"
 NOT_A_PAGE = "not_a_page"
 
 
+# Inputs with fewer splits than this (each at most spark.sql.files.maxPartitionBytes)
+# count as small enough to redistribute.
+SMALL_INPUT_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan that yields fewer splits than the cluster has cores one
-    round-robin repartition to the default parallelism.
+    """Give a small scan one round-robin repartition to the default parallelism.
 
-    Per-item validation is row-local and CPU-bound; a small input (a few row
-    groups) would otherwise run it in a handful of tasks. Large inputs already
-    have at least that many splits and are left untouched, so this never adds a
-    shuffle of a big table.
+    Per-item validation is row-local and CPU-bound; an input of a few row groups
+    would otherwise run it in a handful of tasks. Only scans with fewer than
+    ``SMALL_INPUT_SPLITS`` splits (and fewer than the cluster has cores) are
+    redistributed, so the shuffle is bounded by a few gigabytes whatever the
+    cluster size, and large inputs are left untouched.
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df  # sessions without RDD access plan the scan as it is
-    return df.repartition(target) if splits < target else df
+    return df.repartition(target) if splits < min(target, SMALL_INPUT_SPLITS) else df
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
