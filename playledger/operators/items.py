@@ -17,14 +17,6 @@ from playledger.functions.instants import parse_instant, play_date, release_date
 from playledger.functions.keys import pair_key
 from playledger.schemas import INT_RANGE, SMALLINT_RANGE
 
-RULES = ("key", "null", "type")
-
-ITEM_COLUMNS = [
-    "page_id", "listener_id", "item_pos", "item", "null_fields", "type_fields",
-    "first_pos", "rules", "valid",
-]
-
-
 def null_fields(x: Column) -> Column:
     """Names of the required fields an item lacks, ascending."""
     t = x.getField("track")

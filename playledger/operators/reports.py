@@ -3,8 +3,6 @@ bridge-key collisions and per-value parsing reports."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,7 +227,3 @@ def zoned_stamps(pages: DataFrame) -> DataFrame:
         .dropDuplicates(["page_id"])
         .select("page_id", zoned_stamp("fetched_at").alias("stamp"), backup_label("fetched_at").alias("backup_label"))
     )
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, dfs)

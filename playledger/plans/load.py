@@ -33,6 +33,7 @@ from playledger.operators.dedup import ALBUM_KEY, ARTIST_KEY, PAIR_KEY, PLAY_KEY
 from playledger.plans.batch import Batch
 from playledger.schemas import ALL_TABLES, DATA_TABLES, LOAD_AUDIT
 from playledger.sources.backup import write_backups
+from playledger.sources import fs
 from playledger.sources.store import Store
 
 KEYS = {"plays": PLAY_KEY, "albums": ALBUM_KEY, "artists": ARTIST_KEY, "song_artists": PAIR_KEY}
@@ -139,6 +140,7 @@ def load_batch(
     result = _write_audit(store, batch_id, audit, run_ts)
 
     store.append(cur.latest_play(batch.valid), "cursors", batch_id)
+    fs.delete_own(store.spark, scratch)  # the batch's own staging, made by this run
     return result
 
 

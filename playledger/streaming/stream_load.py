@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger.plans.load import load_batch
 from playledger.schemas import LANDED_LINES_SCHEMA
+from playledger.sources import fs
 from playledger.sources import pages as src
 from playledger.sources.store import Store, stage
 
@@ -39,7 +40,8 @@ def load_micro_batch(lines: DataFrame, epoch_id: int, store: Store, stop_after:
     the table, as a failing executor or driver would, to rehearse recovery.
     """
     batch_id = stream_batch_id(epoch_id)
-    parsed = stage(src.parse_landed_lines(lines), store.stage_path(batch_id, "lines"))
+    staged_lines = store.stage_path(batch_id, "lines")
+    parsed = stage(src.parse_landed_lines(lines), staged_lines)
     load_batch(
         src.landed_pages(parsed),
         store,
@@ -48,6 +50,7 @@ def load_micro_batch(lines: DataFrame, epoch_id: int, store: Store, stop_after:
         run_ts=dt.datetime.now(dt.timezone.utc),
         stop_after=stop_after[1] if stop_after and stop_after[0] == epoch_id else None,
     )
+    fs.delete_own(store.spark, staged_lines)
 
 
 def load_stream(
