@@ -59,3 +59,14 @@ def test_hyphenated_ids_collide_on_the_pair_key(spark):
     pairs = spark.createDataFrame([("a-b", "c"), ("a", "b-c"), ("x", "y")], "song_id string, artist_id string")
     none = spark.createDataFrame([], "song_id string, artist_id string")
     assert rows(rep.pair_key_collisions(pairs, none)) == [("a-b-c", 2)]
+
+
+def test_play_keys_are_per_listener_and_first_page_wins(spark):
+    stamp = "2025-01-01T00:00:00.000Z"
+    first = item(stamp, "s1", ["r1"], "b1", "B", "r1", "2020", track={"popularity": 10})
+    later = item(stamp, "s1", ["r1"], "b1", "B", "r1", "2020", track={"popularity": 12})
+    pages = [page("ua", 2, [later]), page("ua", 1, [first]), page("ub", 3, [later])]
+    store = Store(spark, scratch_dir(spark, "prop-keys"))
+    load_batch(pages_df(spark, pages), store, "b", run_ts=RUN_TS)
+    got = {(r.listener_id, r.played_at): r.song_popularity for r in store.read("plays").collect()}
+    assert got == {("ua", stamp): 10, ("ub", stamp): 12}
