@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -65,3 +67,23 @@ def write_file(uri: str, chunks) -> int:
             size += len(chunk)
     store.move(attempt, path)
     return size
+
+
+def mapped(uri: str, kind: str, n: int) -> np.ndarray:
+    """The file's ``n`` numbers, memory-mapped: pages are read when touched, and dropped when memory is short.
+
+    A file in a remote store is first copied to the task's own temporary folder, where it has no name any more and
+    vanishes with the mapping.
+    """
+    from pyarrow import fs
+
+    if not n:
+        return np.empty(0, kind)
+    store, path = open_store(uri)
+    if isinstance(store, fs.LocalFileSystem):
+        return np.memmap(path, kind, "r", shape=(n,))
+    with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
+        while chunk := source.read(8 << 20):
+            copy.write(chunk)
+        copy.flush()
+        return np.memmap(copy, kind, "r", shape=(n,))
