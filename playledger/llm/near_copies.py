@@ -12,11 +12,12 @@ that only with documents of other groups.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.shared import staged, written
@@ -27,11 +28,10 @@ SEQUENCE = 5
 SIMILAR = 80
 #: A set's smallest hashes; for larger sets they are a random sample that any similar set shares for the most part.
 SKETCH = 64
-#: Keys of a large set. That sets of the least similarity, even with half their elements in common with everything,
-#: share none of so many is less likely than 1 in 10**9.
-LIST_KEYS = 32
+#: Two similar sets miss each other with at most this probability; only sets above the sketch's size can.
+MISSED = 1e-10
 #: Elements in more sketches than this are common, unless that makes more than COMMON_ELEMENTS of them.
-COMMON, COMMON_ELEMENTS = 64, 500_000
+COMMON, COMMON_ELEMENTS = 32, 500_000
 #: Into so many parts the members of one list and group are dealt before they are compared with other groups.
 PARTS = 256
 
@@ -89,61 +89,147 @@ def cheapest_boundary(sizes: dict[int, int], list_length: float) -> int:
 
     def cost(boundary: int) -> float:
         subsets = sum(n * subset_count(size) for size, n in sizes.items() if size * SIMILAR <= boundary * 100)
-        return subsets + sum(n * min(size, LIST_KEYS) * list_length for size, n in sizes.items() if size > boundary)
+        return subsets + sum(n * (size - _needed(size) + 1) * list_length for size, n in sizes.items() if size > boundary)
 
     return min(range(largest + 1), key=cost)
 
 
-def set_keys(sketch: np.ndarray, n: int, common: np.ndarray, boundary: int) -> np.ndarray:
-    """The keys of one set; two similar sets share one. ``common`` is sorted."""
+def _is_common(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which elements are among the sorted ``common`` ones."""
+    if not len(common):
+        return np.zeros(len(elements), bool)
+    return common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements
+
+
+def first_elements(elements: np.ndarray, common: np.ndarray, many: int) -> np.ndarray:
+    """The first of sorted ``elements`` in the order that all sets share: by hash, but common ones last."""
+    often = _is_common(elements, common)
+    return np.concatenate([elements[~often], elements[often]])[:many]
+
+
+Keys = tuple[np.ndarray, np.ndarray]
+
+
+def set_keys(sketch: np.ndarray, n: int, common: np.ndarray, boundary: int) -> Keys | None:
+    """The keys of one set; two similar sets share one. None if they can't be told from the sketch alone.
+
+    With each key comes its place: how many elements of the set come before it and so, if this is the first key
+    that two sets share, aren't in both. It is 0 where only a sample of them is known.
+    """
     if n < 4:  # only an equal set is similar
-        return sketch[:0]
-    often = np.isin(sketch, common, kind="sort") if len(common) else np.zeros(len(sketch), bool)
-    keys = []
+        return sketch[:0], np.empty(0, np.int64)
+    spare = n - _needed(n)  # elements that a similar set may lack
+    keys, places = [], []
     if n * SIMILAR <= boundary * 100:
-        first = np.concatenate([sketch[~often], sketch[often]])[: n - _needed(n) + 2]
+        first = first_elements(sketch, common, spare + 2)
         a, b = np.triu_indices(len(first), 1)
         keys.append(mix(mix(np.minimum(first[a], first[b])) + np.maximum(first[a], first[b])))
-    if n > boundary:
-        rare = sketch[~often]
-        keys.append(rare[:LIST_KEYS] if len(rare) >= min(LIST_KEYS, len(sketch)) else sketch)
-    return np.concatenate(keys)
+        places.append(b - 1)
+    if n > SKETCH:
+        rare = sketch[~_is_common(sketch, common)]
+        # a similar set differs by a quarter of this one at most; if that is all among the rare elements, each
+        # of them is shared with the remaining probability
+        apart = (100 / SIMILAR - 1) * len(sketch) / max(1, len(rare))
+        many = math.ceil(math.log(MISSED) / math.log(apart)) if apart < 1 else n
+        if many > len(rare):
+            return None
+        keys.append(rare[:many])
+        places.append(np.zeros(many, np.int64))
+    elif n > boundary:
+        keys.append(first_elements(sketch, common, spare + 1))
+        places.append(np.arange(len(keys[-1])))
+    return np.concatenate(keys), np.concatenate(places)
+
+
+def _own_share(elements: np.ndarray, common: np.ndarray) -> float:
+    """Share of the elements that aren't common; the text that others were copied from has fewest among them."""
+    return 1 - float(_is_common(elements, common).mean()) if len(elements) else 1.0
+
+
+def _key_rows(ids: np.ndarray, sizes: np.ndarray, own: list[float], keys: list[Keys | None]) -> pa.RecordBatch:
+    """A row per key; a set without known keys has one that is null."""
+    none = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+    known = [none if x is None else x for x in keys]
+    many = [len(x) for x, _ in known]
+    every, places = (np.concatenate([empty[:0], *(x[k] for x in known)]) for k, empty in enumerate(none))
+    unknown = np.repeat([x is None for x in keys], many).astype(bool)
+    columns = [pa.array(every.view(np.int64), mask=unknown), *map(pa.array, (np.repeat(ids, many), np.repeat(sizes, many), places, np.repeat(own, many)))]
+    return pa.RecordBatch.from_arrays(columns, ["key", "id", "n", "place", "own"])
+
+
+def common_elements(elements: DataFrame) -> tuple[np.ndarray, float]:
+    """The sorted elements that occur more than COMMON times, and how many rows an element shares with on average."""
+    counts = staged(elements.groupBy("element").count().where("count > 1"))
+    total, squares = counts.agg(F.sum("count"), F.sum(F.least("count", F.lit(COMMON)) * F.col("count"))).first()
+    often = max(COMMON, (total or 0) // COMMON_ELEMENTS)
+    rows = counts.where(F.col("count") > often).select("element").toPandas()
+    return np.sort(rows["element"].to_numpy(np.int64).view(np.uint64)), (squares or 0) / (total or 1)
+
+
+def _mostly_common(sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """doc_id of the sets whose keys can't be told from their sketches."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = np.split(batch["sketch"].flatten().to_numpy().view(np.uint64), np.cumsum(batch["sketch"].value_lengths().to_numpy())[:-1])
+            unknown = [set_keys(x, n, common, 0) is None for x, n in zip(sketches, batch["n"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["id"].filter(pa.array(unknown, pa.bool_()))], ["doc_id"])
+
+    return sets.select("id", "n", "sketch").mapInArrow(find, "doc_id long")
 
 
-def _keyed(sets: DataFrame, common: np.ndarray, boundary: int) -> DataFrame:
-    """(key, id, n) for every key of every set."""
-    shared = sets.sparkSession.sparkContext.broadcast(common)
+def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, elements) of the documents with these ids."""
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch):
+                sets = pa.array([x.view(np.int64) for x in shingle_sets(*words(some["text"]))], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([some["doc_id"], sets], ["id", "elements"])
+
+    return _plain(docs).join(ids, "doc_id", "left_semi").mapInArrow(whole, "id long, elements array<long>")
+
+
+def _keyed(sets: DataFrame, docs: DataFrame, common: np.ndarray, boundary: int) -> DataFrame:
+    """(key, id, n, place, own) for every key of every set."""
+    shared = sets.sparkSession.sparkContext.broadcast(common)  # COMMON_ELEMENTS at most
+
+    def from_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches, n = batch["sketch"], batch["n"].to_numpy()
-            flat, at = sketches.flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(sketches.value_lengths().to_numpy()))
-            keys = [set_keys(flat[a:b], size, shared.value, boundary) for a, b, size in zip(at[:-1], at[1:], n.tolist())]
-            many = [len(x) for x in keys]
-            every = np.concatenate([flat[:0], *keys]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(every), pa.array(np.repeat(batch["id"].to_numpy(), many)), pa.array(np.repeat(n, many))], ["key", "id", "n"])
+            flat, at = sketches.flatten().to_numpy().view(np.uint64), np.cumsum(sketches.value_lengths().to_numpy())
+            parts = np.split(flat, at[:-1])
+            keys = [set_keys(x, size, shared.value, boundary) for x, size in zip(parts, n.tolist())]
+            yield _key_rows(batch["id"].to_numpy(), n, [_own_share(x, shared.value) for x in parts], keys)
+
+    def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch):
+                whole = list(shingle_sets(*words(some["text"])))
+                keys = [first_elements(x, shared.value, len(x) - _needed(len(x)) + 1) for x in whole]
+                sizes = np.array([len(x) for x in whole], np.int64)
+                own = [_own_share(x, shared.value) for x in whole]
+                yield _key_rows(some["doc_id"].to_numpy(), sizes, own, [(x, np.arange(len(x))) for x in keys])
 
-    return sets.select("id", "n", "sketch").mapInArrow(keyed, "key long, id long, n long")
+    fields = "key long, id long, n long, place long, own double"
+    keys = written(sets.select("id", "n", "sketch").mapInArrow(from_sketches, fields), "keys")
+    mostly_common = keys.where("key is null").select(F.col("id").alias("doc_id"))
+    more = _plain(docs).join(mostly_common, "doc_id", "left_semi").mapInArrow(from_texts, fields)
+    return keys.where("key is not null").union(written(more, "keys"))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose whole sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in slices(batch):
-                sets = [x.tobytes() for x in shingle_sets(*words(some["text"]))]
-                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(sets, pa.binary())], ["id", "elements"])
-
-    sets = written(_plain(docs).join(ids, "doc_id", "left_semi").mapInArrow(whole, "id long, elements binary"), "sets")
+    sets = written(_whole_sets(docs, ids), "sets")
     sets = sets.dropDuplicates(["id"]) if _repeats(sets) else sets
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = (side.values.to_numpy().view(np.uint64) for side in (x, y))
                 small, large = (x, y) if len(x) < len(y) else (y, x)
                 at = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 both = int((large[at] == small).sum())
@@ -158,8 +244,10 @@ def _repeats(sets: DataFrame) -> bool:
     return not sets.groupBy("id").count().where("count > 1").isEmpty()
 
 
-def _length_fits(n: str, m: str):
-    return (F.col(n) * 100 >= F.col(m) * SIMILAR) & (F.col(m) * 100 >= F.col(n) * SIMILAR)
+def _can_link(n: str, place: str, m: str, other_place: str) -> Column:
+    """Whether sets of ``n`` and ``m`` elements whose first shared key has these places can be similar enough."""
+    most = F.least(F.col(n) - F.col(place), F.col(m) - F.col(other_place))
+    return most * (100 + SIMILAR) >= (F.col(n) + F.col(m)) * SIMILAR
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -187,29 +275,30 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sets = full.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles")).alias("s"), F.min("sketch").alias("sketch"))
     sets = staged(sets.select("digest", F.col("s.doc_id").alias("id"), F.col("s.n_shingles").alias("n"), "sketch"))
 
-    elements = sets.select(F.explode("sketch").alias("element")).groupBy("element").count()
-    elements = staged(elements.where("count > 1"))
-    total = elements.agg(F.sum("count"), F.count("*"), F.sum(F.pow("count", F.lit(2)))).first()
-    often = max(COMMON, (total[0] or 0) // COMMON_ELEMENTS)
-    common = np.sort(np.array([x[0] for x in elements.where(F.col("count") > often).select("element").collect()], np.int64).view(np.uint64))
+    common, list_length = common_elements(sets.select(F.explode("sketch").alias("element")))
+    # sketches hold only small hashes; texts that are mostly common show which others are common too
+    more, _ = common_elements(_whole_sets(docs, _mostly_common(sets, common)).select(F.explode("elements").alias("element")))
+    common = np.union1d(common, more)
     sizes = dict(sets.where(F.col("n") <= SKETCH).groupBy("n").count().collect())
-    boundary = cheapest_boundary(sizes, min(often, (total[2] or 0) / (total[0] or 1)))
-
-    keys = written(_keyed(sets, common, boundary), "keys")
-    lists = keys.groupBy("key").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("many")).where("many > 1")
-    keys = written(keys.join(lists, "key").select("key", "id", "n", "first"), "lists")
-    stars = keys.select(F.col("first.id").alias("a"), F.col("first.n").alias("m"), F.col("id").alias("b"), "n")
-    stars = staged(stars.where("a < b").where(_length_fits("m", "n")).select("a", "b").distinct())
+    boundary = cheapest_boundary(sizes, list_length)
+
+    keys = _keyed(sets, docs, common, boundary)
+    lists = keys.groupBy("key").agg(F.min(F.struct("own", "id", "n", "place")).alias("centre"), F.min("n").alias("least"), F.count("*").alias("many"))
+    lists = lists.where("many > 1").withColumn("no_place", F.lit(0))
+    keys = keys.join(lists, "key").where(_can_link("n", "place", "least", "no_place"))
+    keys = written(keys.select("key", "id", "n", "place", "centre"), "lists")
+    stars = keys.where("id <> centre.id").where(_can_link("n", "place", "centre.n", "centre.place"))
+    stars = staged(stars.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
     links = staged(_similar(stars, docs))
 
     groups = components(links)
-    grouped = keys.join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    grouped = keys.join(groups, "id", "left").select("key", "id", "n", "place", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     chunks = grouped.join(mixed, "key", "left_semi").groupBy("key", "component", F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part"))
-    chunks = staged(chunks.agg(F.collect_list(F.struct("id", "n")).alias("members")))
+    chunks = staged(chunks.agg(F.collect_list(F.struct("id", "n", "place")).alias("members")))
     a, b = (chunks.select("key", F.col("component").alias(f"c{x}"), F.col("members").alias(x)) for x in "ab")
     across = a.join(b, "key").where("ca < cb").select("b", F.explode("a").alias("a")).select("a", F.explode("b").alias("b"))
-    across = across.where(_length_fits("a.n", "b.n")).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+    across = across.where(_can_link("a.n", "a.place", "b.n", "b.place")).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
     across = staged(across.distinct().join(stars, ["a", "b"], "left_anti"))
     groups = components(links.union(_similar(across, docs)))
 
