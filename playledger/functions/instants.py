@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 UTC instant: date, 'T', time, an optional 1-6 digit fraction, then 'Z'.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"
 # The parser pattern: 'X' reads the trailing Z as UTC, so no session zone is used.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
 # Release dates come at year, month or day precision.
-RELEASE_PATTERN = r"^(\d{4})(-(\d{2})(-(\d{2}))?)?$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+RELEASE_PATTERN = r"^(\d{4})(-(\d{2})(-(\d{2}))?)?\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 # Log stamps are written in Sao Paulo time, day first, microseconds after a colon.
 LOG_ZONE = "America/Sao_Paulo"

@@ -63,10 +63,13 @@ def write_backups(batch, root: str, batch_id: str, run_ts: dt.datetime) -> None:
 
 
 def read_backup(spark: SparkSession, root: str, batch_id: str, run_ts: dt.datetime, table: str) -> DataFrame:
-    """Read one backup folder back with the table's types."""
+    """Read one backup folder back with the table's types.
+
+    The CSV reader gives null for an empty text. No backed-up text is null, so each null is an empty text again.
+    """
     return spark.read.schema(backup_schema(table)).options(**CSV_OPTIONS).csv(
         backup_path(root, batch_id, run_ts, table)
-    )
+    ).na.fill("")
 
 
 def backup_exists(spark: SparkSession, root: str, batch_id: str, run_ts: dt.datetime, table: str) -> bool:

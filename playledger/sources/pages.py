@@ -76,6 +76,17 @@ def _status(doc: Column, line: Column) -> Column:
     )
 
 
+def _is_one_document(line: Column) -> Column:
+    """Whether the whole line is one JSON value, and its listener_id, if any, a string or null.
+
+    The JSON reader stops after the first value, so two pages on one line, or text after a page, would go unseen.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    listener = F.schema_of_variant(F.try_variant_get(values, "$[0].listener_id", "variant"))
+    typed = F.coalesce(listener.isin("STRING", "VOID"), F.lit(True))
+    return F.coalesce((F.size(values.cast("array<variant>")) == 1) & typed, F.lit(False))
+
+
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Parse every non-blank line against the declared page schema.
 
@@ -84,10 +95,10 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     and white-space-only lines are dropped.
     """
     doc = F.from_json(F.col("line"), LANDED_JSON_SCHEMA, _json_options())
-    parsed = lines.where(F.trim(F.col("line")) != F.lit("")).select(
+    parsed = lines.where(F.col("line").rlike(r"\S")).select(
         "file_name", "line_no", "line", doc.alias("doc")
     )
-    status = _status(F.col("doc"), F.col("line"))
+    status = F.when(_is_one_document(F.col("line")), _status(F.col("doc"), F.col("line"))).otherwise(F.lit(CORRUPT))
     is_page = status == F.lit(PAGE)
     return parsed.select(
         "file_name",

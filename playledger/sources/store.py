@@ -153,10 +153,13 @@ class Store:
         folder, so writing into that folder cannot change what is being read.
         """
         spec = ALL_TABLES[table]
-        out, obs = observed(df.select(*self._data_columns(spec)), rows=F.count(F.lit(1)))
+        out = df.select(*self._data_columns(spec))
         if spec.partition_by:
-            # One file per partition value and batch, instead of one per task and value.
-            writer = out.repartition(*spec.partition_by).write.mode("overwrite").partitionBy(*spec.partition_by)
+            # Few files per partition value and batch; Spark splits a value with many rows over several tasks.
+            out = out.hint("rebalance", *spec.partition_by)
+        out, obs = observed(out, rows=F.count(F.lit(1)))  # after the shuffle, so rerun tasks don't count twice
+        if spec.partition_by:
+            writer = out.write.mode("overwrite").partitionBy(*spec.partition_by)
         else:
             writer = out.write.mode("overwrite")
         path = self.batch_path(table, batch_id)
