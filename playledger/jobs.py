@@ -21,6 +21,7 @@ from playledger.operators import cursors as cur
 from playledger.operators import dedup
 from playledger.operators import incremental as inc
 from playledger.operators import items as it
+from playledger.operators import listening
 from playledger.operators import reports as rep
 from playledger.plans.batch import Batch
 from playledger.plans import load as loader
@@ -29,7 +30,7 @@ from playledger.schemas import ALL_TABLES
 from playledger.sources import backup as bk
 from playledger.sources import pages as src
 from playledger.sources import jdbc
-from playledger.sources.store import Store, scratch_dir, stage, stage_counted
+from playledger.sources.store import Store, scratch_dir, stage
 
 STORED = {
     "plays": "stored_plays",
@@ -106,8 +107,9 @@ def reject_counts(spark, tables_dir):
 
 
 def quarantine_rejects(spark, tables_dir):
-    """The rejects side output: every invalid item whole, as JSON, once per broken rule."""
-    return it.quarantine_rejects(items(spark, tables_dir))
+    """What a load puts aside: every invalid item whole, as JSON, once per broken rule."""
+    store = loaded_store(spark, tables_dir, "quarantine-rejects")
+    return store.read("rejects").select("page_id", "item_pos", "rule", "raw")
 
 
 # Unnesting and projection --------------------------------------------------
@@ -190,16 +192,16 @@ KEYS = {"plays": dedup.PLAY_KEY, "albums": dedup.ALBUM_KEY, "artists": dedup.ART
         "song_artists": dedup.PAIR_KEY}
 
 
-def batch_table(spark, tables_dir, table: str, scratch: str) -> tuple[DataFrame, int]:
-    """One deduplicated batch table built straight from the pages, staged with its
-    row count. Jobs that need a single table skip staging the nested items."""
+def batch_table(spark, tables_dir, table: str, scratch: str) -> DataFrame:
+    """One deduplicated batch table built straight from the pages and staged.
+    Jobs that need a single table skip staging the nested items."""
     b = Batch(pages(spark, tables_dir), scratch, stage_items=False)
-    return stage_counted(b.build(table), f"{scratch}/{table}")
+    return stage(b.build(table), f"{scratch}/{table}")
 
 
 def _new(spark, tables_dir, table: str) -> DataFrame:
-    rows, n = batch_table(spark, tables_dir, table, scratch_dir(spark, f"new-{table}"))
-    return _int_pos(inc.new_rows(rows, stored(spark, tables_dir, table), KEYS[table], batch_keys=n))
+    rows = batch_table(spark, tables_dir, table, scratch_dir(spark, f"new-{table}"))
+    return _int_pos(inc.new_rows(rows, stored(spark, tables_dir, table), KEYS[table]))
 
 
 def new_plays(spark, tables_dir):
@@ -225,9 +227,9 @@ def new_song_artists(spark, tables_dir):
 def assign_serial(spark, tables_dir):
     """New bridge rows numbered after the greatest stored serial, in payload order."""
     scratch = scratch_dir(spark, "assign-serial")
-    rows, n = batch_table(spark, tables_dir, "song_artists", scratch)
+    rows = batch_table(spark, tables_dir, "song_artists", scratch)
     stored_pairs = stored(spark, tables_dir, "song_artists")
-    new = inc.new_rows(rows, stored_pairs, dedup.PAIR_KEY, batch_keys=n)
+    new = inc.new_rows(rows, stored_pairs, dedup.PAIR_KEY)
     start = inc.stored_max_index(stored_pairs)
     return inc.assign_serial(new, start, f"{scratch}/serial").select("song_id", "artist_id", "unique_id", "index")
 
@@ -280,8 +282,8 @@ def after_cursor(spark, tables_dir, offset_ms: int = 0, whole_seconds: bool = Fa
 
 
 def advance_cursors(spark, tables_dir):
-    """Cursors after the batch: the newest of the log and the batch's valid plays, never moving back."""
-    return cur.advance_cursors(_cursor_log(spark, tables_dir), it.valid_items(items(spark, tables_dir)))
+    """Cursors after a load, read back from the log it appends to; they never move back."""
+    return cur.current_cursors(loaded_store(spark, tables_dir, "advance-cursors").read("cursors"))
 
 
 def plays_behind_cursor(spark, tables_dir):
@@ -368,6 +370,35 @@ def stored_type_violations(spark, tables_dir):
     return con.stored_type_violations(_stored_tables(spark, tables_dir))
 
 
+# Listening history -----------------------------------------------------------
+
+def listener_activity(spark, tables_dir):
+    """Each listener's stored plays per day and their share of all plays: shows accounts that form hot keys."""
+    return listening.listener_activity(stored(spark, tables_dir, "plays"))
+
+
+def listening_sessions(spark, tables_dir):
+    """When and how long people listen: their plays grouped into sessions separated by pauses."""
+    return listening.listening_sessions(stored(spark, tables_dir, "plays"))
+
+
+def monthly_recap(spark, tables_dir):
+    """Each listener's month: plays, listening time, variety, discoveries and the most played artist."""
+    return listening.monthly_recap(stored(spark, tables_dir, "plays"), stored(spark, tables_dir, "song_artists"))
+
+
+def play_details(spark, tables_dir):
+    """Every stored play with its album and all its artists, one wide row each."""
+    return listening.play_details(**_stored_tables(spark, tables_dir))
+
+
+def store_growth(spark, tables_dir):
+    """What each load and each day added to the store, and how much of every delivery was new."""
+    schema = "batch_id long, table_name string, rows_in long, rows_duplicate long, rows_existing long, rows_inserted long, logged_at string"
+    audit = spark.read.schema(schema).parquet(_path(tables_dir, "load_audit"))
+    return listening.store_growth(audit, _stored_tables(spark, tables_dir))
+
+
 # Loads -----------------------------------------------------------------------
 
 def loaded_store(spark, tables_dir, name: str, **kw) -> Store:

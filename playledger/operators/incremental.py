@@ -1,12 +1,10 @@
 """Anti-joins against stored keys, and serial numbers for new bridge rows.
 
-The main cost at scale is a small batch checked against a large history. Spark
-can only build a hash anti-join from its right side, so a broadcast of the small
-batch cannot be expressed as ``batch LEFT ANTI JOIN history`` directly. When the
-batch's key count is under a limit, the history is first semi-joined to the
-broadcast batch keys (a map-only scan of the history, no shuffle of it), and the
-batch is then anti-joined to those few matches. Above the limit (a backfill) the
-plain sort-merge anti-join shuffles both sides on the key.
+The main cost at scale is a small batch checked against a large history. Spark can
+only build a hash anti-join from its right side, so the history is first semi-joined
+to the batch's keys, and the batch is then anti-joined to the few matches. The batch
+is staged, so Spark knows its size: it broadcasts the keys of a small batch and only
+scans the history, and sorts and merges both sides for a large one.
 """
 
 from __future__ import annotations
@@ -20,43 +18,35 @@ from playledger.operators.dedup import ALBUM_KEY, ARTIST_KEY, CREDIT_ORDER, PAIR
 # Rows per partition when numbering new bridge rows.
 SERIAL_ROWS_PER_PARTITION = 2_000_000
 
-# Batches with at most this many distinct keys take the broadcast path. Keys are
-# two short strings at most, so the broadcast stays in the tens of megabytes.
-BROADCAST_KEY_LIMIT = 2_000_000
 
+def new_rows(batch: DataFrame, stored: DataFrame, keys) -> DataFrame:
+    """Rows of a deduplicated, staged batch whose key matches no stored row (exact strings).
 
-def new_rows(batch: DataFrame, stored: DataFrame, keys, batch_keys: int | None = None,
-             limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Rows of a deduplicated batch whose key matches no stored row (exact strings).
-
-    ``batch_keys`` is the batch's distinct key count when the caller knows it
-    (for example from a staged batch); otherwise it is counted here.
+    Stored plays outside the batch's range of timestamps are skipped by the scan.
     """
     keys = list(keys)
     stored_keys = stored.select(*keys)
-    n = batch.count() if batch_keys is None else batch_keys
-    if n <= limit:
-        hits = stored_keys.join(F.broadcast(batch.select(*keys)), keys, "left_semi").distinct()
-        joined = batch.join(F.broadcast(hits), keys, "left_anti")
-    else:
-        joined = batch.join(stored_keys, keys, "left_anti")
-    return joined.select(*batch.columns)
+    if "played_at" in keys:
+        first, last = batch.agg(F.min("played_at"), F.max("played_at")).first()
+        stored_keys = stored_keys.where(F.col("played_at").between(first, last))
+    hits = stored_keys.join(batch.select(*keys), keys, "left_semi")
+    return batch.join(hits, keys, "left_anti").select(*batch.columns)
 
 
-def new_plays(batch: DataFrame, stored: DataFrame, **kw) -> DataFrame:
-    return new_rows(batch, stored, PLAY_KEY, **kw)
+def new_plays(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return new_rows(batch, stored, PLAY_KEY)
 
 
-def new_albums(batch: DataFrame, stored: DataFrame, **kw) -> DataFrame:
-    return new_rows(batch, stored, ALBUM_KEY, **kw)
+def new_albums(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return new_rows(batch, stored, ALBUM_KEY)
 
 
-def new_artists(batch: DataFrame, stored: DataFrame, **kw) -> DataFrame:
-    return new_rows(batch, stored, ARTIST_KEY, **kw)
+def new_artists(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return new_rows(batch, stored, ARTIST_KEY)
 
 
-def new_song_artists(batch: DataFrame, stored: DataFrame, **kw) -> DataFrame:
-    return new_rows(batch, stored, PAIR_KEY, **kw)
+def new_song_artists(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return new_rows(batch, stored, PAIR_KEY)
 
 
 def stored_max_index(stored_pairs: DataFrame) -> int:

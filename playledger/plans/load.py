@@ -10,11 +10,11 @@ Protocol, per batch id:
    types, number new bridge rows, and stage the new rows.
 5. Append artists, albums, plays (partitioned by date), then song_artists.
 6. Write CSV backups of the deduplicated batch tables, then audit rows.
-7. Append cursor rows last.
+7. Append cursor rows, then mark the batch as committed.
 
-Every write goes to the batch's own folder and every read of the store leaves that
-folder out, so running the same batch id again reproduces the same rows: a load
-that stopped half-way converges, and a replayed micro-batch adds nothing twice.
+A committed batch writes nothing when it runs again. Until then, every write goes to
+the batch's own folder and every read of the store leaves that folder out: a load
+that stopped half-way converges on rerun, and a replayed micro-batch adds nothing twice.
 """
 
 from __future__ import annotations
@@ -98,6 +98,8 @@ def load_batch(
 ) -> DataFrame:
     """Load one batch of pages and return its audit rows (one per data table).
 
+    A batch id that was loaded before changes nothing and reports no row inserted.
+
     ``run_ts`` is the clock value for the log stamp and the backup label (the
     caller passes it, so reruns are reproducible). ``stop_after`` names a table
     after whose append the load raises :class:`StopAfter`, to rehearse recovery.
@@ -105,6 +107,8 @@ def load_batch(
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     store.create_tables()
+    if store.is_committed(batch_id):
+        return _repeated(store, batch_id)
     scratch = store.stage_path(batch_id, "work")
     bounds = current_bounds(store, batch_id, offset_ms, whole_seconds) if use_cursor else None
     batch = Batch(pages, scratch, bounds, credit_ordinals=backup_root is not None)
@@ -114,14 +118,14 @@ def load_batch(
 
     specs = [t for t in DATA_TABLES if tables is None or t.name in tables]
     if not batch.has_valid:
-        audit = [(t.name, 0, 0, 0, 0) for t in specs]
-        return _write_audit(store, batch_id, audit, run_ts)
+        result = _write_audit(store, batch_id, [(t.name, 0, 0, 0, 0) for t in specs], run_ts)
+        return _finish(store, batch_id, scratch, result)
 
     inserted, distinct = {}, {}
     for spec in specs:  # parents first: artists, albums, plays, song_artists
         rows, distinct[spec.name] = batch.staged_table(spec.name)
-        stored = store.read(spec.name, exclude_batch=batch_id, own_filter=_date_filter(rows, spec.name))
-        fresh = inc.new_rows(rows, stored, KEYS[spec.name], batch_keys=distinct[spec.name])
+        stored = store.read(spec.name, exclude_batch=batch_id, own_filter=_date_range(rows, spec.name))
+        fresh = inc.new_rows(rows, stored, KEYS[spec.name])
         if spec.name == "song_artists":
             start = inc.stored_max_index(store.read("song_artists", exclude_batch=batch_id))
             fresh = inc.assign_serial(fresh, start, f"{scratch}/serial", expected_rows=distinct[spec.name])
@@ -140,26 +144,32 @@ def load_batch(
     result = _write_audit(store, batch_id, audit, run_ts)
 
     store.append(cur.latest_play(batch.valid), "cursors", batch_id)
+    return _finish(store, batch_id, scratch, result)
+
+
+def _finish(store: Store, batch_id: str, scratch: str, result: DataFrame) -> DataFrame:
+    store.commit(batch_id)
     fs.delete_own(store.spark, scratch)  # the batch's own staging, made by this run
     return result
 
 
-# Up to this many distinct play dates in a batch, stored plays are pruned to them.
-DATE_PRUNE_LIMIT = 1000
+def _audit_of(store: Store, batch_id: str) -> DataFrame:
+    return store.read("load_audit", with_batch=True).where(F.col("batch_id") == F.lit(batch_id))
 
 
-def _date_filter(rows: DataFrame, table: str):
-    """A partition filter on the batch's play dates, for the plays table.
+def _repeated(store: Store, batch_id: str) -> DataFrame:
+    """The counts of a batch that is loaded already: all its keys exist."""
+    existing = F.col("rows_existing") + F.col("rows_inserted")
+    counts = {"rows_existing": existing, "rows_inserted": F.lit(0).cast("long")}
+    return _audit_of(store, batch_id).withColumns(counts).select(*AUDIT_COLUMNS)
 
-    The dates are a bounded list (one per day the batch touches); larger sets
-    fall back to reading every partition.
-    """
+
+def _date_range(rows: DataFrame, table: str):
+    """A partition filter from the batch's first to its last play date, for the plays table."""
     if table != "plays":
         return None
-    dates = [r["date"] for r in rows.select("date").distinct().limit(DATE_PRUNE_LIMIT + 1).collect()]
-    if len(dates) > DATE_PRUNE_LIMIT:
-        return None
-    return F.col("date").isin(dates)
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    return F.col("date").between(first, last)
 
 
 def _write_audit(store: Store, batch_id: str, rows: list[tuple], run_ts: dt.datetime) -> DataFrame:
@@ -169,8 +179,4 @@ def _write_audit(store: Store, batch_id: str, rows: list[tuple], run_ts: dt.date
         [(batch_id, *r, stamp) for r in rows], LOAD_AUDIT.schema
     )
     store.append(df, "load_audit", batch_id)
-    return (
-        store.read("load_audit", with_batch=True)
-        .where(F.col("batch_id") == F.lit(batch_id))
-        .select(*AUDIT_COLUMNS)
-    )
+    return _audit_of(store, batch_id).select(*AUDIT_COLUMNS)

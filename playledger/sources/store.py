@@ -1,10 +1,11 @@
 """The append-only store: four data tables plus cursors, audit and rejects.
 
 Layout: ``<root>/<table>/batch_id=<id>/`` holds the rows one load appended
-(plays are further partitioned by ``date``). A rerun of a batch overwrites only
-its own folder and computes against the store without it, so a load that stopped
-between table appends converges on rerun, and a replayed streaming micro-batch
-neither loses nor repeats rows. Existing history (tables written by earlier
+(plays are further partitioned by ``date``). A finished load leaves a marker, and
+running its batch again writes nothing. A load that stopped between table appends
+has none: its rerun overwrites only its own folder and computes against the store
+without it, so it converges, and a replayed streaming micro-batch neither loses
+nor repeats rows. Existing history (tables written by earlier
 loads elsewhere) can be layered underneath as read-only ``seed`` paths: they are
 read, never copied or modified.
 """
@@ -99,6 +100,16 @@ class Store:
     def stage_path(self, batch_id: str, name: str) -> str:
         return f"{self.root}/_staging/{BATCH_COLUMN}={batch_id}/{name}"
 
+    def _commit_path(self, batch_id: str) -> str:
+        return f"{self.root}/_commits/{BATCH_COLUMN}={batch_id}"
+
+    def commit(self, batch_id: str) -> None:
+        """Mark a batch as loaded, after everything else of it is written."""
+        fs.make_dirs(self.spark, self._commit_path(batch_id))
+
+    def is_committed(self, batch_id: str) -> bool:
+        return fs.exists(self.spark, self._commit_path(batch_id))
+
     def create_tables(self) -> None:
         """Create every table folder that does not exist yet (a metadata call each)."""
         for spec in ALL_TABLES.values():

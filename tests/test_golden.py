@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators import constraints as con
 from playledger.operators import cursors as cur
+from playledger.operators.incremental import new_plays
 from playledger.plans.batch import Batch
 from playledger.plans.load import load_batch
 from playledger.sources.backup import read_backup
@@ -106,3 +107,26 @@ def test_batch_stages_items_once(spark):
     assert batch.input_counts["plays"] == 4
     assert batch.table("plays").count() == 4
     assert batch.items.where(F.col("valid")).count() == 8
+
+
+def test_a_committed_batch_changes_nothing_when_it_runs_again(spark, store):
+    load_batch(pages_df(spark, [PAGE_1]), store, "p1", run_ts=RUN_TS)
+    load_batch(pages_df(spark, [PAGE_2]), store, "p2", run_ts=RUN_TS)
+    tables = ("plays", "albums", "artists", "song_artists", "cursors", "load_audit")
+    before = {t: keys(store.read(t), *store.read(t).columns) for t in tables}
+    again = load_batch(pages_df(spark, [PAGE_1]), store, "p1", run_ts=RUN_TS).collect()
+    assert {r.table_name: (r.rows_in, r.rows_existing, r.rows_inserted) for r in again}["plays"] == (4, 4, 0)
+    assert all(r.rows_inserted == 0 for r in again)
+    assert {t: keys(store.read(t), *store.read(t).columns) for t in tables} == before
+
+
+def test_new_rows_are_the_same_whether_keys_are_broadcast_or_not(spark):
+    batch = spark.createDataFrame([("a", "2025-01-02"), ("a", "2025-01-03"), ("b", "2025-01-02")], "listener_id string, played_at string")
+    stored = spark.createDataFrame([("a", "2025-01-02"), ("a", "2025-01-02"), ("a", "2024-01-01")], batch.schema)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            assert keys(new_plays(batch, stored), "listener_id", "played_at") == [("a", "2025-01-03"), ("b", "2025-01-02")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
