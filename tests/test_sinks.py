@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from playledger import jobs
+from playledger.operators import items
 
 
 def same(a, b) -> bool:
@@ -28,3 +29,10 @@ def test_csv_backup_reads_back_the_deduplicated_plays(spark, odd_dir):
         .select(*back.columns)
     )
     assert back.count() > 0 and same(back, expected)
+
+
+def test_rejects_read_back_from_a_load_are_all_invalid_items(spark, odd_dir):
+    got = jobs.quarantine_rejects(spark, odd_dir)
+    expected = items.quarantine_rejects(jobs.items(spark, odd_dir)).select(*got.columns)
+    rows = sorted(map(tuple, got.collect()))
+    assert rows and rows == sorted(map(tuple, expected.collect()))
