@@ -24,12 +24,13 @@ from playledger.operators import items as it
 from playledger.operators import listening
 from playledger.operators import reports as rep
 from playledger.plans.batch import Batch
+from playledger.plans import compact
 from playledger.plans import load as loader
 from playledger.plans import sequential
 from playledger.schemas import ALL_TABLES
 from playledger.sources import backup as bk
 from playledger.sources import pages as src
-from playledger.sources import jdbc
+from playledger.sources import database, jdbc
 from playledger.sources.store import Store, scratch_dir, stage
 
 STORED = {
@@ -439,6 +440,12 @@ def rebuild_store(spark, tables_dir):
     return store.read("plays")
 
 
+def compact_store(spark, tables_dir):
+    """Rewrite the stored tables into few files with every key once; return the plays read back."""
+    store = seeded_store(spark, tables_dir, "many-loads")
+    return compact.compact_store(store, scratch_dir(spark, "compacted")).read("plays")
+
+
 def orphan_album_plays(spark, tables_dir):
     """After a load: plays whose album has no album row."""
     store = loaded_store(spark, tables_dir, "orphan-album-plays")
@@ -511,13 +518,30 @@ def restart_load(spark, tables_dir):
     )
 
 
+def private_database() -> str:
+    """The address of a new in-memory database that only this process sees."""
+    return f"jdbc:derby:memory:playledger_{uuid.uuid4().hex[:12]};create=true"
+
+
+def load_database(spark, tables_dir, url: str | None = None, user: str | None = None, password: str | None = None):
+    """Load the batch into all four tables of a relational database, which itself picks the unseen rows; return its counts.
+
+    The tables first receive the stored rows, one per key. Without ``url`` an
+    in-memory database private to this process is used.
+    """
+    db = database.Database(spark, url or private_database(), user, password)
+    for table, rows in _stored_tables(spark, tables_dir).items():
+        db.insert_unseen({table: rows.dropDuplicates(list(ALL_TABLES[table].key))})
+    return database.load_database(pages(spark, tables_dir), db, scratch_dir(spark, "load-database"))
+
+
 def load_jdbc(spark, tables_dir, url: str | None = None, properties: dict | None = None):
     """Load the batch into a relational database and return the inserted plays.
 
     Without ``url`` an in-memory Derby database private to this process is used.
     """
     if url is None:
-        url = f"jdbc:derby:memory:playledger_{uuid.uuid4().hex[:12]};create=true"
+        url = private_database()
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     db = jdbc.JdbcStore(spark, url, properties)
     jdbc.seed_plays(db, stored(spark, tables_dir, "plays"))

@@ -123,10 +123,13 @@ REJECTS = TableSpec(
     {},
 )
 
+# Pages that a stream has loaded; a page that lands again later counts once.
+LOADED_PAGES = TableSpec("loaded_pages", struct(("page_id", L)), ("page_id",), {})
+
 # The four data tables in the order a load appends them: parents before children.
 DATA_TABLES: tuple[TableSpec, ...] = (ARTISTS, ALBUMS, PLAYS, SONG_ARTISTS)
 ALL_TABLES: dict[str, TableSpec] = {
-    t.name: t for t in (PLAYS, ALBUMS, ARTISTS, SONG_ARTISTS, CURSORS, LOAD_AUDIT, REJECTS)
+    t.name: t for t in (PLAYS, ALBUMS, ARTISTS, SONG_ARTISTS, CURSORS, LOAD_AUDIT, REJECTS, LOADED_PAGES)
 }
 
 # Declared integer ranges of the stored types.

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging); never used on input paths."""
     fs, hpath = _fs_and_path(spark, path)

@@ -22,6 +22,8 @@ from playledger.schemas import ALL_TABLES, TableSpec
 from playledger.sources import fs
 
 BATCH_COLUMN = "batch_id"
+#: Seed table (batch_id) of batches that were loaded into the history.
+COMMITS = "commits"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -101,14 +103,28 @@ class Store:
         return f"{self.root}/_staging/{BATCH_COLUMN}={batch_id}/{name}"
 
     def _commit_path(self, batch_id: str) -> str:
-        return f"{self.root}/_commits/{BATCH_COLUMN}={batch_id}"
+        return f"{self.root}/_{COMMITS}/{BATCH_COLUMN}={batch_id}"
 
     def commit(self, batch_id: str) -> None:
         """Mark a batch as loaded, after everything else of it is written."""
         fs.make_dirs(self.spark, self._commit_path(batch_id))
 
     def is_committed(self, batch_id: str) -> bool:
-        return fs.exists(self.spark, self._commit_path(batch_id))
+        if fs.exists(self.spark, self._commit_path(batch_id)):
+            return True
+        return not self._seed_commits().where(F.col(BATCH_COLUMN) == F.lit(batch_id)).isEmpty()
+
+    def _seed_commits(self) -> DataFrame:
+        schema = f"{BATCH_COLUMN} string"
+        if COMMITS not in self.seed:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.seed[COMMITS])
+
+    def committed_batches(self) -> DataFrame:
+        """batch_id of every finished load."""
+        names = fs.children(self.spark, f"{self.root}/_{COMMITS}")
+        own = [(name.removeprefix(f"{BATCH_COLUMN}="),) for name in names]
+        return self._seed_commits().union(self.spark.createDataFrame(own, f"{BATCH_COLUMN} string")).distinct()
 
     def create_tables(self) -> None:
         """Create every table folder that does not exist yet (a metadata call each)."""
@@ -152,7 +168,8 @@ class Store:
         df = own.select(*data, BATCH_COLUMN)
         if table in self.seed:
             seed = self.spark.read.schema(spec.schema).parquet(self.seed[table])
-            df = seed.select(*data).withColumn(BATCH_COLUMN, F.lit(None).cast("string")).unionByName(df)
+            batch = F.col(BATCH_COLUMN) if BATCH_COLUMN in spec.columns else F.lit(None).cast("string").alias(BATCH_COLUMN)
+            df = seed.select(*data, batch).unionByName(df)
         keep = with_batch or BATCH_COLUMN in spec.columns
         return df.select(*spec.columns, *([BATCH_COLUMN] if keep and BATCH_COLUMN not in spec.columns else []))
 

@@ -27,6 +27,8 @@ from playledger.sources import pages as src
 from playledger.sources.store import Store, stage
 
 BATCH_PREFIX = "stream"
+#: Landed files that one micro-batch takes; a load has fixed costs, so small files go together.
+BYTES_PER_TRIGGER = 8 << 30
 
 
 def stream_batch_id(epoch_id: int) -> str:
@@ -42,8 +44,12 @@ def load_micro_batch(lines: DataFrame, epoch_id: int, store: Store, stop_after:
     batch_id = stream_batch_id(epoch_id)
     staged_lines = store.stage_path(batch_id, "lines")
     parsed = stage(src.parse_landed_lines(lines), staged_lines)
+    # a page that an earlier micro-batch loaded has nothing to add and would be counted twice
+    pages = src.landed_pages(parsed).join(store.read("loaded_pages", exclude_batch=batch_id), "page_id", "left_anti")
+    if not store.is_committed(batch_id):
+        store.append(pages.select("page_id").distinct(), "loaded_pages", batch_id)
     load_batch(
-        src.landed_pages(parsed),
+        pages.select(*src.landed_pages(parsed).columns),
         store,
         batch_id,
         broken_lines=src.broken_lines(parsed),
@@ -59,7 +65,7 @@ def load_stream(
     store: Store,
     checkpoint: str,
     *,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
     stop_after: tuple[int, str] | None = None,
 ) -> StreamingQuery:
@@ -70,7 +76,7 @@ def load_stream(
     store.create_tables()
     lines = (
         spark.readStream.schema(LANDED_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(source)
     )
     writer = (
