@@ -197,9 +197,10 @@ def _has_letter() -> Column:
 def predict_languages(docs: DataFrame, network: Network) -> DataFrame:
     """``docs`` with lang_pred and score, the probability of that language.
 
-    lang_pred is ``und`` and score 0 where a text is null or has no letter. All columns and rows of ``docs`` stay;
-    it may not have columns of the names lang_pred, score and has_letter.
+    lang_pred is ``und`` and score 0 where a text is null or has no letter. All rows of ``docs`` stay, and all
+    columns but those that are named lang_pred, score or has_letter, which give way to the new ones.
     """
+    docs = docs.drop("lang_pred", "score", "has_letter")
     shared = docs.sparkSession.sparkContext.broadcast(network)  # a few thousand weights
     languages = pa.array([*network.languages, UNKNOWN])
 
@@ -221,7 +222,9 @@ def predict_languages(docs: DataFrame, network: Network) -> DataFrame:
 
 def with_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` without the rows whose language can't be told; the columns stay as they were."""
-    return predict_languages(docs, learn_languages(labelled)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    numbered = {name: "text" if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)}  # can't clash
+    known = predict_languages(docs.withColumnsRenamed(numbered), learn_languages(labelled)).where(F.col("lang_pred") != UNKNOWN)
+    return known.select(*[F.col(new).alias(name) for name, new in numbered.items()])
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
