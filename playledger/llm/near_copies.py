@@ -34,6 +34,8 @@ MISSED = 1e-10
 COMMON, COMMON_ELEMENTS = 32, 500_000
 #: Into so many parts the members of one list and group are dealt before they are compared with other groups.
 PARTS = 256
+#: Sets meet by size: a band's largest set has so many times the elements of its smallest, a little more than similar sets can.
+BAND = 1.001 * 100 / SIMILAR
 
 
 def shingle_sets(hashes: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
@@ -250,6 +252,15 @@ def _can_link(n: str, place: str, m: str, other_place: str) -> Column:
     return most * (100 + SIMILAR) >= (F.col(n) + F.col(m)) * SIMILAR
 
 
+def _by_size(keys: DataFrame) -> DataFrame:
+    """Each key once for the band of the set's size and once, as a guest, for the next: similar sets meet in the larger one's."""
+    band = F.floor(F.log("n") / F.lit(math.log(BAND)))
+    last = F.floor(F.log("largest") / F.lit(math.log(BAND)))
+    guest = F.explode(F.when(band < last, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    both = keys.select("key", "id", "n", "place", "own", guest.alias("guest"))
+    return both.withColumn("key", F.xxhash64("key", band + F.col("guest").cast("long")))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of every id in ``links`` (a, b): the smallest id that it reaches."""
     edges = staged(links.union(links.select("b", "a")).toDF("id", "other").distinct())
@@ -283,21 +294,27 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     boundary = cheapest_boundary(sizes, list_length)
 
     keys = _keyed(sets, docs, common, boundary)
-    lists = keys.groupBy("key").agg(F.min(F.struct("own", "id", "n", "place")).alias("centre"), F.min("n").alias("least"), F.count("*").alias("many"))
-    lists = lists.where("many > 1").withColumn("no_place", F.lit(0))
-    keys = keys.join(lists, "key").where(_can_link("n", "place", "least", "no_place"))
-    keys = written(keys.select("key", "id", "n", "place", "centre"), "lists")
+    shared = keys.groupBy("key").agg(F.min("n").alias("least"), F.max("n").alias("largest"), F.count("*").alias("many")).where("many > 1")
+    # the smallest set of the list that is large enough bears the latest place
+    keys = keys.join(shared.drop("many"), "key").withColumn("other", F.greatest("least", F.ceil(F.col("n") * SIMILAR / 100)))
+    keys = keys.withColumn("no_place", F.lit(0)).where(_can_link("n", "place", "other", "no_place"))
+    keys = _by_size(written(keys.select("key", "id", "n", "place", "own", "largest"), "shared"))
+    centre = F.min(F.when(~F.col("guest"), F.struct("own", "id", "n", "place")))  # guests meet each other in their own band
+    lists = keys.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("many")).where("many > 1 and centre is not null")
+    keys = written(keys.join(lists, "key").select("key", "id", "n", "place", "guest", "centre"), "lists")
     stars = keys.where("id <> centre.id").where(_can_link("n", "place", "centre.n", "centre.place"))
     stars = staged(stars.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
     links = staged(_similar(stars, docs))
 
     groups = components(links)
-    grouped = keys.join(groups, "id", "left").select("key", "id", "n", "place", F.coalesce("component", "id").alias("component"))
+    grouped = keys.join(groups, "id", "left").select("key", "id", "n", "place", "guest", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    chunks = grouped.join(mixed, "key", "left_semi").groupBy("key", "component", F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part"))
-    chunks = staged(chunks.agg(F.collect_list(F.struct("id", "n", "place")).alias("members")))
-    a, b = (chunks.select("key", F.col("component").alias(f"c{x}"), F.col("members").alias(x)) for x in "ab")
-    across = a.join(b, "key").where("ca < cb").select("b", F.explode("a").alias("a")).select("a", F.explode("b").alias("b"))
+    chunks = grouped.join(mixed, "key", "left_semi").groupBy("key", "component", "guest", F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part"))
+    bounds = F.min("n").alias("n"), F.max(F.col("n") - F.col("place")).alias("most")
+    chunks = staged(chunks.agg(F.collect_list(F.struct("id", "n", "place")).alias("members"), *bounds))
+    a, b = (chunks.select("key", F.col("component").alias(f"c{x}"), F.col("guest").alias(f"guest_{x}"), F.col("n").alias(f"n_{x}"), F.col("most").alias(f"most_{x}"), F.col("members").alias(x)) for x in "ab")
+    some_can_link = F.least("most_a", "most_b") * (100 + SIMILAR) >= (F.col("n_a") + F.col("n_b")) * SIMILAR
+    across = a.join(b, "key").where("ca < cb and not (guest_a and guest_b)").where(some_can_link).select("b", F.explode("a").alias("a")).select("a", F.explode("b").alias("b"))
     across = across.where(_can_link("a.n", "a.place", "b.n", "b.place")).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
     across = staged(across.distinct().join(stars, ["a", "b"], "left_anti"))
     groups = components(links.union(_similar(across, docs)))

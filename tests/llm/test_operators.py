@@ -47,6 +47,16 @@ def test_near_copies_match_all_pairs(spark, docs):
     assert {x.doc_id: x.n_shingles for x in found} == {x.doc_id: len(_shingles(x.text)) for x in rows}
 
 
+def test_near_copies_link_beside_the_texts_they_are_made_of(spark):
+    rows = []
+    for k in range(0, 60, 10):
+        parts = [_text(100 + k, 150), _text(101 + k, 150)]
+        whole = " ".join(parts)
+        rows += enumerate([*parts, whole, whole.rsplit(" ", 1)[0] + " changed"], k)
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.component_id for x in found} == {k: k - (k % 10 == 3) for k, _ in rows}
+
+
 def test_exact_copies(docs):
     found = {x.doc_id: x for x in exact_dedup.equal_texts(docs).collect()}
     assert (found[0].keep_id, found[0].group_size, found[3].keep_id, found[6].keep_id) == (1, 2, 4, 7)
