@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.textbatch import ALPHANUMERIC, slices, span_hashes, text_bytes, windows, word_spans, words
+from playledger.llm.textbatch import ALPHANUMERIC, slices, span_hashes, text_bytes, word_spans, words
 
 PHRASES = (
     ("gnu general public license", "gpl"),
@@ -52,15 +52,15 @@ class Scanner:
     """Finds phrases and notices; ``counts`` says how often each word of a notice occurs in all documents."""
 
     phrases: list[tuple[np.ndarray, str]]
-    notices: list[tuple[np.ndarray, str]]
+    notices: list[tuple[np.ndarray, str, int]]  # distinct words, label, number of words
     terms: np.ndarray
     counts: np.ndarray
     min_contained: float = MIN_CONTAINED
 
     @classmethod
     def of(cls, phrases=PHRASES, notices=NOTICES, min_contained: float = MIN_CONTAINED) -> "Scanner":
-        sets = [(np.unique(_hashes(text)), label) for text, label in notices]
-        terms = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for x, _ in sets)]))
+        sets = [(np.unique(_hashes(text)), label, len(_hashes(text))) for text, label in notices]
+        terms = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for x, _, _ in sets)]))
         return cls([(_hashes(text), label) for text, label in phrases], sets, terms, np.zeros(len(terms), np.int64), min_contained)
 
     def places(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, str]]:
@@ -85,30 +85,29 @@ class Scanner:
         return np.bincount(term[term >= 0], minlength=len(self.terms))
 
     def contained(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, str, float]]:
-        """(block, label, share of the notice's words) of all blocks that contain enough of a notice."""
-        if not self.notices:
-            return
-        longest = max(len(x) for x, _ in self.notices)
-        text, start, end = windows(at, longest)
+        """(text, label, share of the notice's words) of all blocks that contain enough of a notice."""
         term = self._term(hashes)
         known = np.flatnonzero(term >= 0)
-        low, high = np.searchsorted(known, start), np.searchsorted(known, end)
-        block = np.repeat(np.arange(len(text)), high - low)
-        word = term[known[np.arange(len(block)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)]]
-        for notice, label in self.notices:
+        for notice, label, n_words in self.notices:
             need = math.ceil(self.min_contained * len(notice) - 1e-9)
+            block = math.ceil(n_words / self.min_contained)
             order = np.full(len(self.terms), len(notice))  # place of each word in the notice, rarest first
             own = np.searchsorted(self.terms, notice)
             order[own[np.argsort(self.counts[own], kind="stable")]] = np.arange(len(notice))
-            place = order[word]
-            first = np.full(len(text), len(notice))
-            rare = place <= len(notice) - need  # prefix filter: a match has one of these words
-            np.minimum.at(first, block[rare], place[rare])
-            # length filter, and positional filter: what follows the first shared word must suffice
-            maybe = (end - start >= need) & (len(notice) - first >= need)
-            keep = maybe[block] & (place < len(notice))
-            pairs = np.unique(block[keep] * len(notice) + place[keep])
-            shared = np.bincount(pairs // len(notice), minlength=len(text))
+            place = order[term[known]]
+            rare = known[place <= min(len(notice) - need, len(notice) - 1)]  # prefix filter: a match has one of these words
+            word, place = known[place < len(notice)], place[place < len(notice)]
+            after = np.append(rare, len(hashes) + block)[np.searchsorted(rare, word)]
+            before = np.append(-block, rare)[np.searchsorted(rare, word, "right")]
+            near = (after - word < block) | (word - before < block)
+            word, place = word[near], place[near]
+            # a word counts in the blocks that end from it on, until they leave it behind, it occurs again or the text ends
+            again, by_place = np.full(len(word), len(hashes)), np.argsort(place, kind="stable")
+            same = np.flatnonzero(place[by_place][1:] == place[by_place][:-1])
+            again[by_place[same]] = word[by_place[same + 1]]
+            text = np.searchsorted(at, word, "right") - 1
+            gone = np.sort(np.minimum(np.minimum(word + block, again), at[text + 1]))
+            shared = np.arange(1, len(word) + 1) - np.searchsorted(gone, word, "right")
             for k in np.flatnonzero(shared >= need).tolist():
                 yield int(text[k]), label, float(shared[k] / len(notice))
 
@@ -141,8 +140,8 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, min_contain
     Returns per row doc_id, n_words, n_base (places of phrases), first_word and last_word (the first and last of
     them, words from 0; null without any), base_labels (of the phrases), labels (also of the notices), both distinct,
     sorted and joined by commas, and score: 1 for a phrase, else the best share of a notice's words, else 0.
-    Words are runs of ASCII letters, digits and anything outside ASCII. Blocks are lines; longer ones are cut into
-    overlapping blocks. Null counts as empty; rows that repeat are scanned each for itself.
+    Words are runs of ASCII letters, digits and anything outside ASCII. Blocks are all runs of words a little longer than
+    the notice, also across lines, as notices wrap. Null counts as empty; rows that repeat are scanned each for itself.
     """
     scanner = Scanner.of(phrases, notices, min_contained)
     scanner.counts = count_notice_words(docs, scanner)
@@ -166,10 +165,7 @@ def _scan(scanner: Scanner, rows: pa.RecordBatch) -> pa.RecordBatch:
         places[text].append(start)
         base[text].add(label)
     every, score = [set(x) for x in base], [float(bool(x)) for x in base]
-    lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
-    line_at = np.append(np.searchsorted(starts, lines[:-1]), len(starts))
-    for line, label, share in scanner.contained(hashes, line_at):
-        text = int(np.searchsorted(offsets, lines[line], "right")) - 1
+    for text, label, share in scanner.contained(hashes, at):
         every[text].add(label)
         score[text] = max(score[text], share)
     columns = [

@@ -107,6 +107,18 @@ def test_licences(spark):
     assert (found[2].n_words, found[2].first_word, found[3].base_labels, found[4].labels) == (0, None, "mit", "")
 
 
+def test_licence_notices_that_wrap(spark):
+    texts = [
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "Redistribution\nand use in\nsource and\nbinary forms,\nwith or\nwithout\nmodification,\nare permitted",
+        "All of them came.\nThe rights of way were shut,\nand the seats reserved.",
+        "Redistribution and use in source and binary",
+        "forms, with or without modification, are permitted",
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.labels, x.score) for x in found} == {0: ("bsd", 1.0), 1: ("bsd", 1.0), 2: ("", 0.0), 3: ("", 0.0), 4: ("", 0.0)}
+
+
 def test_model_probabilities_sum_to_one(spark, docs):
     scores = {x.doc_id: x for x in language_model.score_documents(docs, language_model.train_model(docs)).collect()}
     assert scores[0].n_tokens == 1 and scores[6].score > scores[6].base_score
