@@ -221,9 +221,15 @@ def predict_languages(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def with_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language can't be told; the columns stay as they were."""
+    """``docs`` without the rows whose language can't be told; the columns stay as they were.
+
+    Where no row of ``labelled`` has a language, only the rows without letters go.
+    """
+    network = learn_languages(labelled)
+    if not network.languages:
+        return docs.where(_has_letter())
     numbered = {name: "text" if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)}  # can't clash
-    known = predict_languages(docs.withColumnsRenamed(numbered), learn_languages(labelled)).where(F.col("lang_pred") != UNKNOWN)
+    known = predict_languages(docs.withColumnsRenamed(numbered), network).where(F.col("lang_pred") != UNKNOWN)
     return known.select(*[F.col(new).alias(name) for name, new in numbered.items()])
 
 

@@ -35,6 +35,11 @@ def test_filters_keep_columns_of_any_name(spark, docs):
         assert found.columns == docs.columns and all(x == before[x.doc_id] for x in rows), name
 
 
+def test_texts_stay_where_no_language_is_known(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {x.doc_id for x in language.with_language(unlabelled, unlabelled).collect()} == {1, 2, 5}
+
+
 def test_reports_on_columns_of_any_name(docs):
     assert near_copies.near_copy_groups(docs).count() == exact_dedup.equal_texts(docs).count() == licenses.scan_licenses(docs).count() == 5
     assert language.predict_languages(docs, language.learn_languages(docs)).where("lang_pred = 'und'").count() == 2
