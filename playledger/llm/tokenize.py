@@ -7,7 +7,6 @@ only where that pattern always cuts, so the ids of the pieces, joined, are the i
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,33 +41,40 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes text columns with one tokenizer file and remembers the ids of the pieces it met."""
+    """Encodes text columns with one tokenizer file and remembers the ids of the pieces it met.
 
-    _open: dict[str, "PieceEncoder"] = {}
+    The name of a special token inside a text becomes that token's id, as the tokenizers library does it; with
+    ``plain_marks`` it is text like any other.
+    """
 
-    def __init__(self, path: str):
+    _open: dict[tuple, "PieceEncoder"] = {}
+    cut = staticmethod(piece_starts)
+
+    def __init__(self, path: str, plain_marks: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_marks
+        self.marks = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32
         names = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         self.opens = np.array([x.startswith("\u0120") for x in names])  # begins with a space
         self.closes = np.array([x.endswith("</w>") for x in names])  # ends a word
         self._forget()
 
     @classmethod
-    def of(cls, path: str) -> "PieceEncoder":
-        """The encoder that this worker process already has for the file, or a new one."""
-        if path not in cls._open:
-            cls._open[path] = cls(path)
-        return cls._open[path]
+    def of(cls, *how) -> "PieceEncoder":
+        """The encoder that this worker process already has for the file and options, or a new one."""
+        if (cls, how) not in cls._open:
+            cls._open[cls, how] = cls(*how)
+        return cls._open[cls, how]
 
     def _forget(self) -> None:
         self.known = np.empty(0, np.uint64)
         self.start = np.empty(0, np.int64)
         self.length = np.empty(0, np.int32)
-        self.pool = np.empty(0, np.uint16)
+        self.pool = np.empty(0, self.kind)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,25 +91,27 @@ class PieceEncoder:
         ids = self._plain(pieces)
         return self._flat(ids), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    @staticmethod
-    def _flat(ids: list[list[int]]) -> np.ndarray:
-        return np.concatenate([np.empty(0, np.uint16), *(np.array(x, np.uint16) for x in ids)])
+    def _flat(self, ids: list[list[int]]) -> np.ndarray:
+        return np.concatenate([np.empty(0, self.kind), *(np.array(x, self.kind) for x in ids)])
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         word = np.array([x[:1] == " " and x[1:].isalpha() for x in pieces])
         for kind, encode in ((word, self._joined), (~word, self._single)):
             if kind.any():
                 ids, length = encode([pieces[k] for k in np.flatnonzero(kind)])
-                order = np.searchsorted(self.known, hashes[kind])
-                self.known = np.insert(self.known, order, hashes[kind])
-                self.start = np.insert(self.start, order, len(self.pool) + np.cumsum(length) - length)
-                self.length = np.insert(self.length, order, length)
-                self.pool = np.concatenate([self.pool, ids])
+                self._remember(hashes[kind], ids, length)
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, length: np.ndarray) -> None:
+        order = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, order, hashes)
+        self.start = np.insert(self.start, order, len(self.pool) + np.cumsum(length) - length)
+        self.length = np.insert(self.length, order, length)
+        self.pool = np.concatenate([self.pool, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and where each text's ids start and the last end; null counts as empty."""
         data, offsets = text_bytes(texts)
-        starts = piece_starts(data, offsets)
+        starts = self.cut(data, offsets)
         ends = np.append(starts[1:], len(data))
         hashes = span_hashes(data, starts, ends, lower=False)
         unique, first, which = np.unique(hashes, return_index=True, return_inverse=True)
@@ -121,21 +129,24 @@ class PieceEncoder:
         before = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
         ids = self.pool[np.repeat(self.start[at][which] - before[:-1], length) + np.arange(before[-1])]
         bounds = before[np.searchsorted(starts, offsets)]
-        special = [k for k, x in enumerate(_with_marks(texts)) if x]
+        special = _with_marks(texts, self.marks)
         return _replaced(ids, bounds, special, self._plain([texts[k].as_py() for k in special])) if special else (ids, bounds)
 
 
-def _with_marks(texts: pa.Array) -> Iterator[bool]:
-    """Whether each text may hold the name of a special token, which patterns can keep in one piece."""
+def _with_marks(texts: pa.Array, marks: list[str]) -> list[int]:
+    """Rows whose text holds the name of a special token, in capitals or not; it may lie across pieces, so they are encoded whole."""
     import pyarrow.compute as pc
 
-    return pc.fill_null(pc.match_substring(texts, "<|"), False).to_pylist()
+    found = np.zeros(len(texts), bool)
+    for mark in marks:
+        found |= pc.fill_null(pc.match_substring(texts, mark, ignore_case=True), False).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(found).tolist()
 
 
 def _replaced(ids: np.ndarray, bounds: np.ndarray, rows: list[int], own: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     for row, x in zip(rows, own):
-        parts[row] = np.array(x, np.uint16)
+        parts[row] = np.array(x, ids.dtype)
     return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts], dtype=np.int64)])
 
 
