@@ -167,6 +167,8 @@ def _true_neighbours(placed: DataFrame, ids: np.ndarray, queries: np.ndarray, n:
 def _calibrated(placed: DataFrame, queries: DataFrame, tree: Tree, sizes: np.ndarray, n: int, recall: float) -> int:
     """How many leaves queries must visit so that these hold the share ``recall`` of the true neighbours."""
     some = queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).toPandas()
+    if some.empty:
+        return 1
     vectors = np.array(some.vector.tolist(), np.float64)
     truth = _true_neighbours(placed, some.id.to_numpy(), vectors, n)
     wanted = list(truth.itertuples(index=False, name=None))
