@@ -246,13 +246,13 @@ def link_strength(aligned: DataFrame, counts: DataFrame, common_pairs: int = COM
     id, ties included) and count_sum (over its links). Counts of at most ``common_pairs`` pairs are broadcast.
     """
     spark = aligned.sparkSession
-    best = counts.groupBy((F.col("pair") % (1 << 32)).alias("b")).agg(F.max("n").alias("n")).toPandas()  # a row for each id at most
+    best = counts.groupBy((F.col("pair") % (1 << 32)).alias("b")).agg(F.max("n").alias("n")).toArrow().to_pandas()  # a row for each id at most
     highest = np.zeros(int(best.b.max()) + 1 if len(best) else 1, np.int64)
     highest[best.b] = best.n
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().toPandas().sort_values("power", ascending=False)
     fits = sizes.power[sizes["count"].cumsum() <= common_pairs]
     least = 1 << int(fits.min()) if len(fits) else 1 << 62
-    common = counts.where(F.col("n") >= least).toPandas().sort_values("pair")
+    common = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values("pair")
     shared = spark.sparkContext.broadcast((common.pair.to_numpy(np.int64), common.n.to_numpy(np.int64), highest))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -215,8 +215,8 @@ def nearest_neighbours(
 
     wanted = min(SAMPLE_ROWS, SAMPLE_BYTES // (8 * dims))
     share = int(min(1.0, wanted / lengths["count"]) * (1 << 30))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).select("vector").limit(wanted).toPandas()
-    points = np.unique(np.array(sample.vector.tolist(), np.float64).reshape(-1, dims), axis=0)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).select("vector").limit(wanted).toArrow()
+    points = np.unique(_matrix(sample["vector"].combine_chunks(), dims), axis=0)
     tree = fit_tree(points, max(8, leaf_rows * min(wanted, lengths["count"]) // lengths["count"]))
 
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
