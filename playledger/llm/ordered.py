@@ -7,12 +7,13 @@ partition, and a second pass starts there. So one group may hold most of a table
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.llm.shared import staged
 
@@ -33,11 +34,13 @@ class _State(NamedTuple):
     keep: int = 0
 
 
-def in_order(rows: DataFrame, keys: list[str], columns: list[str], partitions: int | None = None) -> DataFrame:
+def in_order(rows: DataFrame, keys: list[str], columns: list, partitions: int | None = None) -> DataFrame:
     """The table's ``columns`` in ascending order of ``keys`` (null first), over partitions of about equal size.
 
-    Spark chooses how many partitions there are, unless ``partitions`` says it.
+    Spark chooses how many partitions there are, unless ``partitions`` says it. The column ``partition`` numbers them,
+    as a task's own number is another one where tables are put together.
     """
+    columns = [*columns, F.spark_partition_id().alias("partition")]
     return staged(rows.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys).select(*columns))
 
 
@@ -57,7 +60,7 @@ def _runs(batches: Iterator[pa.RecordBatch], group: list[str], values: Callable,
         start = np.maximum.accumulate(np.where(np.append(state.group != tuple(of[:, 0]), differs), index, -1))
         goes_on = start < 0
         place = np.where(goes_on, index + state.place, index - start)
-        totals, own = [], values(batch, place)
+        totals, own = [], values(batch)
         for k, x in enumerate(own):
             before = np.cumsum(x) - x  # wraps around beyond 64 bits
             carried = np.array([state.totals[k] if state.totals else 0])
@@ -71,11 +74,13 @@ def _runs(batches: Iterator[pa.RecordBatch], group: list[str], values: Callable,
         yield waiting
 
 
-def scan(ordered: DataFrame, group: list[str], make: Callable, schema: str, keep: str, values: Callable = lambda batch, place: []) -> DataFrame:
-    """``make(batch, run)`` for all batches of a table that :func:`in_order` returned.
+def scan(ordered: DataFrame, group: list[str], make: Callable, schema: str, keep: str, values: Callable = lambda batch: []) -> DataFrame:
+    """``make(batch, run)`` for all batches of a table that :func:`in_order` returned, or this function made of it.
+
+    ``make`` returns a row for each of the batch's, in their order; the column ``partition`` is added.
 
     ``group`` names whole-number columns the table is sorted by, ``keep`` is a whole-number column, and
-    ``values(batch, place)`` gives the 64-bit arrays whose running totals are asked for.
+    ``values(batch)`` gives the 64-bit arrays whose running totals are asked for.
     """
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +88,7 @@ def scan(ordered: DataFrame, group: list[str], make: Callable, schema: str, keep
         for batch, _, state in _runs(batches, group, values, keep, _State(), None):
             first = _columns(batch.slice(0, 1), group)[:, 0].tolist() if first is None else first
         if state:
-            row = {"part": TaskContext.get().partitionId(), "first": first, "last": list(state.group)}
+            row = {"part": batch["partition"][0].as_py(), "first": first, "last": list(state.group)}
             yield pa.RecordBatch.from_pylist([row | {"place": state.place, "totals": list(state.totals), "keep": state.keep}], _PARTS)
 
     parts = sorted(ordered.mapInArrow(sum_up, "part int, first array<long>, last array<long>, place long, totals array<long>, keep long").collect())
@@ -96,11 +101,13 @@ def scan(ordered: DataFrame, group: list[str], make: Callable, schema: str, keep
     shared = ordered.sparkSession.sparkContext.broadcast(starts)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, after = shared.value.get(TaskContext.get().partitionId(), (_State(), None))
-        for batch, run, _ in _runs(batches, group, values, keep, state, after):
-            yield make(batch, run)
+        first = next((x for x in batches if x.num_rows), None)
+        if first is not None:
+            state, after = shared.value[first["partition"][0].as_py()]
+            for batch, run, _ in _runs(chain([first], batches), group, values, keep, state, after):
+                yield make(batch, run).append_column("partition", batch["partition"])
 
-    return ordered.mapInArrow(work, schema)
+    return ordered.mapInArrow(work, f"{schema}, partition int")
 
 
 _PARTS = pa.schema(

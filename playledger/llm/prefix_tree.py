@@ -42,7 +42,8 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     def number(batch: pa.RecordBatch, run: Run) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([*(batch[k] for k in columns), pa.array(run.place)], [*columns, "place"])
 
-    return scan(in_order(turns, ["conv_id", "turn", "role", "text"], columns), ["conv_id"], number, "conv_id long, a long, b long, length long, place long", "a")
+    ordered = in_order(turns, ["conv_id", "turn", "role", "text"], columns)
+    return scan(ordered, ["conv_id"], number, "conv_id long, a long, b long, length long, place long", "a").drop("partition")
 
 
 def with_shared_beginnings(turns: DataFrame) -> DataFrame:
@@ -65,17 +66,22 @@ def _beginnings(turns: DataFrame) -> DataFrame:
     """Every beginning of every conversation: conv_id, depth, its hash (a, b), the hash without its last turn, length, ends."""
     names = ["conv_id", "depth", "a", "b", "a_before", "b_before", "length", "ends"]
 
-    def hashes(batch: pa.RecordBatch, depth: np.ndarray) -> list[np.ndarray]:
-        place = depth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return [np.where(depth, mix(batch[k].to_numpy().view(np.uint64) + place).view(np.int64), 0) for k in ("a", "b")]
+    def with_place(batch: pa.RecordBatch, run: Run) -> pa.RecordBatch:
+        place = run.place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        placed = [np.where(run.place, mix(batch[k].to_numpy().view(np.uint64) + place).view(np.int64), 0) for k in ("a", "b")]
+        return pa.RecordBatch.from_arrays([batch["conv_id"], *map(pa.array, (run.place, *placed)), batch["length"]], [*names[:4], "length"])
+
+    def hashes(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [batch[k].to_numpy() for k in ("a", "b")]
 
     def follow(batch: pa.RecordBatch, run: Run) -> pa.RecordBatch:
-        with_own = [x + y for x, y in zip(run.totals, hashes(batch, run.place))]
-        columns = [batch["conv_id"], *map(pa.array, (run.place, *with_own, *run.totals)), batch["length"], pa.array(run.last.astype(np.int64))]
+        with_own = [x + y for x, y in zip(run.totals, hashes(batch))]
+        columns = [batch["conv_id"], batch["depth"], *map(pa.array, (*with_own, *run.totals)), batch["length"], pa.array(run.last.astype(np.int64))]
         return pa.RecordBatch.from_arrays(columns, names)
 
     ordered = in_order(turns, ["conv_id", "source", "place"], ["conv_id", "a", "b", "length"])
-    return scan(ordered, ["conv_id"], follow, ", ".join(f"{k} long" for k in names), "a", hashes)
+    placed = scan(ordered, ["conv_id"], with_place, "conv_id long, depth long, a long, b long, length long", "a")
+    return scan(placed, ["conv_id"], follow, ", ".join(f"{k} long" for k in names), "a", hashes)
 
 
 def _nodes(beginnings: DataFrame) -> DataFrame:
@@ -182,7 +188,7 @@ def subtree_sums(nodes: DataFrame, tour: DataFrame, short: int = SHORT_LIST) ->
         return pa.RecordBatch.from_arrays([batch["conv_id"], batch["step"], *map(pa.array, run.totals)], names)
 
     ordered = in_order(arcs, ["position"], ["conv_id", "step", "leaf", "saved"])
-    sums = scan(ordered, [], before, ", ".join(f"{k} long" for k in names), "step", lambda batch, place: [batch[k].to_numpy() for k in ("leaf", "saved")])
+    sums = scan(ordered, [], before, ", ".join(f"{k} long" for k in names), "step", lambda batch: [batch[k].to_numpy() for k in ("leaf", "saved")])
     gained = lambda k: F.sum(F.when(enters, -F.col(k)).otherwise(F.col(k)))
     return sums.groupBy("conv_id", depth.alias("depth")).agg(gained("leaves").alias("n_leaves"), gained("savings").alias("saved_tokens"))
 

@@ -78,7 +78,8 @@ def test_totals_run_across_partitions(spark):
     table = in_order(spark.createDataFrame(rows, "g long, k long, x long"), ["g", "k"], ["g", "k", "x"], 7)
     names = ["g", "k", "place", "total", "last", "previous"]
     make = lambda batch, run: pa.RecordBatch.from_arrays([batch["g"], batch["k"], *map(pa.array, (run.place, run.totals[0], run.last.astype(np.int64), run.previous))], names)
-    found = scan(table, ["g"], make, ", ".join(f"{k} long" for k in names), "k", lambda batch, place: [batch["x"].to_numpy()]).collect()
+    found = scan(table, ["g"], make, ", ".join(f"{k} long" for k in names), "k", lambda batch: [batch["x"].to_numpy()]).drop("partition")
+    found = found.limit(0).union(found).collect()  # tables that are put together number their tasks anew
     assert table.rdd.getNumPartitions() > 1
     plain, before = [], defaultdict(list)
     for i, (g, k, x) in enumerate(rows):
