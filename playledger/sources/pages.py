@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playledger.schemas import (
     CORRUPT_COLUMN,
+    ITEMS_TYPE,
     LANDED_JSON_SCHEMA,
     LANDED_LINES_SCHEMA,
     PAGE_SCHEMA,
@@ -49,8 +54,30 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(LANDED_LINES_SCHEMA).parquet(path))
 
 
-def _json_options() -> dict:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+#: Only what the JSON standard allows.
+STRICT_JSON = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false",
+}
+
+
+def _with_open_texts(kind: T.DataType) -> T.DataType:
+    """The type with every string as a variant, which keeps the value's own JSON type."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(x.name, x.dataType if x.name == CORRUPT_COLUMN else _with_open_texts(x.dataType)) for x in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_open_texts(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _has_other_than_text(value: Column, kind: T.DataType) -> Column:
+    """Whether any variant in ``value`` stands where ``kind`` declares a string, and holds neither a string nor null."""
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda x: _has_other_than_text(x, kind.elementType)), F.lit(False))
+    if isinstance(kind, T.StructType):
+        found = [_has_other_than_text(value.getField(x.name), x.dataType) for x in kind if not isinstance(x.dataType, (T.LongType, T.BooleanType))]
+        return reduce(or_, found)
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
 
 
 def _status(doc: Column, line: Column) -> Column:
@@ -77,37 +104,40 @@ def _status(doc: Column, line: Column) -> Column:
 
 
 def _is_one_document(line: Column) -> Column:
-    """Whether the whole line is one JSON value, and its listener_id, if any, a string or null.
+    """Whether the whole line is one JSON value.
 
-    The JSON reader stops after the first value, so two pages on one line, or text after a page, would go unseen.
+    The JSON reader stops after the first value, so two pages on one line, or text after a page, would go unseen. As a
+    value of an object, the line must leave that object's other key, which no line can foresee, in its place.
     """
-    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    listener = F.schema_of_variant(F.try_variant_get(values, "$[0].listener_id", "variant"))
-    typed = F.coalesce(listener.isin("STRING", "VOID"), F.lit(True))
-    return F.coalesce((F.size(values.cast("array<variant>")) == 1) & typed, F.lit(False))
+    end = F.xxhash64(line).cast("string")
+    keys = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit(',"'), end, F.lit('":0}')))
+    return F.coalesce(keys == F.array(F.lit("line"), end), F.lit(False))
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Parse every non-blank line against the declared page schema.
 
     Returns file_name, line_no, line, status (page, corrupt or not_a_page) and,
-    for pages, listener_id, page_id and items. Unknown fields are ignored; blank
+    for pages, listener_id, page_id and items. A declared field of another JSON
+    type makes a line corrupt; unknown fields are ignored, repeated ones too. Blank
     and white-space-only lines are dropped.
     """
-    doc = F.from_json(F.col("line"), LANDED_JSON_SCHEMA, _json_options())
+    doc = F.from_json(F.col("line"), _with_open_texts(LANDED_JSON_SCHEMA), STRICT_JSON)
     parsed = lines.where(F.col("line").rlike(r"\S")).select(
         "file_name", "line_no", "line", doc.alias("doc")
     )
-    status = F.when(_is_one_document(F.col("line")), _status(F.col("doc"), F.col("line"))).otherwise(F.lit(CORRUPT))
+    declared = T.StructType([x for x in LANDED_JSON_SCHEMA if x.name != CORRUPT_COLUMN])
+    fits = _is_one_document(F.col("line")) & ~_has_other_than_text(F.col("doc"), declared)
+    status = F.when(fits, _status(F.col("doc"), F.col("line"))).otherwise(F.lit(CORRUPT))
     is_page = status == F.lit(PAGE)
     return parsed.select(
         "file_name",
         "line_no",
         "line",
         status.alias("status"),
-        F.when(is_page, F.col("doc.listener_id")).alias("listener_id"),
+        F.when(is_page, F.col("doc.listener_id").cast("string")).alias("listener_id"),
         F.when(is_page, F.col("doc.page_id")).alias("page_id"),
-        F.when(is_page, F.col("doc.items")).alias("items"),
+        F.when(is_page, F.col("doc.items").cast(ITEMS_TYPE)).alias("items"),
     )
 
 
