@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playledger.operators import constraints as con
 from playledger.operators import cursors as cur
 from playledger.operators import dedup
+from playledger.operators import history
 from playledger.operators import incremental as inc
 from playledger.operators import items as it
 from playledger.operators import listening
@@ -400,6 +401,18 @@ def store_growth(spark, tables_dir):
     return listening.store_growth(audit, _stored_tables(spark, tables_dir))
 
 
+def album_history(spark, tables_dir):
+    """Every version of an album's name, cover and other attributes, with the time it was valid."""
+    return history.album_history(it.valid_items(items(spark, tables_dir)))
+
+
+def plays_as_of(spark, tables_dir):
+    """Every stored and new play with its album's name and cover as they were at that moment."""
+    columns = ["listener_id", "played_at", "song_id", "album_id"]
+    plays = stored(spark, tables_dir, "plays").select(columns).unionByName(new_plays(spark, tables_dir).select(columns))
+    return history.plays_as_of(plays, album_history(spark, tables_dir))
+
+
 # Loads -----------------------------------------------------------------------
 
 def loaded_store(spark, tables_dir, name: str, **kw) -> Store:

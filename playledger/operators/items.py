@@ -201,8 +201,8 @@ def project_plays(items: DataFrame) -> DataFrame:
     )
 
 
-def project_albums(items: DataFrame) -> DataFrame:
-    """The album row of each item, with its first album artist and first cover."""
+def project_albums(items: DataFrame, *more: Column) -> DataFrame:
+    """The album row of each item, with its first album artist and first cover, and ``more`` columns of the item."""
     al = F.col("item.track.album")
     return items.select(
         "page_id",
@@ -215,6 +215,7 @@ def project_albums(items: DataFrame) -> DataFrame:
         al.getField("external_urls").getField("spotify").alias("album_url"),
         F.get(al.getField("images"), 0).getField("url").alias("album_cover_url"),
         F.get(al.getField("artists"), 0).getField("id").alias("artist_id"),
+        *more,
     )
 
 

@@ -579,3 +579,28 @@ STORED_NULL_VIOLATIONS = "\nUNION ALL\n".join(
     for name, (source, key, cols) in _REQUIRED.items()
 )
 ALL["stored_null_violations"] = STORED_NULL_VIOLATIONS
+
+_HISTORY = """,
+history AS (
+  SELECT album_id, moment AS valid_from, lead(moment) OVER (PARTITION BY album_id ORDER BY moment) AS valid_to,
+         v.album_name AS album_name, v.album_release_date AS album_release_date, v.album_total_tracks AS album_total_tracks,
+         v.album_uri AS album_uri, v.album_url AS album_url, v.album_cover_url AS album_cover_url, v.artist_id AS artist_id
+  FROM (
+    SELECT album_id, moment, v FROM (
+      SELECT a.album_id, """ + _instant("i.x.played_at") + """ AS moment,
+             {'album_name': a.album_name, 'album_release_date': a.album_release_date, 'album_total_tracks': a.album_total_tracks,
+              'album_uri': a.album_uri, 'album_url': a.album_url, 'album_cover_url': a.album_cover_url, 'artist_id': a.artist_id} AS v
+      FROM albums_in a JOIN items i USING (page_id, item_pos)
+      QUALIFY row_number() OVER (PARTITION BY a.album_id, moment ORDER BY page_id, item_pos) = 1)
+    QUALIFY row_number() OVER (PARTITION BY album_id ORDER BY moment) = 1
+         OR v IS DISTINCT FROM lag(v) OVER (PARTITION BY album_id ORDER BY moment)))"""
+ALBUM_HISTORY = _with("SELECT * FROM history", extra=_HISTORY)
+ALL["album_history"] = ALBUM_HISTORY
+
+PLAYS_AS_OF = _with("""
+SELECT p.listener_id, p.played_at, p.song_id, p.album_id, h.album_name, h.album_release_date, h.album_cover_url, h.valid_from
+FROM (SELECT listener_id, played_at, song_id, album_id FROM stored_plays
+      UNION ALL SELECT listener_id, played_at, song_id, album_id FROM n_plays) p
+LEFT JOIN history h ON h.album_id = p.album_id AND h.valid_from <= """ + _instant("p.played_at") + """
+                   AND coalesce(h.valid_to > """ + _instant("p.played_at") + """, true)""", extra=_HISTORY)
+ALL["plays_as_of"] = PLAYS_AS_OF
