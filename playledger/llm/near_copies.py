@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.shared import staged, written
+from playledger.llm.shared import mapped, new_folder, staged, write_file, written
 from playledger.llm.textbatch import mix, sequence_hashes, slices, words
 
 SEQUENCE = 5
@@ -30,8 +31,10 @@ SIMILAR = 80
 SKETCH = 64
 #: Two similar sets miss each other with at most this probability; only sets above the sketch's size can.
 MISSED = 1e-10
-#: Elements in more sketches than this are common, unless that makes more than COMMON_ELEMENTS of them.
-COMMON, COMMON_ELEMENTS = 32, 500_000
+#: Elements in more sketches than this are common, however many documents there are.
+COMMON = 32
+#: So many documents are compared with one other by the same task.
+COMPARED = 256
 #: Into so many parts the members of one list and group are dealt before they are compared with other groups.
 PARTS = 256
 #: Sets meet by size: a band's largest set has so many times the elements of its smallest, a little more than similar sets can.
@@ -96,25 +99,59 @@ def cheapest_boundary(sizes: dict[int, int], list_length: float) -> int:
     return min(range(largest + 1), key=cost)
 
 
-def _is_common(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Which elements are among the sorted ``common`` ones."""
-    if not len(common):
-        return np.zeros(len(elements), bool)
-    return common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements
+class CommonElements:
+    """The common elements of a collection, in sorted files that workers map into memory; so their number has no limit."""
 
+    _mapped: dict[str, np.ndarray] = {}
 
-def first_elements(elements: np.ndarray, common: np.ndarray, many: int) -> np.ndarray:
+    def __init__(self, elements: DataFrame):
+        folder = new_folder(elements.sparkSession, "common")
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # unsigned and signed order differ, so the files are sorted and found by signed numbers
+            sizes, path = [], f"{folder}/{uuid.uuid4().hex}"
+            first = None
+
+            def chunks() -> Iterator[bytes]:
+                nonlocal first
+                for batch in (x for x in batches if x.num_rows):
+                    found = batch["element"].to_numpy()
+                    first = int(found[0]) if first is None else first
+                    sizes.append(len(found))
+                    yield found.tobytes()
+
+            write_file(path, chunks())
+            if sizes:
+                yield pa.RecordBatch.from_pydict({"first": [first], "n": [sum(sizes)], "path": [path]}, pa.schema([("first", pa.int64()), ("n", pa.int64()), ("path", pa.string())]))
+
+        ordered = elements.select("element").repartitionByRange("element").sortWithinPartitions("element")
+        self.files = sorted((x.first, x.n, x.path) for x in ordered.mapInArrow(write, "first long, n long, path string").collect())
+
+    def among(self, elements: np.ndarray) -> np.ndarray:
+        """Which of the elements are common."""
+        found, elements = np.zeros(len(elements), bool), elements.view(np.int64)
+        file = np.searchsorted([x[0] for x in self.files], elements, "right") - 1
+        for k in np.unique(file[file >= 0]):
+            _, n, path = self.files[k]
+            if path not in self._mapped:
+                self._mapped[path] = mapped(path, "<i8", n)
+            some, common = np.flatnonzero(file == k), self._mapped[path]
+            found[some] = common[np.minimum(np.searchsorted(common, elements[some]), n - 1)] == elements[some]
+        return found
+
+
+def first_elements(elements: np.ndarray, often: np.ndarray, many: int) -> np.ndarray:
     """The first of sorted ``elements`` in the order that all sets share: by hash, but common ones last."""
-    often = _is_common(elements, common)
     return np.concatenate([elements[~often], elements[often]])[:many]
 
 
 Keys = tuple[np.ndarray, np.ndarray]
 
 
-def set_keys(sketch: np.ndarray, n: int, common: np.ndarray, boundary: int) -> Keys | None:
+def set_keys(sketch: np.ndarray, n: int, often: np.ndarray, boundary: int) -> Keys | None:
     """The keys of one set; two similar sets share one. None if they can't be told from the sketch alone.
 
+    ``often`` tells which elements of the sketch are common.
     With each key comes its place: how many elements of the set come before it and so, if this is the first key
     that two sets share, aren't in both. It is 0 where only a sample of them is known.
     """
@@ -123,12 +160,12 @@ def set_keys(sketch: np.ndarray, n: int, common: np.ndarray, boundary: int) -> K
     spare = n - _needed(n)  # elements that a similar set may lack
     keys, places = [], []
     if n * SIMILAR <= boundary * 100:
-        first = first_elements(sketch, common, spare + 2)
+        first = first_elements(sketch, often, spare + 2)
         a, b = np.triu_indices(len(first), 1)
         keys.append(mix(mix(np.minimum(first[a], first[b])) + np.maximum(first[a], first[b])))
         places.append(b - 1)
     if n > SKETCH:
-        rare = sketch[~_is_common(sketch, common)]
+        rare = sketch[~often]
         # a similar set differs by a quarter of this one at most; if that is all among the rare elements, each
         # of them is shared with the remaining probability
         apart = (100 / SIMILAR - 1) * len(sketch) / max(1, len(rare))
@@ -138,14 +175,19 @@ def set_keys(sketch: np.ndarray, n: int, common: np.ndarray, boundary: int) -> K
         keys.append(rare[:many])
         places.append(np.zeros(many, np.int64))
     elif n > boundary:
-        keys.append(first_elements(sketch, common, spare + 1))
+        keys.append(first_elements(sketch, often, spare + 1))
         places.append(np.arange(len(keys[-1])))
     return np.concatenate(keys), np.concatenate(places)
 
 
-def _own_share(elements: np.ndarray, common: np.ndarray) -> float:
+def _own_share(often: np.ndarray) -> float:
     """Share of the elements that aren't common; the text that others were copied from has fewest among them."""
-    return 1 - float(_is_common(elements, common).mean()) if len(elements) else 1.0
+    return 1 - float(often.mean()) if len(often) else 1.0
+
+
+def _with_common(sets: list[np.ndarray], common: CommonElements) -> list[np.ndarray]:
+    """For each set, which of its elements are common."""
+    return np.split(common.among(np.concatenate([np.empty(0, np.uint64), *sets])), np.cumsum([len(x) for x in sets])[:-1]) if sets else []
 
 
 def _key_rows(ids: np.ndarray, sizes: np.ndarray, own: list[float], keys: list[Keys | None]) -> pa.RecordBatch:
@@ -159,22 +201,24 @@ def _key_rows(ids: np.ndarray, sizes: np.ndarray, own: list[float], keys: list[K
     return pa.RecordBatch.from_arrays(columns, ["key", "id", "n", "place", "own"])
 
 
-def common_elements(elements: DataFrame) -> tuple[np.ndarray, float]:
-    """The sorted elements that occur more than COMMON times, and how many rows an element shares with on average."""
+def common_elements(elements: DataFrame) -> tuple[DataFrame, float]:
+    """The elements that occur more than COMMON times, and how many rows an element shares with on average."""
     counts = staged(elements.groupBy("element").count().where("count > 1"))
     total, squares = counts.agg(F.sum("count"), F.sum(F.least("count", F.lit(COMMON)) * F.col("count"))).first()
-    often = max(COMMON, (total or 0) // COMMON_ELEMENTS)
-    rows = counts.where(F.col("count") > often).select("element").toPandas()
-    return np.sort(rows["element"].to_numpy(np.int64).view(np.uint64)), (squares or 0) / (total or 1)
+    return counts.where(F.col("count") > COMMON).select("element"), (squares or 0) / (total or 1)
+
 
+def _sketch_list(column: pa.Array) -> list[np.ndarray]:
+    return [] if not len(column) else np.split(column.flatten().to_numpy().view(np.uint64), np.cumsum(column.value_lengths().to_numpy())[:-1])
 
-def _mostly_common(sets: DataFrame, common: np.ndarray) -> DataFrame:
+
+def _mostly_common(sets: DataFrame, common: CommonElements) -> DataFrame:
     """doc_id of the sets whose keys can't be told from their sketches."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = np.split(batch["sketch"].flatten().to_numpy().view(np.uint64), np.cumsum(batch["sketch"].value_lengths().to_numpy())[:-1])
-            unknown = [set_keys(x, n, common, 0) is None for x, n in zip(sketches, batch["n"].to_pylist())]
+            sketches = _sketch_list(batch["sketch"])
+            unknown = [set_keys(x, n, often, 0) is None for x, n, often in zip(sketches, batch["n"].to_pylist(), _with_common(sketches, common))]
             yield pa.RecordBatch.from_arrays([batch["id"].filter(pa.array(unknown, pa.bool_()))], ["doc_id"])
 
     return sets.select("id", "n", "sketch").mapInArrow(find, "doc_id long")
@@ -192,26 +236,24 @@ def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _plain(docs).join(ids, "doc_id", "left_semi").mapInArrow(whole, "id long, elements array<long>")
 
 
-def _keyed(sets: DataFrame, docs: DataFrame, common: np.ndarray, boundary: int) -> DataFrame:
+def _keyed(sets: DataFrame, docs: DataFrame, common: CommonElements, boundary: int) -> DataFrame:
     """(key, id, n, place, own) for every key of every set."""
-    shared = sets.sparkSession.sparkContext.broadcast(common)  # COMMON_ELEMENTS at most
 
     def from_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches, n = batch["sketch"], batch["n"].to_numpy()
-            flat, at = sketches.flatten().to_numpy().view(np.uint64), np.cumsum(sketches.value_lengths().to_numpy())
-            parts = np.split(flat, at[:-1])
-            keys = [set_keys(x, size, shared.value, boundary) for x, size in zip(parts, n.tolist())]
-            yield _key_rows(batch["id"].to_numpy(), n, [_own_share(x, shared.value) for x in parts], keys)
+            sketches, n = _sketch_list(batch["sketch"]), batch["n"].to_numpy()
+            often = _with_common(sketches, common)
+            keys = [set_keys(x, size, y, boundary) for x, size, y in zip(sketches, n.tolist(), often)]
+            yield _key_rows(batch["id"].to_numpy(), n, list(map(_own_share, often)), keys)
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch):
                 whole = list(shingle_sets(*words(some["text"])))
-                keys = [first_elements(x, shared.value, len(x) - _needed(len(x)) + 1) for x in whole]
+                often = _with_common(whole, common)
+                keys = [first_elements(x, y, len(x) - _needed(len(x)) + 1) for x, y in zip(whole, often)]
                 sizes = np.array([len(x) for x in whole], np.int64)
-                own = [_own_share(x, shared.value) for x in whole]
-                yield _key_rows(some["doc_id"].to_numpy(), sizes, own, [(x, np.arange(len(x))) for x in keys])
+                yield _key_rows(some["doc_id"].to_numpy(), sizes, list(map(_own_share, often)), [(x, np.arange(len(x))) for x in keys])
 
     fields = "key long, id long, n long, place long, own double"
     keys = written(sets.select("id", "n", "sketch").mapInArrow(from_sketches, fields), "keys")
@@ -228,18 +270,33 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sets = sets.dropDuplicates(["id"]) if _repeats(sets) else sets
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, of = None, None
         for batch in batches:
             keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (side.values.to_numpy().view(np.uint64) for side in (x, y))
-                small, large = (x, y) if len(x) < len(y) else (y, x)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                both = int((large[at] == small).sum())
-                keep.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
+            for a, part, b, y in zip(batch["a"].to_pylist(), batch["part"].to_pylist(), batch["b"].to_pylist(), batch["elements"]):
+                y = y.values.to_numpy().view(np.uint64)
+                if b is None:
+                    x, of = y.copy(), (a, part)
+                keep.append(b is not None and of == (a, part) and _alike(x, y))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left, right = (sets.select(F.col("id").alias(name), F.col("elements").alias(as_)) for name, as_ in (("a", "x"), ("b", "y")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    # The set that many are compared with goes once to each of its parts, ahead of the others.
+    oriented = pairs.select("a", "b").union(pairs.select("b", "a")).groupBy("a").count()
+    first, second = (oriented.select(F.col("a").alias(k), F.col("count").alias(f"n_{k}")) for k in "ab")
+    met = pairs.join(first, "a").join(second, "b").withColumn("many", F.greatest("n_a", "n_b"))
+    often = F.col("n_a") >= F.col("n_b")
+    met = met.select(F.when(often, F.col("a")).otherwise(F.col("b")).alias("a"), F.when(often, F.col("b")).otherwise(F.col("a")).alias("b"), "many")
+    met = staged(met.select("a", F.pmod(F.xxhash64("b"), F.ceil(F.col("many") / COMPARED)).alias("part"), "b"))
+    heads = met.select("a", "part").distinct().join(sets.withColumnRenamed("id", "a"), "a").select("a", "part", F.lit(None).cast("long").alias("b"), "elements")
+    others = met.join(sets.withColumnRenamed("id", "b"), "b").select("a", "part", "b", "elements")
+    found = heads.union(others).repartition("a", "part").sortWithinPartitions("a", "part", "b").mapInArrow(check, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    small, large = (x, y) if len(x) < len(y) else (y, x)
+    both = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+    return 100 * both >= SIMILAR * (len(x) + len(y) - both)
 
 
 def _repeats(sets: DataFrame) -> bool:
@@ -266,7 +323,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = staged(links.union(links.select("b", "a")).toDF("id", "other").distinct())
     labels = staged(edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")))
     total = None
-    while total != (total := labels.agg(F.sum("component")).first()[0]):  # labels only ever fall
+    while total != (total := labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]):  # labels only ever fall
         near = edges.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("component").alias("near"))
         nearer = labels.join(near, "id").select("id", F.least("component", "near").alias("next"))
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
@@ -286,10 +343,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sets = full.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles")).alias("s"), F.min("sketch").alias("sketch"))
     sets = staged(sets.select("digest", F.col("s.doc_id").alias("id"), F.col("s.n_shingles").alias("n"), "sketch"))
 
-    common, list_length = common_elements(sets.select(F.explode("sketch").alias("element")))
+    often, list_length = common_elements(sets.select(F.explode("sketch").alias("element")))
     # sketches hold only small hashes; texts that are mostly common show which others are common too
-    more, _ = common_elements(_whole_sets(docs, _mostly_common(sets, common)).select(F.explode("elements").alias("element")))
-    common = np.union1d(common, more)
+    more, _ = common_elements(_whole_sets(docs, _mostly_common(sets, CommonElements(often))).select(F.explode("elements").alias("element")))
+    common = CommonElements(often.union(more).distinct())
     sizes = dict(sets.where(F.col("n") <= SKETCH).groupBy("n").count().collect())
     boundary = cheapest_boundary(sizes, list_length)
 
