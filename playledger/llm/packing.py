@@ -21,7 +21,7 @@ from playledger.llm.textbatch import slices
 from playledger.llm.tokenize import PieceEncoder, tokenizer_file
 
 CAPACITY = 2048
-#: Rests that a task gathers before it packs them; those that fill no window wait for the next ones.
+#: Rests that a task gathers before it packs them. Those that fill no window wait for the next ones, half as many at most.
 POOL = 4096
 
 
@@ -72,26 +72,38 @@ class Packer:
         for start in range(0, whole, self.capacity):
             self._place([(doc_id, start, ids[start : start + self.capacity], len(ids))])
         if whole < len(ids):
-            self.rests[len(ids) - whole].append((doc_id, whole, ids[whole:].copy(), len(ids)))
-            self.waiting += 1
+            self._keep((doc_id, whole, ids[whole:].copy(), len(ids)))
             if self.waiting >= POOL:
-                self._fill()
+                self._fill(POOL // 2)
 
-    def _fill(self) -> None:
-        """Fill windows until one can't be filled to the last id."""
+    def _fill(self, most: float = float("inf")) -> None:
+        """Fill windows to the last id; where none can be, cut a rest for the closest fill while more than ``most`` wait."""
         while self.waiting:
             longest = max(self.rests)
             counts = {length: len(x) for length, x in self.rests.items()}
             counts[longest] -= 1
             taken = best_fill(counts, self.capacity - longest)
-            if longest + sum(length * n for length, n in taken.items()) < self.capacity:
-                return
             taken[longest] = taken.get(longest, 0) + 1
-            self._place([self.rests[length].pop() for length, n in taken.items() for _ in range(n)])
-            self.waiting -= sum(taken.values())
-            for length in taken:
-                if not self.rests[length]:
-                    del self.rests[length]
+            gap = self.capacity - sum(length * n for length, n in taken.items())
+            if gap and self.waiting <= max(most, sum(taken.values())):
+                return
+            pieces = [self._take(length) for length, n in taken.items() for _ in range(n)]
+            if gap:  # every rest that is left is longer, or it would have been taken
+                doc_id, start, ids, total = self._take(max(self.rests))
+                pieces.append((doc_id, start, ids[:gap], total))
+                self._keep((doc_id, start + gap, ids[gap:], total))
+            self._place(pieces)
+
+    def _keep(self, rest: tuple) -> None:
+        self.rests[len(rest[2])].append(rest)
+        self.waiting += 1
+
+    def _take(self, length: int) -> tuple:
+        rest = self.rests[length].pop()
+        if not self.rests[length]:
+            del self.rests[length]
+        self.waiting -= 1
+        return rest
 
     def finish(self) -> None:
         """Pack what waits: cut it at full windows, and the last one at powers of two, which need no padding."""

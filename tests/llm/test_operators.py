@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -73,6 +74,28 @@ def test_token_files_and_packing_keep_every_id(spark, docs):
     assert whole.length.sum() == whole.doc_tokens.iloc[0]
 
 
+def test_windows_are_filled_as_full_as_they_can_be():
+    draw = random.Random(7)
+    for _ in range(200):
+        lengths = [draw.randint(1, 30) for _ in range(draw.randint(0, 10))]
+        room = draw.randint(0, 60)
+        best = max(x for x in (sum(y for k, y in enumerate(lengths) if bits >> k & 1) for bits in range(1 << len(lengths))) if x <= room)
+        taken = packing.best_fill(Counter(lengths), room)
+        assert sum(x * n for x, n in taken.items()) == best and all(n <= lengths.count(x) for x, n in taken.items())
+
+
+@pytest.mark.parametrize("length", [700, 1025, 2047])
+def test_packing_holds_few_documents_of_equal_length(length):
+    packer, most = packing.Packer(0), 0
+    for k in range(20_000):
+        packer.add(k, np.arange(length, dtype=np.uint16))
+        most = max(most, packer.waiting)
+    packer.finish()
+    assert most <= packing.POOL and sum(x[2] for x in packer.rows) == 20_000 * length
+    pieces = sorted((x[0], x[1], x[2]) for x in packer.rows)
+    assert all(start == (before[1] + before[2] if before[0] == doc else 0) for before, (doc, start, _) in zip([(-1, 0, 0), *pieces], pieces))
+
+
 def test_numbers_of_any_size_survive():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     control, data = token_files.encode_ranks(numbers)
