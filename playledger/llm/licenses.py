@@ -1,8 +1,10 @@
 """Finding licence statements in documents.
 
-Two methods look at every text. Names of licences are found as phrases. Notices are found by an exact set-similarity
-join: a block of text matches a notice if it contains most of the notice's words. Words are ordered by how often they
-occur in all documents, rarest first, so a block without any of a notice's rarest words needs no comparison.
+Two methods look at every text. Names of licences are found as phrases. Their texts and headers are found by an exact
+set-similarity join: a block of text matches a notice if it contains most of the notice's words. Words are ordered by how
+often they occur in all documents, rarest first. A block without any of a notice's rarest words needs no comparison (prefix
+filter), nor does one in which too few words follow the first of them in this order (positional filter). Blocks are as long
+as a match can be (length filter).
 """
 
 from __future__ import annotations
@@ -16,29 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.llm.license_texts import NAMES, NOTICES, PHRASES
 from playledger.llm.textbatch import ALPHANUMERIC, slices, span_hashes, text_bytes, word_spans, words
 
-PHRASES = (
-    ("gnu general public license", "gpl"),
-    ("apache license", "apache"),
-    ("cc by", "cc-by"),
-    ("mit license", "mit"),
-)
-
-#: Sentences by which works state their licence, or that they have none.
-NOTICES = (
-    ("This work is licensed under the GNU General Public License, version 3", "gpl-3.0"),
-    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl"),
-    ("Licensed under the Apache License, Version 2.0", "apache-2.0"),
-    ("Released under the MIT License", "mit"),
-    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
-    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
-    ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
-    ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License", "mpl"),
-    ("All rights reserved", "all-rights-reserved"),
-)
-
 #: Share of a notice's distinct words that a block must contain.
 MIN_CONTAINED = 0.8
 
@@ -52,27 +34,30 @@ class Scanner:
     """Finds phrases and notices; ``counts`` says how often each word of a notice occurs in all documents."""
 
     phrases: list[tuple[np.ndarray, str]]
+    names: list[tuple[np.ndarray, str]]
     notices: list[tuple[np.ndarray, str, int]]  # distinct words, label, number of words
     terms: np.ndarray
     counts: np.ndarray
     min_contained: float = MIN_CONTAINED
 
     @classmethod
-    def of(cls, phrases=PHRASES, notices=NOTICES, min_contained: float = MIN_CONTAINED) -> "Scanner":
+    def of(cls, phrases=PHRASES, names=NAMES, notices=NOTICES, min_contained: float = MIN_CONTAINED) -> "Scanner":
         sets = [(np.unique(_hashes(text)), label, len(_hashes(text))) for text, label in notices]
         terms = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for x, _, _ in sets)]))
-        return cls([(_hashes(text), label) for text, label in phrases], sets, terms, np.zeros(len(terms), np.int64), min_contained)
+        phrases, names = ([(_hashes(text), label) for text, label in x] for x in (phrases, names))
+        return cls(phrases, names, sets, terms, np.zeros(len(terms), np.int64), min_contained)
 
-    def places(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, str]]:
+    @staticmethod
+    def places(phrases: list[tuple[np.ndarray, str]], hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, str]]:
         """(text, first word, label) wherever the words of a phrase stand consecutively in a text."""
-        for phrase, label in self.phrases:
-            size = len(hashes) - len(phrase) + 1
-            if size > 0:
-                same = np.logical_and.reduce([hashes[k : k + size] == word for k, word in enumerate(phrase)])
-                for start in np.flatnonzero(same).tolist():
-                    text = int(np.searchsorted(at, start, "right")) - 1
-                    if start + len(phrase) <= at[text + 1]:
-                        yield text, start - int(at[text]), label
+        for phrase, label in phrases:
+            found = np.flatnonzero(hashes[: max(0, len(hashes) - len(phrase) + 1)] == phrase[0])
+            for k, word in enumerate(phrase):
+                found = found[hashes[found + k] == word]
+            for start in found.tolist():
+                text = int(np.searchsorted(at, start, "right")) - 1
+                if start + len(phrase) <= at[text + 1]:
+                    yield text, start - int(at[text]), label
 
     def _term(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word that some notice has, else -1."""
@@ -84,6 +69,16 @@ class Scanner:
         term = self._term(hashes)
         return np.bincount(term[term >= 0], minlength=len(self.terms))
 
+    @staticmethod
+    def _starts(word: np.ndarray, place: np.ndarray, last: int, need: int, block: int) -> np.ndarray:
+        """The words that can be the rarest one of a match: one of the first places, with enough later ones in reach."""
+        found = [word[:0]]
+        for k in np.unique(place[place <= last]):
+            here, later = word[place == k], word[place > k]
+            reach = np.searchsorted(later, here + block) - np.searchsorted(later, here - block, "right")
+            found.append(here[reach >= need - 1])
+        return np.sort(np.concatenate(found))
+
     def contained(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, str, float]]:
         """(text, label, share of the notice's words) of all blocks that contain enough of a notice."""
         term = self._term(hashes)
@@ -95,8 +90,10 @@ class Scanner:
             own = np.searchsorted(self.terms, notice)
             order[own[np.argsort(self.counts[own], kind="stable")]] = np.arange(len(notice))
             place = order[term[known]]
-            rare = known[place <= min(len(notice) - need, len(notice) - 1)]  # prefix filter: a match has one of these words
             word, place = known[place < len(notice)], place[place < len(notice)]
+            rare = self._starts(word, place, len(notice) - need, need, block)
+            if not len(rare):
+                continue
             after = np.append(rare, len(hashes) + block)[np.searchsorted(rare, word)]
             before = np.append(-block, rare)[np.searchsorted(rare, word, "right")]
             near = (after - word < block) | (word - before < block)
@@ -134,16 +131,16 @@ _FIELDS = (
 )
 
 
-def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, min_contained: float = MIN_CONTAINED) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases=PHRASES, names=NAMES, notices=NOTICES, min_contained: float = MIN_CONTAINED) -> DataFrame:
     """Licence statements in every whole text.
 
     Returns per row doc_id, n_words, n_base (places of phrases), first_word and last_word (the first and last of
-    them, words from 0; null without any), base_labels (of the phrases), labels (also of the notices), both distinct,
-    sorted and joined by commas, and score: 1 for a phrase, else the best share of a notice's words, else 0.
+    them, words from 0; null without any), base_labels (of the phrases), labels (also of the names and notices), both distinct,
+    sorted and joined by commas, and score: 1 for a phrase or name, else the best share of a notice's words, else 0.
     Words are runs of ASCII letters, digits and anything outside ASCII. Blocks are all runs of words a little longer than
     the notice, also across lines, as notices wrap. Null counts as empty; rows that repeat are scanned each for itself.
     """
-    scanner = Scanner.of(phrases, notices, min_contained)
+    scanner = Scanner.of(phrases, names, notices, min_contained)
     scanner.counts = count_notice_words(docs, scanner)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +158,13 @@ def _scan(scanner: Scanner, rows: pa.RecordBatch) -> pa.RecordBatch:
     hashes = span_hashes(data, starts, ends)
     places: list[list[int]] = [[] for _ in range(rows.num_rows)]
     base: list[set[str]] = [set() for _ in places]
-    for text, start, label in scanner.places(hashes, at):
+    for text, start, label in scanner.places(scanner.phrases, hashes, at):
         places[text].append(start)
         base[text].add(label)
-    every, score = [set(x) for x in base], [float(bool(x)) for x in base]
+    every = [set(x) for x in base]
+    for text, _, label in scanner.places(scanner.names, hashes, at):
+        every[text].add(label)
+    score = [float(bool(x)) for x in every]
     for text, label, share in scanner.contained(hashes, at):
         every[text].add(label)
         score[text] = max(score[text], share)
