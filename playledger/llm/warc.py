@@ -93,22 +93,27 @@ def frame_end(raw: memoryview, at: int) -> int:
     return end
 
 
+def _skipped(raw: bytes, at: int) -> int:
+    """Where the skippable frame that starts at ``at`` ends."""
+    end = at + 8 + struct.unpack_from("<I", raw, at + 4)[0] if len(raw) - at >= 8 else len(raw) + 1
+    if end > len(raw):
+        raise DamagedArchive("archive is cut short")
+    return end
+
+
 def read_records(raw: bytes) -> Iterator[bytes]:
     """The records of an archive, one per frame."""
     view, at, dictionary = memoryview(raw), 0, None
     if raw[:4] == struct.pack("<I", DICTIONARY_FRAME):
-        size = struct.unpack_from("<I", raw, 4)[0]
-        content, at = raw[8 : 8 + size], 8 + size
+        at = _skipped(raw, 0)
+        content = raw[8:at]
         if content[:4] == struct.pack("<I", ZSTD_FRAME):
             content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
         dictionary = zstandard.ZstdCompressionDict(content)
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     while at < len(raw):
-        if len(raw) - at < 8:
-            raise DamagedArchive("archive is cut short")
-        magic, size = struct.unpack_from("<II", raw, at)
-        if magic in SKIPPABLE:
-            at += 8 + size
+        if len(raw) - at >= 4 and struct.unpack_from("<I", raw, at)[0] in SKIPPABLE:
+            at = _skipped(raw, at)
             continue
         end = frame_end(view, at)
         try:
@@ -209,6 +214,8 @@ _ROW = "page_id long, payload_bytes long, payload_digest string, record_type str
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records of the archives in column ``path``, each checked; a damaged one fails the read.
 
+    So does an archive that doesn't hold ``n_records`` records, if ``archives`` has this column.
+
     Returns page_id, payload_bytes and payload_digest (both of the full payload, also for revisits), record_type,
     refers_to and, if asked for, url and payload (null for revisits).
     """
@@ -218,17 +225,20 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
+            for path, n_records in zip(batch["path"].to_pylist(), batch["n_records"].to_pylist()):
                 store, name = open_store(path)
                 with store.open_input_file(name) as file:
                     raw = file.read()
                 try:
                     rows = [{k: v for k, v in parse_record(x).items() if k in fields.names} for x in read_records(raw)]
+                    if n_records is not None and len(rows) != n_records:
+                        raise DamagedArchive(f"{len(rows)} of {n_records} records")
                 except DamagedArchive as error:
                     raise DamagedArchive(f"{path}: {error}") from error
                 yield pa.RecordBatch.from_pylist(rows, fields)
 
-    return archives.select("path").repartition(archives.count() or 1, "path").mapInArrow(read, schema)
+    n_records = F.col("n_records") if "n_records" in archives.columns else F.lit(None).cast("long").alias("n_records")
+    return archives.select("path", n_records).repartition(archives.count() or 1, "path").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
