@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.operators import audience
 from playledger.operators import constraints as con
 from playledger.operators import cursors as cur
 from playledger.operators import dedup
@@ -413,6 +414,21 @@ def plays_as_of(spark, tables_dir):
     return history.plays_as_of(plays, album_history(spark, tables_dir))
 
 
+def listener_retention(spark, tables_dir):
+    """How many of the listeners who started in a month come back in each later month."""
+    return audience.listener_retention(stored(spark, tables_dir, "plays"))
+
+
+def peak_listeners(spark, tables_dir):
+    """The most people listening at the same moment on each day, and when that was."""
+    return audience.peak_listeners(stored(spark, tables_dir, "plays"))
+
+
+def reach_by_level(spark, tables_dir):
+    """About how many different listeners each song, album and artist reached, per month and overall."""
+    return audience.reach_by_level(audience.reach_sketches(stored(spark, tables_dir, "plays"), stored(spark, tables_dir, "song_artists")))
+
+
 # Loads -----------------------------------------------------------------------
 
 def loaded_store(spark, tables_dir, name: str, **kw) -> Store:

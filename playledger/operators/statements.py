@@ -604,3 +604,30 @@ FROM (SELECT listener_id, played_at, song_id, album_id FROM stored_plays
 LEFT JOIN history h ON h.album_id = p.album_id AND h.valid_from <= """ + _instant("p.played_at") + """
                    AND coalesce(h.valid_to > """ + _instant("p.played_at") + """, true)""", extra=_HISTORY)
 ALL["plays_as_of"] = PLAYS_AS_OF
+
+LISTENER_RETENTION = """
+WITH active AS (SELECT DISTINCT listener_id, CAST(date_trunc('month', date) AS DATE) AS month FROM stored_plays WHERE date IS NOT NULL),
+cohorts AS (SELECT listener_id, min(month) AS cohort FROM active GROUP BY listener_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort),
+grid AS (SELECT cohort, cohort_size, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month
+         FROM sizes)
+SELECT g.cohort, g.month, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_after, g.cohort_size,
+       count(a.listener_id) AS listeners, count(a.listener_id) / g.cohort_size AS retained_share
+FROM grid g LEFT JOIN (active JOIN cohorts USING (listener_id)) a ON a.cohort = g.cohort AND a.month = g.month
+GROUP BY g.cohort, g.month, g.cohort_size"""
+ALL["listener_retention"] = LISTENER_RETENTION
+
+PEAK_LISTENERS = """
+WITH spans AS (
+  SELECT listener_id, began, began + to_milliseconds(song_duration) AS ended
+  FROM (SELECT listener_id, song_duration, """ + _instant("played_at") + """ AS began FROM stored_plays)
+  WHERE began IS NOT NULL AND song_duration > 0),
+moments AS (
+  SELECT DISTINCT began AS moment FROM spans
+  UNION SELECT CAST(unnest(generate_series(CAST(began AS DATE) + INTERVAL 1 DAY, ended - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS TIMESTAMP)
+  FROM spans),
+listening AS (
+  SELECT m.moment, count(DISTINCT s.listener_id) AS n FROM moments m JOIN spans s ON s.began <= m.moment AND s.ended > m.moment GROUP BY m.moment)
+SELECT CAST(moment AS DATE) AS date, n AS peak, moment AS peak_at FROM listening
+QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) = 1"""
+ALL["peak_listeners"] = PEAK_LISTENERS
