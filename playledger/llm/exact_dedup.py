@@ -69,10 +69,11 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, the one with the largest doc_id, and the columns as they were."""
     digests = staged(text_digests(docs))
     kept = merge_runs(digests).select(F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep"))
-    match = (F.sha2(lower_ascii(docs["text"]), 256) == F.col("_digest")) & docs["doc_id"].eqNullSafe(F.col("_keep"))
+    digest, name = F.sha2(lower_ascii(docs["text"]), 256), "_".join(["digest", *docs.columns])  # a name that no column has
+    match = (digest == F.col("_digest")) & docs["doc_id"].eqNullSafe(F.col("_keep"))
     out = docs.join(kept, match, "left_semi")
     repeated = digests.groupBy("doc_id", *_KEY).count().where("count > 1")
-    return out if repeated.isEmpty() else out.dropDuplicates(["doc_id", "text"])
+    return out if repeated.isEmpty() else out.withColumn(name, digest).dropDuplicates(["doc_id", name]).drop(name)
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ def test_exact_copies(docs):
     assert exact_dedup.without_copies(docs).count() == len({(x.text or "").lower() for x in docs.collect()})
 
 
+def test_one_row_stays_of_those_with_one_id_and_equal_texts(spark):
+    rows = [(1, "Same", "x"), (1, "same", "x"), (1, "SAME", "y"), (0, "same", "x"), (2, None, "x"), (2, "", "x"), (None, "other", "x")]
+    kept = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string, digest string")).collect()
+    assert sorted((x.doc_id or -1, (x.text or "").lower()) for x in kept) == [(-1, "other"), (1, "same"), (2, "")]
+
+
 def test_token_files_and_packing_keep_every_id(spark, docs):
     files = token_files.write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), 2, new_folder(spark, "tokens"))
     rows = token_files.read_token_files(files).orderBy("start").collect()

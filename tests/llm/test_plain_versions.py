@@ -22,7 +22,7 @@ from playledger.llm.tokenize import PieceEncoder, tokenizer_file
 PIECES = [
     "a", "B", "the", "don't", "'s", "'LL", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x00", "\x0b", "\x1c", "\x85", "\u00a0", "\u1680",
     "\u2009", "\u3000", "\u200b", "\u00e9", "e\u0301", "\u0338", "\u0345", "\u00df", "\u0130", "\u03a3", "\u4e2d\u6587", "\u1100",
-    "\u1161", "\U0001f600", "1", "23", "\u00bd", "_", "-", "...", "<|", "<|endoftext|>", "x</w>", "\u0120",
+    "\u1161", "\U0001f600", "1", "23", "\u00bd", "_", "-", "...", "<|", "<|endoftext|>", "<|EndOfText|>", "x</w>", "\u0120",
 ]
 CAPITALS = {k: k + 32 for k in range(65, 91)}
 
@@ -32,9 +32,7 @@ def _words(text: str | None) -> list[str]:
 
 
 def _tokenizer(name: str) -> Tokenizer:
-    plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +45,11 @@ def texts(documents) -> dict[int, str | None]:
     return {x.doc_id: x.text for x in documents.collect()}
 
 
+@pytest.mark.parametrize("plain_marks", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_have_the_ids_of_whole_texts(name):
-    plain, encoder, draw = _tokenizer(name), PieceEncoder.of(tokenizer_file(name)), random.Random(5)
+def test_pieces_have_the_ids_of_whole_texts(name, plain_marks):
+    plain, encoder, draw = _tokenizer(name), PieceEncoder.of(tokenizer_file(name), plain_marks), random.Random(5)
+    plain.encode_special_tokens = plain_marks
     for _ in range(40):
         some = ["".join(draw.choices(PIECES, k=draw.randint(0, 40))) for _ in range(50)]
         ids, at = encoder.encode(pa.array(some, pa.string()))
