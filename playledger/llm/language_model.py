@@ -1,10 +1,14 @@
-"""Scoring documents with an interpolated modified Kneser-Ney bigram model of the collection itself.
+"""Scoring documents with an interpolated modified Kneser-Ney model of the collection itself, of two or three words.
 
-Spark counts words and pairs of words. The counts are sorted arrays, cut into files by range, that workers map into
-memory, so the model may be larger than the memory of any machine and tasks on one machine share what they read.
+Spark counts words, pairs and triples of words. The counts are sorted arrays, cut into files by range, that workers map
+into memory, so the model may be larger than the memory of any machine and tasks on one machine share what they read.
 
 A word's number is its place among all distinct words in the order of their hashes. A pair is one 64-bit number, the
-first word's number times the number of words plus the second's, which holds for up to four billion distinct words.
+first word's number times the number of words plus the second's, which holds for up to four billion distinct words. A
+triple is found by a hash of its first pair and its last word, which also spreads the triples of a frequent pair evenly.
+
+Every text starts with unseen marks, so its first words have a context too. Only the longest sequences are counted as
+they occur; for a shorter one counts, as Kneser and Ney have it, how many different words precede it.
 """
 
 from __future__ import annotations
@@ -18,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.shared import mapped, new_folder, write_file
-from playledger.llm.textbatch import slices, words
+from playledger.llm.textbatch import mix, slices, words
 
+#: Words that a probability depends on, its own included.
+ORDER = 3
 #: Text that makes one file of counts, about.
 SHARD_BYTES = 32 << 20
 #: Numbers that a task gathers before it counts them and passes them on.
@@ -27,7 +33,10 @@ HELD = 4 << 20
 #: What ends every text, counted as a word. No text holds it, as it isn't a hash of any word that occurs.
 END = np.uint64(0x5EED0FE4DD0C0001)
 
-_PART = "shard long, numbers binary, counts binary"
+# Kind -1 describes a file. Of sequences that end with a number, kind 0 has how many there are. Of those that begin
+# with it, kinds 1 to 3 have how many have a count of 1, 2 or more, and kind 4 the sum of the counts in kind 3.
+_PART = "kind long, shard long, numbers binary, counts binary"
+_KINDS = pa.schema([("kind", pa.int64()), ("shard", pa.int64()), ("numbers", pa.binary()), ("counts", pa.binary())])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +45,31 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, at[1:], END), at + np.arange(len(at))
 
 
+def _before(values: np.ndarray, at: np.ndarray, start) -> np.ndarray:
+    """What stands before each token in its text, ``start`` for the first one."""
+    out = np.append(values[:1], values[:-1])
+    out[at[:-1]] = start
+    return out
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on. The high ones are mostly zeros, which compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _joined(rows: pa.Table, name: str, kind: str, rising: bool = False) -> np.ndarray:
+    """The numbers that the rows hold in planes of bytes; rising ones are stored as differences."""
+    width, out = np.dtype(kind).itemsize, [np.empty(0, kind)]
+    for data in rows[name].to_pylist():
+        numbers = np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+        out.append(np.cumsum(numbers, dtype=kind) if rising else numbers)
+    return np.concatenate(out)
+
+
+def _differences(numbers: np.ndarray) -> np.ndarray:
+    return np.diff(numbers.astype("<u8"), prepend=np.uint64(0))
+
+
 def _summed(numbers: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct numbers in order, and the sum of the counts of each."""
     if counts is None:
@@ -46,17 +80,20 @@ def _summed(numbers: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
     return numbers[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _parts(numbers: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    """A row per shard; ``shard`` rises with ``numbers``."""
+def _runs(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each shard and where its numbers lie; shards rise."""
     ids, first = np.unique(shard, return_index=True)
-    last = np.append(first[1:], len(shard))
-    columns = [[x[a:b].tobytes() for a, b in zip(first, last)] for x in (numbers.astype(np.uint64), counts.astype(np.uint32))]
-    return pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), *(pa.array(x, pa.binary()) for x in columns)], ["shard", "numbers", "counts"])
+    yield from zip(ids.tolist(), map(slice, first, np.append(first[1:], len(shard))))
+
+
+def _parts(numbers: np.ndarray, counts: np.ndarray, shard: np.ndarray, kind: int = 0) -> pa.RecordBatch:
+    """A row per shard; ``numbers`` are distinct and rise, and so does ``shard``."""
+    rows = [(kind, k, _planes(_differences(numbers[run])), _planes(counts[run].astype("<u8"))) for k, run in _runs(shard)]
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [()] * 4, _KINDS.types)], schema=_KINDS)
 
 
 def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    numbers, counts = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("numbers", np.uint64), ("counts", np.uint32)))
-    return _summed(numbers, counts.astype(np.int64))
+    return _summed(_joined(rows, "numbers", "<u8", rising=True), _joined(rows, "counts", "<u8").astype(np.int64))
 
 
 def _gathered(numbers: Iterator[np.ndarray], shard_of) -> Iterator[pa.RecordBatch]:
@@ -87,20 +124,34 @@ def discounts(n: list[int]) -> np.ndarray:
     return np.clip(out, [0, 0.05, 0.05, 0.05], [0, 1, 2, 3])
 
 
+def _mixed(p: np.ndarray, counts: np.ndarray, total: np.ndarray, spare: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Discounted counts of sequences, with what the discounts spare shared out by ``p``; ``p`` itself where the context is new."""
+    own = np.maximum(counts - taken[np.minimum(counts, 3).astype(np.int64)], 0)
+    return np.where(total > 0, (own + spare * p) / np.maximum(total, 1), p)
+
+
+def _triple_hashes(pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+    return mix(mix(pairs.astype(np.uint64)) + thirds.astype(np.uint64))
+
+
 @dataclass
 class Model:
     """Where the counts lie, and the few numbers that all scores need. Arrays are mapped when first used."""
 
     folder: str
     shards: int
+    order: int = ORDER
     sizes: list[int] = field(default_factory=list)  # distinct words by shard
     totals: list[int] = field(default_factory=list)  # tokens by shard
     texts: int = 0
     pairs: list[tuple[int, int, int]] = field(default_factory=list)  # shard, first pair and number of pairs
+    triples: dict[int, int] = field(default_factory=dict)  # number of triples by shard
+    n_pairs: int = 0  # distinct pairs of neighbouring words
+    triple_discounts: np.ndarray | None = None
     pair_discounts: np.ndarray | None = None
     word_discounts: np.ndarray | None = None
     rest: float = 1.0  # what discounted words leave to unknown ones
-    start_spare: float = 0.0  # what discounted first words of texts leave to other words
+    start: tuple[float, float] = (0.0, 0.0)  # the sum of the counts of first words, and what their discounts spare
 
     def __post_init__(self):
         self._open: dict[str, np.ndarray] = {}
@@ -112,90 +163,121 @@ class Model:
     def n_words(self) -> int:
         return sum(self.sizes)
 
+    @property
+    def width(self) -> np.uint64:
+        """The number of words and of the mark that starts texts, whose number is ``n_words``."""
+        return np.uint64(self.n_words + 1)
+
     def array(self, name: str, kind: str, n: int) -> np.ndarray:
         if name not in self._open:
             self._open[name] = mapped(f"{self.folder}/{name}", kind, n)
         return self._open[name]
 
-    def word_shard(self, hashes: np.ndarray) -> np.ndarray:
+    def hash_shard(self, hashes: np.ndarray) -> np.ndarray:
         """Shards are equal ranges of hashes, so together they are one sorted array."""
         return ((hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
 
     def word_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, -1 if unknown; ``hashes`` are sorted."""
-        out, before = np.full(len(hashes), -1), 0
-        bounds = np.searchsorted(self.word_shard(hashes), np.arange(self.shards + 1))
-        for k, size in enumerate(self.sizes):
-            some = hashes[bounds[k] : bounds[k + 1]]
-            if size and len(some):
-                known = self.array(f"words-{k}", "<u8", size)
-                at = np.minimum(np.searchsorted(known, some), size - 1)
-                out[bounds[k] : bounds[k + 1]] = np.where(known[at] == some, at + before, -1)
-            before += size
+        out, before = np.full(len(hashes), -1), np.cumsum(self.sizes) - self.sizes
+        for k, run in _runs(self.hash_shard(hashes)):
+            if self.sizes[k]:
+                known = self.array(f"words-{k}", "<u8", self.sizes[k])
+                at = np.minimum(np.searchsorted(known, hashes[run]), len(known) - 1)
+                out[run] = np.where(known[at] == hashes[run], at + before[k], -1)
         return out
 
+    def word_shard(self, numbers: np.ndarray) -> np.ndarray:
+        """The shard of each word number; the start's is the last one."""
+        return np.minimum(np.searchsorted(np.cumsum(self.sizes), numbers.astype(np.int64), "right"), self.shards - 1)
+
     def of_words(self, name: str, kind: str, numbers: np.ndarray) -> np.ndarray:
         """The values that the array ``name`` has for sorted word numbers; 0 for -1."""
-        out, before = np.zeros(len(numbers), np.float64 if kind == "<f4" else np.int64), 0
-        for k, size in enumerate(self.sizes):
-            a, b = np.searchsorted(numbers, [before, before + size])
-            if b > a:
-                out[a:b] = self.array(f"{name}-{k}", kind, size)[numbers[a:b] - before]
-            before += size
+        out, before = np.zeros(len(numbers), np.float64 if kind == "<f4" else np.int64), np.cumsum(self.sizes) - self.sizes
+        unknown = int(np.searchsorted(numbers, 0))
+        for k, run in _runs(self.word_shard(numbers[unknown:])):
+            run = slice(run.start + unknown, run.stop + unknown)
+            out[run] = self.array(f"{name}-{k}", kind, self.sizes[k])[numbers[run] - before[k]]
+        return out
+
+    def pair_shard(self, pairs: np.ndarray) -> np.ndarray:
+        """Ranges of pairs with about equally many tokens; the pairs of a very common first word fill several."""
+        first, second = (pairs // self.width).astype(np.int64), (pairs % self.width).astype(np.float64)
+        inside, own = first < self.n_words, first[first < self.n_words]
+        starts = np.full(len(pairs), float(sum(self.totals)))
+        starts[inside] = self.of_words("tokens_before", "<u8", own) + (np.cumsum(self.totals) - self.totals)[self.word_shard(own)]
+        mass = np.full(len(pairs), float(self.texts))
+        mass[inside] = self.of_words("word_counts", "<u8", own)
+        place = (starts + mass * (second / float(self.width))) / (sum(self.totals) + self.texts)
+        return np.minimum(place * self.shards, self.shards - 1).astype(np.int64)
+
+    def of_pairs(self, names: list[str], pairs: np.ndarray) -> list[np.ndarray]:
+        """The values that each array has for sorted pairs, 0 for unknown ones."""
+        out = [np.zeros(len(pairs)) for _ in names]
+        if not self.pairs:
+            return out
+        starts = np.array([first for _, first, _ in self.pairs], np.uint64)
+        for i, run in _runs(np.maximum(np.searchsorted(starts, pairs, "right") - 1, 0)):
+            k, _, n = self.pairs[i]
+            known = self.array(f"pairs-{k}", "<u8", n)
+            at = np.minimum(np.searchsorted(known, pairs[run]), n - 1)
+            for values, name in zip(out, names):
+                values[run] = np.where(known[at] == pairs[run], self.array(f"{name}-{k}", "<f4", n)[at], 0)
         return out
 
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        """How often each pair occurs; ``pairs`` are sorted."""
-        out = np.zeros(len(pairs), np.int64)
-        bounds = np.searchsorted(pairs, np.array([first for _, first, _ in self.pairs], np.uint64))
-        for (k, _, n), a, b in zip(self.pairs, bounds, np.append(bounds[1:], len(pairs))):
-            if b > a:
-                known, counts = self.array(f"pairs-{k}", "<u8", n), self.array(f"pair_counts-{k}", "<u4", n)
-                at = np.minimum(np.searchsorted(known, pairs[a:b]), n - 1)
-                out[a:b] = np.where(known[at] == pairs[a:b], counts[at], 0)
+    def triple_counts(self, hashes: np.ndarray) -> np.ndarray:
+        """How often each triple occurs; ``hashes`` are sorted."""
+        out = np.zeros(len(hashes))
+        for k, run in _runs(self.hash_shard(hashes)):
+            if n := self.triples.get(k):
+                known = self.array(f"triples-{k}", "<u8", n)
+                at = np.minimum(np.searchsorted(known, hashes[run]), n - 1)
+                out[run] = np.where(known[at] == hashes[run], self.array(f"triple_counts-{k}", "<f4", n)[at], 0)
         return out
 
     def token_scores(self, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The training count and the log10 probability of every token after the one before it."""
+        """The training count and the log10 probability of every token after those before it."""
         distinct, which = np.unique(hashes, return_inverse=True)
         number = self.word_numbers(distinct)
         order = np.argsort(number, kind="stable")
         back = np.argsort(order)
-        count, ways = (self.of_words(name, "<u4", number[order])[back] for name in ("word_counts", "ways"))
-        spare = self.of_words("spare", "<f4", number[order])[back]
-        n_pairs = sum(n for _, _, n in self.pairs)
-        alone = self.rest / (self.n_words + 1) + np.maximum(ways - self.word_discounts[np.minimum(ways, 3)], 0) / max(n_pairs, 1)
-
-        start = np.zeros(len(hashes), bool)
-        start[at[:-1]] = True
-        before = np.append(0, which[:-1])
-        first, second = np.where(start, self.n_words, number[before]), number[which]
-        known = np.flatnonzero((first >= 0) & (second >= 0))
-        pairs, of_pair = np.unique(first[known].astype(np.uint64) * np.uint64(self.n_words + 1) + second[known].astype(np.uint64), return_inverse=True)
-        together = np.zeros(len(hashes), np.int64)
-        together[known] = self.pair_counts(pairs)[of_pair]
-        total = np.where(start, self.texts, count[before])
-        left = np.where(start, self.start_spare, spare[before])
-        p = alone[which]
-        seen = total > 0
-        own = np.maximum(together - self.pair_discounts[np.minimum(together, 3)], 0)
-        p[seen] = (own[seen] + left[seen] * p[seen]) / total[seen]
+        count, ways = (self.of_words(name, kind, number[order])[back] for name, kind in (("word_counts", "<u8"), ("ways", "<u4")))
+        total, spare = (np.append(self.of_words(name, "<f4", number[order])[back], x) for name, x in zip(("totals", "spare"), self.start))
+        alone = self.rest / (self.n_words + 1) + np.maximum(ways - self.word_discounts[np.minimum(ways, 3)], 0) / max(self.n_pairs, 1)
+
+        last, context = number[which], _before(which, at, len(distinct))
+        second = np.append(number, self.n_words)[context]
+        # no pair ends with the start, so that of the first word and the start stands for all unknown ones
+        pair = np.where((second >= 0) & (last >= 0), second.astype(np.uint64) * self.width + last.astype(np.uint64), np.uint64(self.n_words))
+        pairs, of_pair = np.unique(np.append(pair, self.width * self.width - np.uint64(1)), return_inverse=True)
+        if self.order == 2:
+            [together] = self.of_pairs(["pair_counts"], pairs)
+        else:
+            together, pair_total, pair_spare = self.of_pairs(["pair_counts", "pair_totals", "pair_spare"], pairs)
+        p = _mixed(alone[which], together[of_pair[:-1]], total[context], spare[context], self.pair_discounts)
+        if self.order == 3:
+            context = _before(of_pair[:-1], at, of_pair[-1])
+            seen = np.flatnonzero((pair_total[context] > 0) & (last >= 0))
+            triples, of_triple = np.unique(_triple_hashes(pairs[context[seen]], last[seen]), return_inverse=True)
+            together = np.zeros(len(hashes))
+            together[seen] = self.triple_counts(triples)[of_triple]
+            p = _mixed(p, together, pair_total[context], pair_spare[context], self.triple_discounts)
         return count[which], np.log10(p)
 
 
-def count_words(texts: DataFrame, folder: str) -> Model:
+def count_words(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
     """Count the distinct words of all ``texts`` into files in ``folder``."""
     size, many = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    model = Model(folder, -(-(size or 0) // SHARD_BYTES) or 1, texts=many)
+    model = Model(folder, -(-(size or 0) // SHARD_BYTES) or 1, order, texts=many)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _gathered((_tokens(x["text"])[0] for x in _texts(batches)), model.word_shard)
+        yield from _gathered((_tokens(x["text"])[0] for x in _texts(batches)), model.hash_shard)
 
     def store(rows: pa.Table) -> pa.Table:
         shard = rows["shard"][0].as_py()
         hashes, counts = _merged(rows)
         write_file(f"{folder}/words-{shard}", [hashes.astype("<u8").tobytes()])
-        write_file(f"{folder}/word_counts-{shard}", [counts.astype("<u4").tobytes()])
+        write_file(f"{folder}/word_counts-{shard}", [counts.astype("<u8").tobytes()])
         write_file(f"{folder}/tokens_before-{shard}", [(np.cumsum(counts) - counts).astype("<u8").tobytes()])
         return pa.table({"shard": [shard], "n": [len(hashes)], "total": [int(counts.sum())]})
 
@@ -205,99 +287,158 @@ def count_words(texts: DataFrame, folder: str) -> Model:
     return model
 
 
-def count_pairs(texts: DataFrame, model: Model) -> None:
-    """Count the pairs of neighbouring words, and of how many pairs each word is the first or second."""
-    folder, width = model.folder, np.uint64(model.n_words + 1)
-    every = sum(model.totals) + model.texts
+def _numbers(model: Model, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all tokens, which the model knows, and where each text's tokens start and the last end."""
+    hashes, at = _tokens(rows["text"])
+    distinct, which = np.unique(hashes, return_inverse=True)
+    return model.word_numbers(distinct).astype(np.uint64)[which], at
 
-    def pair_shard(pairs: np.ndarray) -> np.ndarray:
-        """Ranges of pairs with about equally many tokens; the pairs of a very common first word fill several."""
-        first, second = (pairs // width).astype(np.int64), (pairs % width).astype(np.float64)
-        inside = first < model.n_words
-        shard_starts = np.append(0, np.cumsum(model.totals))
-        starts = np.full(len(pairs), float(sum(model.totals)))
-        own = first[inside]
-        starts[inside] = model.of_words("tokens_before", "<u8", own) + shard_starts[np.searchsorted(np.cumsum(model.sizes), own, "right")]
-        mass = np.full(len(pairs), float(model.texts))
-        mass[inside] = model.of_words("word_counts", "<u4", own)
-        return np.minimum((starts + mass * (second / float(width))) / every * model.shards, model.shards - 1).astype(np.int64)
+
+def _passed_on(shard: int, sequences: np.ndarray, counts: np.ndarray, ends: np.ndarray, contexts: np.ndarray, shard_of) -> pa.Table:
+    """What shorter sequences need to know of the ``sequences`` in a file: see the kinds of rows above."""
+    summary = np.array([int(sequences[0]), len(sequences), *(int((counts == k).sum()) for k in (1, 2, 3, 4))], np.uint64)
+    out = [pa.table({"kind": [-1], "shard": [shard], "numbers": [summary.tobytes()], "counts": [b""]}, _KINDS)]
+    many = counts > 2
+    kinds = [(ends[counts > 0], None), (contexts[counts == 1], None), (contexts[counts == 2], None), (contexts[many], None), (contexts[many], counts[many])]
+    for kind, (numbers, n) in enumerate(kinds):
+        numbers, n = _summed(numbers, n)
+        out.append(pa.Table.from_batches([_parts(numbers, n, shard_of(numbers), kind)]))
+    return pa.concat_tables(out)
+
+
+def _received(rows: pa.Table, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences, how many longer ones end with each, the summed counts of those that begin with it, and what their discounts spare."""
+    kinds = np.array(rows["kind"])
+    found = [_merged(rows.filter(pa.array(kinds == kind))) for kind in range(5)]
+    numbers = np.unique(np.concatenate([x for x, _ in found]))
+    values = np.zeros((5, len(numbers)))
+    for row, (some, counts) in zip(values, found):
+        row[np.searchsorted(numbers, some)] = counts
+    return numbers, values[0], values[1] + 2 * values[2] + values[4], taken[1:] @ values[1:4]
+
+
+def _stored(found: DataFrame, path: str) -> tuple[DataFrame, dict[int, list[int]], np.ndarray]:
+    """The rows for shorter sequences as a table, each file's first sequence and length, and the discounts of all counts."""
+    found.write.parquet(path)
+    found = found.sparkSession.read.schema(_PART).parquet(path)
+    files = {x.shard: np.frombuffer(x.numbers, np.uint64).tolist() for x in found.where("kind = -1").collect()}
+    return found.where("kind >= 0"), files, discounts([sum(x[k] for x in files.values()) for k in (2, 3, 4, 5)])
+
+
+_TRIPLES = "shard long, pairs binary, thirds binary, counts binary"
+
+
+def count_triples(texts: DataFrame, model: Model) -> DataFrame:
+    """Count every three neighbouring words into files; return what the pairs need to know of them."""
+    folder = model.folder
+
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        pairs, thirds = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((thirds, pairs))
+        pairs, thirds = pairs[order], thirds[order]
+        first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (thirds[1:] != thirds[:-1])))
+        pairs, thirds, counts = pairs[first], thirds[first], np.diff(first, append=len(order))
+        shard = model.hash_shard(_triple_hashes(pairs, thirds))
+        order = np.argsort(shard, kind="stable")
+        pairs, thirds, counts = pairs[order], thirds[order].astype("<u4"), counts[order].astype("<u4")
+        rows = [(k, _planes(_differences(pairs[run])), _planes(thirds[run]), _planes(counts[run])) for k, run in _runs(shard[order])]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["shard", "pairs", "thirds", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for rows in _texts(batches):
+            third, at = _numbers(model, rows)
+            second = _before(third, at, model.n_words)
+            held.append((_before(second, at, model.n_words) * model.width + second, third))
+            if sum(len(x) for _, x in held) >= HELD:
+                yield counted(held)
+                held = []
+        if any(len(x) for _, x in held):
+            yield counted(held)
+
+    def store(rows: pa.Table) -> pa.Table:
+        shard = rows["shard"][0].as_py()
+        pairs, thirds = _joined(rows, "pairs", "<u8", rising=True), _joined(rows, "thirds", "<u4").astype(np.uint64)
+        hashes = _triple_hashes(pairs, thirds)
+        distinct, first = np.unique(hashes, return_index=True)
+        _, counts = _summed(hashes, _joined(rows, "counts", "<u4").astype(np.int64))
+        pairs, thirds = pairs[first], thirds[first]
+        write_file(f"{folder}/triples-{shard}", [distinct.astype("<u8").tobytes()])
+        write_file(f"{folder}/triple_counts-{shard}", [counts.astype("<f4").tobytes()])
+        return _passed_on(shard, distinct, counts, pairs % model.width * model.width + thirds, pairs, model.pair_shard)
+
+    found = texts.mapInArrow(count, _TRIPLES).groupBy("shard").applyInArrow(store, _PART)
+    found, files, model.triple_discounts = _stored(found, f"{folder}/of_triples")
+    model.triples = {k: x[1] for k, x in files.items()}
+    return found
+
+
+def pairs_of_texts(texts: DataFrame, model: Model) -> DataFrame:
+    """Every two neighbouring words, counted by tasks; for a model without triples."""
 
     def pairs_of(rows: pa.RecordBatch) -> np.ndarray:
-        hashes, at = _tokens(rows["text"])
-        distinct, which = np.unique(hashes, return_inverse=True)
-        second = model.word_numbers(distinct).astype(np.uint64)[which]
-        first = np.append(np.uint64(0), second[:-1])
-        first[at[:-1]] = model.n_words
-        return first * width + second
+        second, at = _numbers(model, rows)
+        return _before(second, at, model.n_words) * model.width + second
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _gathered(map(pairs_of, _texts(batches)), pair_shard)
+        yield from _gathered(map(pairs_of, _texts(batches)), model.pair_shard)
+
+    return texts.mapInArrow(count, _PART)
+
 
-    def word_shards(numbers: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(np.cumsum(model.sizes), numbers.astype(np.int64), "right"), model.shards - 1)
+def store_pairs(found: DataFrame, model: Model) -> DataFrame:
+    """Put the counts of pairs into files; return what the words need to know of them."""
+    folder = model.folder
 
     def store(rows: pa.Table) -> pa.Table:
-        """Write one range of pairs; pass on how many have each second word (kind 0) and first word, by count (1 to 3)."""
         shard = rows["shard"][0].as_py()
-        pairs, counts = _merged(rows)
+        pairs, counts, total, spare = _received(rows, np.zeros(4) if model.triple_discounts is None else model.triple_discounts)
         write_file(f"{folder}/pairs-{shard}", [pairs.astype("<u8").tobytes()])
-        write_file(f"{folder}/pair_counts-{shard}", [counts.astype("<u4").tobytes()])
-        summary = np.array([int(pairs[0]), len(pairs), *(int((counts == k).sum()) for k in (1, 2, 3, 4))], np.uint64)
-        out = [pa.table({"kind": [-1], "shard": [shard], "numbers": [summary.tobytes()], "counts": [b""]}, _KINDS)]
-        parts = [pairs % width, *((pairs // width)[np.minimum(counts, 3) == k] for k in (1, 2, 3))]
-        for kind, numbers in enumerate(parts):
-            numbers, n = _summed(numbers)
-            part = _parts(numbers, n, word_shards(numbers))
-            out.append(pa.Table.from_batches([part]).add_column(0, "kind", pa.array([kind] * len(part), pa.int64())).cast(_KINDS))
-        return pa.concat_tables(out)
-
-    fields = "kind long, " + _PART
-    found = texts.mapInArrow(count, _PART).groupBy("shard").applyInArrow(store, fields)
-    found.write.parquet(f"{folder}/ways")
-    found = texts.sparkSession.read.schema(fields).parquet(f"{folder}/ways")
-    summaries = {x.shard: np.frombuffer(x.numbers, np.uint64).tolist() for x in found.where("kind = -1").collect()}
-    model.pairs = [(k, x[0], x[1]) for k, x in sorted(summaries.items())]
-    model.pair_discounts = discounts([sum(x[k] for x in summaries.values()) for k in (2, 3, 4, 5)])
-    _count_ways(found.where("kind >= 0"), model)
+        write_file(f"{folder}/pair_counts-{shard}", [counts.astype("<f4").tobytes()])
+        if model.order == 3:
+            write_file(f"{folder}/pair_totals-{shard}", [total.astype("<f4").tobytes()])
+            write_file(f"{folder}/pair_spare-{shard}", [spare.astype("<f4").tobytes()])
+        return _passed_on(shard, pairs, counts.astype(np.int64), pairs % model.width, pairs // model.width, model.word_shard)
 
-
-_KINDS = pa.schema([("kind", pa.int64()), ("shard", pa.int64()), ("numbers", pa.binary()), ("counts", pa.binary())])
+    found, files, model.pair_discounts = _stored(found.groupBy("shard").applyInArrow(store, _PART), f"{folder}/of_pairs")
+    model.pairs = [(k, x[0], x[1]) for k, x in sorted(files.items())]
+    return found
 
 
-def _count_ways(found: DataFrame, model: Model) -> None:
-    """Write, for each word, how many words it follows, and what its pairs' discounts leave to other words."""
+def store_ways(found: DataFrame, model: Model) -> None:
+    """Write, for each word, how many words it follows, the summed counts of its pairs, and what their discounts spare."""
     before = np.cumsum(model.sizes) - model.sizes
 
     def store(rows: pa.Table) -> pa.Table:
         shard = rows["shard"][0].as_py()
-        size, kinds = model.sizes[shard], np.array(rows["kind"])
-        ways, spare, start = np.zeros(size, np.int64), np.zeros(size), 0.0
-        for kind in range(4):
-            numbers, counts = _merged(rows.filter(pa.array(kinds == kind)))
-            own = numbers < model.n_words
-            at = numbers[own].astype(np.int64) - before[shard]
-            if kind == 0:
-                ways[at] = counts[own]
-            else:
-                spare[at] += model.pair_discounts[kind] * counts[own]
-                start += float(model.pair_discounts[kind] * counts[~own].sum())
-        write_file(f"{model.folder}/ways-{shard}", [ways.astype("<u4").tobytes()])
-        write_file(f"{model.folder}/spare-{shard}", [spare.astype("<f4").tobytes()])
-        n = [int((ways == k).sum()) for k in (1, 2, 3, 4)]
-        return pa.table({"n": [[*n, int((ways > 2).sum())]], "start": [start]})
-
-    rows = found.groupBy("shard").applyInArrow(store, "n array<long>, start double").collect()
-    n = np.sum([x.n for x in rows], axis=0) if rows else np.zeros(5, int)
-    model.start_spare = sum(x.start for x in rows)
-    model.word_discounts = discounts(n[:4].tolist())
-    model.rest = float(model.word_discounts[1:] @ n[[0, 1, 4]]) / max(1, sum(x[2] for x in model.pairs)) if rows else 1.0
-
-
-def train_model(docs: DataFrame) -> Model:
-    """Count all texts of ``docs``; null counts as empty, and every text has an end."""
+        numbers, *values = _received(rows, model.pair_discounts)
+        own = numbers < model.n_words
+        columns = np.zeros((3, model.sizes[shard]))
+        columns[:, numbers[own].astype(np.int64) - before[shard]] = np.array(values)[:, own]
+        for name, kind, column in zip(("ways", "totals", "spare"), ("<u4", "<f4", "<f4"), columns):
+            write_file(f"{model.folder}/{name}-{shard}", [column.astype(kind).tobytes()])
+        ways = columns[0]
+        n = [*(int((ways == k).sum()) for k in (1, 2, 3, 4)), int((ways > 2).sum()), int(ways.sum())]
+        return pa.table({"n": [n], "start": [[float(x[~own].sum()) for x in values[1:]]]})
+
+    rows = found.groupBy("shard").applyInArrow(store, "n array<long>, start array<double>").collect()
+    n = np.sum([x.n for x in rows], axis=0) if rows else np.zeros(6, int)
+    model.word_discounts, model.n_pairs = discounts(n[:4].tolist()), int(n[5])
+    if rows:
+        model.start = tuple(np.sum([x.start for x in rows], axis=0).tolist())
+        model.rest = float(model.word_discounts[1:] @ n[[0, 1, 4]]) / model.n_pairs
+
+
+def train_model(docs: DataFrame, order: int = ORDER) -> Model:
+    """Count all texts of ``docs``; null counts as empty, and every text has an end.
+
+    ``order`` is 3 for probabilities that depend on the two words before, 2 for one word.
+    """
+    if order not in (2, 3):
+        raise ValueError("a model counts pairs (2) or triples (3) of words")
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    model = count_words(texts, new_folder(docs.sparkSession, "model"))
-    count_pairs(texts, model)
+    model = count_words(texts, new_folder(docs.sparkSession, "model"), order)
+    store_ways(store_pairs((count_triples if order == 3 else pairs_of_texts)(texts, model), model), model)
     return model
 
 
