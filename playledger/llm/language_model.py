@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +28,15 @@ from playledger.llm.textbatch import mix, slices, words
 #: Words that a probability depends on, its own included.
 ORDER = 3
 #: Text that makes one file of counts, about.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Numbers that a task gathers before it counts them and passes them on.
 HELD = 4 << 20
+#: Files that a task keeps mapped at once.
+MAPPED = 4096
 #: What ends every text, counted as a word. No text holds it, as it isn't a hash of any word that occurs.
 END = np.uint64(0x5EED0FE4DD0C0001)
 
-# Kind -1 describes a file. Of sequences that end with a number, kind 0 has how many there are. Of those that begin
+# Kind -1 describes a file of pairs, kind -2 one of triples. Of sequences that end with a number, kind 0 has how many there are. Of those that begin
 # with it, kinds 1 to 3 have how many have a count of 1, 2 or more, and kind 4 the sum of the counts in kind 3.
 _PART = "kind long, shard long, numbers binary, counts binary"
 _KINDS = pa.schema([("kind", pa.int64()), ("shard", pa.int64()), ("numbers", pa.binary()), ("counts", pa.binary())])
@@ -53,15 +56,15 @@ def _before(values: np.ndarray, at: np.ndarray, start) -> np.ndarray:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """The lowest bytes of all numbers, then the next ones, and so on. The high ones are mostly zeros, which compress well."""
-    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    """The lowest bytes of all numbers, then the next ones, and so on, compressed. The high ones are mostly zeros."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes(), 1)
 
 
 def _joined(rows: pa.Table, name: str, kind: str, rising: bool = False) -> np.ndarray:
     """The numbers that the rows hold in planes of bytes; rising ones are stored as differences."""
     width, out = np.dtype(kind).itemsize, [np.empty(0, kind)]
     for data in rows[name].to_pylist():
-        numbers = np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+        numbers = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
         out.append(np.cumsum(numbers, dtype=kind) if rising else numbers)
     return np.concatenate(out)
 
@@ -170,6 +173,8 @@ class Model:
 
     def array(self, name: str, kind: str, n: int) -> np.ndarray:
         if name not in self._open:
+            if len(self._open) >= MAPPED:
+                self._open.pop(next(iter(self._open)))
             self._open[name] = mapped(f"{self.folder}/{name}", kind, n)
         return self._open[name]
 
@@ -211,9 +216,14 @@ class Model:
         place = (starts + mass * (second / float(self.width))) / (sum(self.totals) + self.texts)
         return np.minimum(place * self.shards, self.shards - 1).astype(np.int64)
 
-    def of_pairs(self, names: list[str], pairs: np.ndarray) -> list[np.ndarray]:
-        """The values that each array has for sorted pairs, 0 for unknown ones."""
-        out = [np.zeros(len(pairs)) for _ in names]
+    @property
+    def pair_columns(self) -> int:
+        """Numbers kept of each pair: its count, and for triples those of :func:`_received` that begin with it."""
+        return 5 if self.order == 3 else 1
+
+    def of_pairs(self, pairs: np.ndarray) -> np.ndarray:
+        """A row of numbers for each of the sorted pairs, zeros for unknown ones."""
+        out = np.zeros((len(pairs), self.pair_columns))
         if not self.pairs:
             return out
         starts = np.array([first for _, first, _ in self.pairs], np.uint64)
@@ -221,8 +231,8 @@ class Model:
             k, _, n = self.pairs[i]
             known = self.array(f"pairs-{k}", "<u8", n)
             at = np.minimum(np.searchsorted(known, pairs[run]), n - 1)
-            for values, name in zip(out, names):
-                values[run] = np.where(known[at] == pairs[run], self.array(f"{name}-{k}", "<f4", n)[at], 0)
+            values = self.array(f"of_pairs-{k}", "<f4", n * self.pair_columns).reshape(n, -1)
+            out[run] = np.where((known[at] == pairs[run])[:, None], values[at], 0)
         return out
 
     def triple_counts(self, hashes: np.ndarray) -> np.ndarray:
@@ -250,12 +260,10 @@ class Model:
         # no pair ends with the start, so that of the first word and the start stands for all unknown ones
         pair = np.where((second >= 0) & (last >= 0), second.astype(np.uint64) * self.width + last.astype(np.uint64), np.uint64(self.n_words))
         pairs, of_pair = np.unique(np.append(pair, self.width * self.width - np.uint64(1)), return_inverse=True)
-        if self.order == 2:
-            [together] = self.of_pairs(["pair_counts"], pairs)
-        else:
-            together, pair_total, pair_spare = self.of_pairs(["pair_counts", "pair_totals", "pair_spare"], pairs)
-        p = _mixed(alone[which], together[of_pair[:-1]], total[context], spare[context], self.pair_discounts)
+        values = self.of_pairs(pairs)
+        p = _mixed(alone[which], values[of_pair[:-1], 0], total[context], spare[context], self.pair_discounts)
         if self.order == 3:
+            pair_total, pair_spare = values[:, 1], values[:, 2:] @ self.triple_discounts[1:]
             context = _before(of_pair[:-1], at, of_pair[-1])
             seen = np.flatnonzero((pair_total[context] > 0) & (last >= 0))
             triples, of_triple = np.unique(_triple_hashes(pairs[context[seen]], last[seen]), return_inverse=True)
@@ -306,23 +314,24 @@ def _passed_on(shard: int, sequences: np.ndarray, counts: np.ndarray, ends: np.n
     return pa.concat_tables(out)
 
 
-def _received(rows: pa.Table, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sequences, how many longer ones end with each, the summed counts of those that begin with it, and what their discounts spare."""
+def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences, and for each: how many longer ones end with it, the summed counts of those that begin with it, and how
+    many of these have a count of 1, 2 or more.
+    """
     kinds = np.array(rows["kind"])
     found = [_merged(rows.filter(pa.array(kinds == kind))) for kind in range(5)]
     numbers = np.unique(np.concatenate([x for x, _ in found]))
     values = np.zeros((5, len(numbers)))
     for row, (some, counts) in zip(values, found):
         row[np.searchsorted(numbers, some)] = counts
-    return numbers, values[0], values[1] + 2 * values[2] + values[4], taken[1:] @ values[1:4]
+    ends, ones, twos, more, summed = values
+    return numbers, np.array([ends, ones + 2 * twos + summed, ones, twos, more])
 
 
-def _stored(found: DataFrame, path: str) -> tuple[DataFrame, dict[int, list[int]], np.ndarray]:
-    """The rows for shorter sequences as a table, each file's first sequence and length, and the discounts of all counts."""
-    found.write.parquet(path)
-    found = found.sparkSession.read.schema(_PART).parquet(path)
-    files = {x.shard: np.frombuffer(x.numbers, np.uint64).tolist() for x in found.where("kind = -1").collect()}
-    return found.where("kind >= 0"), files, discounts([sum(x[k] for x in files.values()) for k in (2, 3, 4, 5)])
+def _files(found: DataFrame, kind: int) -> tuple[dict[int, list[int]], np.ndarray]:
+    """Each file's first sequence and their number, and the discounts of all counts."""
+    files = {x.shard: np.frombuffer(x.numbers, np.uint64).tolist() for x in found.where(F.col("kind") == kind).collect()}
+    return files, discounts([sum(x[k] for x in files.values()) for k in (2, 3, 4, 5)])
 
 
 _TRIPLES = "shard long, pairs binary, thirds binary, counts binary"
@@ -360,17 +369,16 @@ def count_triples(texts: DataFrame, model: Model) -> DataFrame:
         shard = rows["shard"][0].as_py()
         pairs, thirds = _joined(rows, "pairs", "<u8", rising=True), _joined(rows, "thirds", "<u4").astype(np.uint64)
         hashes = _triple_hashes(pairs, thirds)
-        distinct, first = np.unique(hashes, return_index=True)
-        _, counts = _summed(hashes, _joined(rows, "counts", "<u4").astype(np.int64))
-        pairs, thirds = pairs[first], thirds[first]
-        write_file(f"{folder}/triples-{shard}", [distinct.astype("<u8").tobytes()])
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        counts = np.add.reduceat(_joined(rows, "counts", "<u4")[order], first, dtype=np.int64)
+        hashes, pairs, thirds = hashes[first], pairs[order[first]], thirds[order[first]]
+        write_file(f"{folder}/triples-{shard}", [hashes.astype("<u8").tobytes()])
         write_file(f"{folder}/triple_counts-{shard}", [counts.astype("<f4").tobytes()])
-        return _passed_on(shard, distinct, counts, pairs % model.width * model.width + thirds, pairs, model.pair_shard)
+        return _passed_on(shard, hashes, counts, pairs % model.width * model.width + thirds, pairs, model.pair_shard)
 
-    found = texts.mapInArrow(count, _TRIPLES).groupBy("shard").applyInArrow(store, _PART)
-    found, files, model.triple_discounts = _stored(found, f"{folder}/of_triples")
-    model.triples = {k: x[1] for k, x in files.items()}
-    return found
+    return texts.mapInArrow(count, _TRIPLES).groupBy("shard").applyInArrow(store, _PART)
 
 
 def pairs_of_texts(texts: DataFrame, model: Model) -> DataFrame:
@@ -392,17 +400,24 @@ def store_pairs(found: DataFrame, model: Model) -> DataFrame:
 
     def store(rows: pa.Table) -> pa.Table:
         shard = rows["shard"][0].as_py()
-        pairs, counts, total, spare = _received(rows, np.zeros(4) if model.triple_discounts is None else model.triple_discounts)
+        described = np.array(rows["kind"]) == -1
+        triples = rows.filter(pa.array(described))
+        triples = triples.set_column(0, "kind", pa.array([-2] * len(triples), pa.int64()))
+        if described.all():
+            return triples
+        pairs, values = _received(rows)
         write_file(f"{folder}/pairs-{shard}", [pairs.astype("<u8").tobytes()])
-        write_file(f"{folder}/pair_counts-{shard}", [counts.astype("<f4").tobytes()])
-        if model.order == 3:
-            write_file(f"{folder}/pair_totals-{shard}", [total.astype("<f4").tobytes()])
-            write_file(f"{folder}/pair_spare-{shard}", [spare.astype("<f4").tobytes()])
-        return _passed_on(shard, pairs, counts.astype(np.int64), pairs % model.width, pairs // model.width, model.word_shard)
+        write_file(f"{folder}/of_pairs-{shard}", [values[: model.pair_columns].T.astype("<f4").tobytes()])
+        found = _passed_on(shard, pairs, values[0].astype(np.int64), pairs % model.width, pairs // model.width, model.word_shard)
+        return pa.concat_tables([triples.cast(_KINDS), found])
 
-    found, files, model.pair_discounts = _stored(found.groupBy("shard").applyInArrow(store, _PART), f"{folder}/of_pairs")
+    found.groupBy("shard").applyInArrow(store, _PART).write.parquet(f"{folder}/of_words")
+    found = found.sparkSession.read.schema(_PART).parquet(f"{folder}/of_words")
+    files, model.pair_discounts = _files(found, -1)
     model.pairs = [(k, x[0], x[1]) for k, x in sorted(files.items())]
-    return found
+    files, model.triple_discounts = _files(found, -2)
+    model.triples = {k: x[1] for k, x in files.items()}
+    return found.where("kind >= 0")
 
 
 def store_ways(found: DataFrame, model: Model) -> None:
@@ -411,10 +426,11 @@ def store_ways(found: DataFrame, model: Model) -> None:
 
     def store(rows: pa.Table) -> pa.Table:
         shard = rows["shard"][0].as_py()
-        numbers, *values = _received(rows, model.pair_discounts)
+        numbers, values = _received(rows)
+        values = np.array([values[0], values[1], model.pair_discounts[1:] @ values[2:]])
         own = numbers < model.n_words
         columns = np.zeros((3, model.sizes[shard]))
-        columns[:, numbers[own].astype(np.int64) - before[shard]] = np.array(values)[:, own]
+        columns[:, numbers[own].astype(np.int64) - before[shard]] = values[:, own]
         for name, kind, column in zip(("ways", "totals", "spare"), ("<u4", "<f4", "<f4"), columns):
             write_file(f"{model.folder}/{name}-{shard}", [column.astype(kind).tobytes()])
         ways = columns[0]
