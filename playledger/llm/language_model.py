@@ -137,6 +137,25 @@ def _triple_hashes(pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
     return mix(mix(pairs.astype(np.uint64)) + thirds.astype(np.uint64))
 
 
+def _coded(values: np.ndarray) -> tuple[bytes, bytes, int, int]:
+    """Columns of small numbers as one code each, the rows they stand for, a code's bytes and the number of rows."""
+    columns, codes = np.unique(values, axis=-1, return_inverse=True)
+    n = columns.shape[-1]
+    width = 1 if n <= 1 << 8 else 2 if n <= 1 << 16 else 4
+    return codes.ravel().astype(f"<u{width}").tobytes(), columns.T.astype("<f8").tobytes(), width, n
+
+
+def _places(keys: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number lies in its own sorted stretch of ``keys``, -1 if it isn't there."""
+    low, end = low.astype(np.int64), high.astype(np.int64)
+    high = end.copy()
+    while (low < high).any():
+        middle = (low + high) >> 1
+        less = (low < high) & (keys[np.minimum(middle, len(keys) - 1)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    return np.where((low < end) & (keys[np.minimum(low, len(keys) - 1)] == wanted), low, -1)
+
+
 @dataclass
 class Model:
     """Where the counts lie, and the few numbers that all scores need. Arrays are mapped when first used."""
@@ -147,8 +166,8 @@ class Model:
     sizes: list[int] = field(default_factory=list)  # distinct words by shard
     totals: list[int] = field(default_factory=list)  # tokens by shard
     texts: int = 0
-    pairs: list[tuple[int, int, int]] = field(default_factory=list)  # shard, first pair and number of pairs
-    triples: dict[int, int] = field(default_factory=dict)  # number of triples by shard
+    pairs: list[tuple[int, int, list[int]]] = field(default_factory=list)  # shard, first pair and sizes
+    triples: dict[int, list[int]] = field(default_factory=dict)  # sizes by shard
     n_pairs: int = 0  # distinct pairs of neighbouring words
     triple_discounts: np.ndarray | None = None
     pair_discounts: np.ndarray | None = None
@@ -180,7 +199,8 @@ class Model:
 
     def hash_shard(self, hashes: np.ndarray) -> np.ndarray:
         """Shards are equal ranges of hashes, so together they are one sorted array."""
-        return ((hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
+        n, half = np.uint64(self.shards), np.uint64(32)
+        return ((hashes >> half) * n + ((hashes & np.uint64(0xFFFFFFFF)) * n >> half) >> half).astype(np.int64)
 
     def word_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, -1 if unknown; ``hashes`` are sorted."""
@@ -216,33 +236,54 @@ class Model:
         place = (starts + mass * (second / float(self.width))) / (sum(self.totals) + self.texts)
         return np.minimum(place * self.shards, self.shards - 1).astype(np.int64)
 
+    def write_sequences(self, name: str, stretch: np.ndarray, keys: np.ndarray, stretches: int, values: np.ndarray) -> list[int]:
+        """Write sequences as 32-bit keys, sorted within numbered stretches; return what :meth:`of_sequences` needs to know."""
+        codes, columns, width, n = _coded(values)
+        starts = np.searchsorted(stretch, np.arange(stretches + 1))
+        for part, data in (("keys", keys.astype("<u4").tobytes()), ("starts", starts.astype("<u4").tobytes()), ("codes", codes), ("values", columns)):
+            write_file(f"{self.folder}/{name}-{part}", [data])
+        return [len(keys), stretches, width, n]
+
+    def of_sequences(self, name: str, sizes: list[int], stretch: np.ndarray, wanted: np.ndarray, columns: int) -> np.ndarray:
+        """A row of values for each wanted key in its stretch, zeros for unknown ones."""
+        many, stretches, width, n = sizes
+        starts, inside = self.array(f"{name}-starts", "<u4", stretches + 1), stretch < stretches
+        stretch = np.where(inside, stretch, 0)
+        at = _places(self.array(f"{name}-keys", "<u4", many), starts[stretch], np.where(inside, starts[stretch + 1], starts[stretch]), wanted)
+        codes = self.array(f"{name}-codes", f"<u{width}", many)[np.maximum(at, 0)]
+        values = self.array(f"{name}-values", "<f8", n * columns).reshape(n, columns)
+        return np.where((at >= 0)[:, None], values[codes], 0)
+
     @property
     def pair_columns(self) -> int:
         """Numbers kept of each pair: its count, and for triples those of :func:`_received` that begin with it."""
         return 5 if self.order == 3 else 1
 
     def of_pairs(self, pairs: np.ndarray) -> np.ndarray:
-        """A row of numbers for each of the sorted pairs, zeros for unknown ones."""
+        """A row of numbers for each of the sorted pairs, zeros for unknown ones. Pairs of one first word are a stretch."""
         out = np.zeros((len(pairs), self.pair_columns))
         if not self.pairs:
             return out
         starts = np.array([first for _, first, _ in self.pairs], np.uint64)
-        for i, run in _runs(np.maximum(np.searchsorted(starts, pairs, "right") - 1, 0)):
-            k, _, n = self.pairs[i]
-            known = self.array(f"pairs-{k}", "<u8", n)
-            at = np.minimum(np.searchsorted(known, pairs[run]), n - 1)
-            values = self.array(f"of_pairs-{k}", "<f4", n * self.pair_columns).reshape(n, -1)
-            out[run] = np.where((known[at] == pairs[run])[:, None], values[at], 0)
+        known = int(np.searchsorted(pairs, starts[0]))
+        for i, run in _runs(np.searchsorted(starts, pairs[known:], "right") - 1):
+            run = slice(run.start + known, run.stop + known)
+            k, first, sizes = self.pairs[i]
+            stretch = (pairs[run] // self.width).astype(np.int64) - first // int(self.width)
+            out[run] = self.of_sequences(f"pairs-{k}", sizes, stretch, pairs[run] % self.width, self.pair_columns)
         return out
 
+    def triple_place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A triple's stretch and key in its file: the next 48 bits of where its hash lies. Two triples rarely share them."""
+        place = hashes * np.uint64(self.shards)
+        return (place >> np.uint64(48)).astype(np.int64), place >> np.uint64(16) & np.uint64(0xFFFFFFFF)
+
     def triple_counts(self, hashes: np.ndarray) -> np.ndarray:
         """How often each triple occurs; ``hashes`` are sorted."""
         out = np.zeros(len(hashes))
         for k, run in _runs(self.hash_shard(hashes)):
-            if n := self.triples.get(k):
-                known = self.array(f"triples-{k}", "<u8", n)
-                at = np.minimum(np.searchsorted(known, hashes[run]), n - 1)
-                out[run] = np.where(known[at] == hashes[run], self.array(f"triple_counts-{k}", "<f4", n)[at], 0)
+            if sizes := self.triples.get(k):
+                out[run] = self.of_sequences(f"triples-{k}", sizes, *self.triple_place(hashes[run]), 1)[:, 0]
         return out
 
     def token_scores(self, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -302,9 +343,9 @@ def _numbers(model: Model, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
     return model.word_numbers(distinct).astype(np.uint64)[which], at
 
 
-def _passed_on(shard: int, sequences: np.ndarray, counts: np.ndarray, ends: np.ndarray, contexts: np.ndarray, shard_of) -> pa.Table:
-    """What shorter sequences need to know of the ``sequences`` in a file: see the kinds of rows above."""
-    summary = np.array([int(sequences[0]), len(sequences), *(int((counts == k).sum()) for k in (1, 2, 3, 4))], np.uint64)
+def _passed_on(shard: int, first: int, sizes: list[int], counts: np.ndarray, ends: np.ndarray, contexts: np.ndarray, shard_of) -> pa.Table:
+    """What shorter sequences need to know of the sequences in a file: see the kinds of rows above."""
+    summary = np.array([first, *(int((counts == k).sum()) for k in (1, 2, 3, 4)), *sizes], np.uint64)
     out = [pa.table({"kind": [-1], "shard": [shard], "numbers": [summary.tobytes()], "counts": [b""]}, _KINDS)]
     many = counts > 2
     kinds = [(ends[counts > 0], None), (contexts[counts == 1], None), (contexts[counts == 2], None), (contexts[many], None), (contexts[many], counts[many])]
@@ -329,9 +370,9 @@ def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _files(found: DataFrame, kind: int) -> tuple[dict[int, list[int]], np.ndarray]:
-    """Each file's first sequence and their number, and the discounts of all counts."""
+    """Each file's first sequence, numbers of small counts and sizes, and the discounts of all counts."""
     files = {x.shard: np.frombuffer(x.numbers, np.uint64).tolist() for x in found.where(F.col("kind") == kind).collect()}
-    return files, discounts([sum(x[k] for x in files.values()) for k in (2, 3, 4, 5)])
+    return files, discounts([sum(x[k] for x in files.values()) for k in (1, 2, 3, 4)])
 
 
 _TRIPLES = "shard long, pairs binary, thirds binary, counts binary"
@@ -374,9 +415,8 @@ def count_triples(texts: DataFrame, model: Model) -> DataFrame:
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         counts = np.add.reduceat(_joined(rows, "counts", "<u4")[order], first, dtype=np.int64)
         hashes, pairs, thirds = hashes[first], pairs[order[first]], thirds[order[first]]
-        write_file(f"{folder}/triples-{shard}", [hashes.astype("<u8").tobytes()])
-        write_file(f"{folder}/triple_counts-{shard}", [counts.astype("<f4").tobytes()])
-        return _passed_on(shard, hashes, counts, pairs % model.width * model.width + thirds, pairs, model.pair_shard)
+        sizes = model.write_sequences(f"triples-{shard}", *model.triple_place(hashes), 1 << 16, counts[None])
+        return _passed_on(shard, 0, sizes, counts, pairs % model.width * model.width + thirds, pairs, model.pair_shard)
 
     return texts.mapInArrow(count, _TRIPLES).groupBy("shard").applyInArrow(store, _PART)
 
@@ -406,17 +446,18 @@ def store_pairs(found: DataFrame, model: Model) -> DataFrame:
         if described.all():
             return triples
         pairs, values = _received(rows)
-        write_file(f"{folder}/pairs-{shard}", [pairs.astype("<u8").tobytes()])
-        write_file(f"{folder}/of_pairs-{shard}", [values[: model.pair_columns].T.astype("<f4").tobytes()])
-        found = _passed_on(shard, pairs, values[0].astype(np.int64), pairs % model.width, pairs // model.width, model.word_shard)
+        first, second = pairs // model.width, pairs % model.width
+        stretch = (first - first[0]).astype(np.int64)
+        sizes = model.write_sequences(f"pairs-{shard}", stretch, second, int(stretch[-1]) + 1, values[: model.pair_columns])
+        found = _passed_on(shard, int(pairs[0]), sizes, values[0].astype(np.int64), second, first, model.word_shard)
         return pa.concat_tables([triples.cast(_KINDS), found])
 
     found.groupBy("shard").applyInArrow(store, _PART).write.parquet(f"{folder}/of_words")
     found = found.sparkSession.read.schema(_PART).parquet(f"{folder}/of_words")
     files, model.pair_discounts = _files(found, -1)
-    model.pairs = [(k, x[0], x[1]) for k, x in sorted(files.items())]
+    model.pairs = [(k, x[0], x[5:]) for k, x in sorted(files.items())]
     files, model.triple_discounts = _files(found, -2)
-    model.triples = {k: x[1] for k, x in files.items()}
+    model.triples = {k: x[5:] for k, x in files.items()}
     return found.where("kind >= 0")
 
 
