@@ -20,6 +20,7 @@ from playledger.operators import audience
 from playledger.operators import constraints as con
 from playledger.operators import cursors as cur
 from playledger.operators import dedup
+from playledger.operators import flow
 from playledger.operators import history
 from playledger.operators import incremental as inc
 from playledger.operators import items as it
@@ -414,6 +415,21 @@ def plays_as_of(spark, tables_dir):
     return history.plays_as_of(plays, album_history(spark, tables_dir))
 
 
+def weekly_charts(spark, tables_dir):
+    """The 50 most played songs of every week, with each song's place a week before and its weeks on the chart."""
+    return flow.weekly_charts(stored(spark, tables_dir, "plays"))
+
+
+def artist_rank(spark, tables_dir):
+    """Each played artist's rank by how much listening moves on to them, directly and over several steps."""
+    return flow.artist_rank(stored(spark, tables_dir, "plays"), stored(spark, tables_dir, "song_artists"))
+
+
+def activity_shifts(spark, tables_dir):
+    """Each listener's history as stretches of days with steady activity."""
+    return flow.activity_shifts(stored(spark, tables_dir, "plays"))
+
+
 def listener_retention(spark, tables_dir):
     """How many of the listeners who started in a month come back in each later month."""
     return audience.listener_retention(stored(spark, tables_dir, "plays"))
