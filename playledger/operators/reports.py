@@ -3,7 +3,7 @@ bridge-key collisions and per-value parsing reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.instants import (
@@ -119,31 +119,28 @@ def late_deliveries(items: DataFrame, stage_path: str, chunks: int | None = None
 
 
 def unordered_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose valid-instant items are not newest first (checked within each row)."""
-    entries = F.filter(
-        F.transform(
-            "items",
-            lambda x, i: F.struct(
-                parse_instant(x.getField("played_at")).alias("ts"),
-                x.getField("played_at").alias("played_at"),
-            ),
-        ),
-        lambda e: e.getField("ts").isNotNull(),
-    )
-    e = F.col("e")
-    rises = F.exists(
-        F.sequence(F.lit(1), F.size(e) - 1),
-        lambda k: F.get(e, k).getField("ts") > F.get(e, k - 1).getField("ts"),
-    )
-    return (
-        pages.select("page_id", "listener_id", entries.alias("e"))
-        .where((F.size(e) > 1) & rises)
-        .select(
-            "page_id",
-            "listener_id",
-            F.get(e, 0).getField("played_at").alias("first_at"),
-            F.array_max(e).getField("played_at").alias("newest_at"),
+    """Pages whose valid-instant items are not newest first (checked in one pass over each row's timestamps)."""
+    entry = "struct<ts: timestamp, played_at: string>"
+    none = F.lit(None).cast(entry)
+
+    def step(seen: Column, x: Column) -> Column:
+        last = seen.getField("last")
+        return F.when(x.getField("ts").isNull(), seen).otherwise(
+            F.struct(
+                F.coalesce(seen.getField("first"), x).alias("first"),
+                x.alias("last"),
+                F.greatest(seen.getField("newest"), x).alias("newest"),
+                (seen.getField("rises") | F.coalesce(x.getField("ts") > last.getField("ts"), F.lit(False))).alias("rises"),
+            )
         )
+
+    entries = F.transform(F.col("items.played_at"), lambda x: F.struct(parse_instant(x).alias("ts"), x.alias("played_at")).cast(entry))
+    start = F.struct(none.alias("first"), none.alias("last"), none.alias("newest"), F.lit(False).alias("rises"))
+    start = start.cast(f"struct<first: {entry}, last: {entry}, newest: {entry}, rises: boolean>")
+    return (
+        pages.select("page_id", "listener_id", F.aggregate(entries, start, step).alias("seen"))
+        .where("seen.rises")
+        .select("page_id", "listener_id", F.col("seen.first.played_at").alias("first_at"), F.col("seen.newest.played_at").alias("newest_at"))
         .dropDuplicates(["page_id"])
     )
 

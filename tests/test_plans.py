@@ -31,3 +31,9 @@ def test_recent_plays_limits_before_the_shuffle(spark, small_dir):
 def test_keep_first_combines_map_side(spark, small_dir):
     text = plan(jobs.dedup_albums(spark, small_dir))
     assert "partial_min_by" in text
+
+
+def test_unordered_pages_parses_each_timestamp_once_for_each_use(spark, small_dir):
+    text = jobs.unordered_pages(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("aggregate(") == 2  # to pick the pages, and for their columns
+    assert text.count("gettimestamp(") == 2
