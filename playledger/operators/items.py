@@ -116,34 +116,26 @@ def checked_items(pages: DataFrame, bounds: DataFrame | None = None) -> DataFram
 
     ``bounds`` (listener_id, bound_ms) turns on cursor filtering: only items whose
     played_at is a valid instant later than the listener's bound take part, and
-    the key rule compares kept items only. Listeners without a bound keep every
-    item with a valid instant. Page copies give copies of their items.
+    the key rule compares kept items only: items of a page with the same played_at
+    are all kept or all left out, so the first position is the same either way.
+    Listeners without a bound keep every item with a valid instant. Page copies give
+    copies of their items.
     """
-    if bounds is None:
-        keep = None
-        stamps = F.col("items").getField("played_at")
-    else:
+    stamps = F.col("items").getField("played_at")
+    if bounds is not None:
         pages = pages.join(bounds.select("listener_id", "bound_ms"), "listener_id", "left")
-        bound = F.col("bound_ms")
-
-        def keep(x: Column) -> Column:
-            return _kept(x, bound)
-
-        stamps = F.transform("items", lambda x: F.when(keep(x), x.getField("played_at")))
 
     def entry(x: Column) -> Column:
         pa = x.getField("played_at")
         first = F.when(pa.isNotNull(), (F.array_position(stamps, pa) - F.lit(1)).cast("int"))
-        fields = [x.alias("item"), first.alias("first_pos")]
-        if keep is not None:
-            fields.append(keep(x).alias("kept"))
-        return F.struct(*fields)
+        return F.struct(x.alias("item"), first.alias("first_pos"))
 
     exploded = pages.select(
-        "page_id", "listener_id", F.posexplode(F.transform("items", entry)).alias("item_pos", "e")
+        "page_id", "listener_id", *([] if bounds is None else ["bound_ms"]),
+        F.posexplode(F.transform("items", entry)).alias("item_pos", "e"),
     )
-    if keep is not None:
-        exploded = exploded.where(F.col("e.kept"))
+    if bounds is not None:
+        exploded = exploded.where(_kept(F.col("e.item"), F.col("bound_ms")))
     annotated = exploded.select(
         "page_id", "listener_id", F.col("item_pos").cast("int").alias("item_pos"),
         F.col("e.item").alias("item"),

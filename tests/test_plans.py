@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from playledger import jobs
+from playledger.operators import items
 
 
 def plan(df) -> str:
@@ -37,3 +38,10 @@ def test_unordered_pages_parses_each_timestamp_once_for_each_use(spark, small_di
     text = jobs.unordered_pages(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("aggregate(") == 2  # to pick the pages, and for their columns
     assert text.count("gettimestamp(") == 2
+
+
+def test_cursor_filtering_parses_timestamps_after_unnesting(spark, small_dir):
+    bounds = spark.createDataFrame([("u1", 0)], "listener_id string, bound_ms long")
+    checked = items.checked_items(jobs.pages(spark, small_dir), bounds)
+    unnested = [x for x in checked._jdf.queryExecution().analyzed().toString().splitlines() if "Generate posexplode" in x]
+    assert unnested and not any("try_to_timestamp" in x for x in unnested)
