@@ -545,6 +545,10 @@ def restart_load(spark, tables_dir):
     One row per data table: rows in the recovered store, rows in a store loaded
     once without interruption, and whether both hold exactly the same rows.
     """
+    def appended(store: Store, table: str) -> DataFrame:
+        """The SHA-256 hash of each row that the store itself holds, which moves less than the rows."""
+        return Store(spark, store.root).read(table).select(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("row"))
+
     recovered = seeded_store(spark, tables_dir, "restart")
     try:
         loader.load_batch(pages(spark, tables_dir), recovered, "batch-1", run_ts=DEFAULT_RUN_TS,
@@ -555,9 +559,10 @@ def restart_load(spark, tables_dir):
     clean = loaded_store(spark, tables_dir, "restart-clean")
     rows = []
     for table in ("artists", "albums", "plays", "song_artists", "cursors"):
-        a, b = recovered.read(table), clean.read(table)
-        diff = a.exceptAll(b).count() + b.exceptAll(a).count()
-        rows.append((table, a.count(), b.count(), diff == 0))
+        a, b = recovered.read(table).count(), clean.read(table).count()
+        # both stores lie over the same history, so they are equal when their appended rows are
+        same = a == b and appended(recovered, table).exceptAll(appended(clean, table)).isEmpty()
+        rows.append((table, a, b, same))
     return spark.createDataFrame(
         rows, "table_name STRING, rows_recovered BIGINT, rows_clean BIGINT, identical BOOLEAN"
     )

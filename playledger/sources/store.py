@@ -69,7 +69,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
     Later steps then reuse the result instead of recomputing it.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

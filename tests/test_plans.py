@@ -45,3 +45,11 @@ def test_cursor_filtering_parses_timestamps_after_unnesting(spark, small_dir):
     checked = items.checked_items(jobs.pages(spark, small_dir), bounds)
     unnested = [x for x in checked._jdf.queryExecution().analyzed().toString().splitlines() if "Generate posexplode" in x]
     assert unnested and not any("try_to_timestamp" in x for x in unnested)
+
+
+def test_a_restarted_load_is_compared_without_its_history(spark, small_dir, monkeypatch):
+    compared = []
+    except_all = type(spark.range(1)).exceptAll
+    monkeypatch.setattr(type(spark.range(1)), "exceptAll", lambda a, b: compared.extend([plan(a), plan(b)]) or except_all(a, b))
+    assert all(x.identical for x in jobs.restart_load(spark, small_dir).collect())
+    assert len(compared) == 10 and not any("stored_" in x or "listener_cursors" in x for x in compared)
