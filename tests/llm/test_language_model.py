@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -57,3 +58,11 @@ def test_scores_equal_the_plain_version(spark, monkeypatch, order, shard_bytes):
     scores = {x.doc_id: x.score for x in language_model.score_documents(rows, model).collect()}
     for k, text in enumerate(texts + new):
         assert scores[k] == pytest.approx(sum(math.log10(plain.probability(x)) for x in _sequences(text, order)), rel=1e-5), text
+
+
+def test_counts_take_no_more_space_than_the_texts(spark):
+    draw = random.Random(1)  # made-up words, few of them frequent
+    texts = [(" ".join(f"word{int(draw.paretovariate(0.4)) % 50_000}" for _ in range(400)),) for _ in range(500)]
+    model = language_model.train_model(spark.createDataFrame(texts, "text string"))
+    files = [x for x in Path(model.folder.removeprefix("file:")).rglob("*") if x.is_file()]
+    assert 0 < sum(x.stat().st_size for x in files) < sum(len(x) for x, in texts)
