album_history: find versions in one pass, without joining changes to themselves

Symptom: album_history shuffled several times what it read, and unnested and validated every page twice.
Evidence: The changes of each album were joined to a summary of themselves, so the plan had two page scans, six exchanges and a merge join; over 0.05 GB of tables it wrote and read 261 MB of shuffle data.
Fix: The first and last change of each hour now meet those of other hours in a second window, so no join is needed. Rows are sorted by album before the shuffle, as the earlier aggregation did, because repeated texts then compress well.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1052 -> 585 s, shuffle 3.68 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.51 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 5001 -> 2462 s, shuffle 24.38 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.11 GB, longest task 62 -> 66 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1050 -> 588 s, shuffle 3.68 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.51 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -1,7 +1,7 @@
 """Versions of album attributes over time, and what held at the moment of a play.
 
 An album that everybody plays has a large part of all rows. Its time is therefore cut into blocks, in which versions are
-found independently. Only one row per block has to know its neighbours.
+found independently. Only one or two rows per block have to know their neighbours.
 """
 
 from __future__ import annotations
@@ -29,23 +29,23 @@ def album_history(valid_items: DataFrame, block_minutes: int = BLOCK_MINUTES) ->
     earlier values that return open a new one. ``valid_to`` is null for the last version.
     """
     seen = project_albums(valid_items, parse_instant("item.played_at").alias("at")).where("album_id is not null and at is not null")
-    first = F.min_by(F.struct(*ATTRIBUTES), F.struct("page_id", "item_pos")).alias("value")
-    seen = seen.groupBy("album_id", "at").agg(first).withColumn("block", _block("at", block_minutes))
+    seen = seen.select("album_id", _block("at", block_minutes).alias("block"), "at", "page_id", "item_pos", F.struct(*ATTRIBUTES).alias("value"))
+    seen = seen.sortWithinPartitions("album_id", "at")  # an album's texts repeat, so they take little of the shuffle side by side
 
-    block = ["album_id", "block"]
-    within = Window.partitionBy(*block).orderBy("at")
+    within = Window.partitionBy("album_id", "block").orderBy("at", "page_id", "item_pos")
+    seen = seen.withColumn("is_repeat", F.lag("at").over(within).eqNullSafe(F.col("at"))).where("not is_repeat")
     seen = seen.withColumns({"before": F.lag("value").over(within), "is_first": F.row_number().over(within) == 1})
     changes = seen.where(F.col("is_first") | ~F.col("value").eqNullSafe(F.col("before"))).withColumn("next", F.lead("at").over(within))
 
+    # Only the first and last change of a block (inner_block is null) meet those of other blocks.
+    inner = F.when(~F.col("is_first") & F.col("next").isNotNull(), F.col("block"))
+    changes = changes.select("album_id", inner.alias("inner_block"), "at", "value", "is_first", "next")
+    across = Window.partitionBy("album_id", "inner_block").orderBy("at")
     # A block's first row opens a version only if the block before ended with other values.
-    blocks = changes.groupBy(block).agg(
-        F.min_by("value", "at").alias("first"), F.max_by("value", "at").alias("last"), F.min("at").alias("first_at"), F.min(F.when(~F.col("is_first"), F.col("at"))).alias("second_at")
-    )
-    opens = ~F.lag("last").over(Window.partitionBy("album_id").orderBy("block")).eqNullSafe(F.col("first"))
-    blocks = blocks.withColumn("opens", opens).withColumn("starts", F.when(F.col("opens"), F.col("first_at")).otherwise(F.col("second_at")))
-    later = Window.partitionBy("album_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*block, "opens", F.last("starts", ignorenulls=True).over(later).alias("later"))
-    return changes.join(blocks, block).where(~F.col("is_first") | F.col("opens")).select(
+    opens = ~F.col("is_first") | ~F.lag("value").over(across).eqNullSafe(F.col("value"))
+    changes = changes.withColumn("opens", opens).withColumn("starts", F.when(F.col("opens"), F.col("at")).otherwise(F.col("next")))
+    changes = changes.where("starts is not null").withColumn("later", F.lead("starts").over(across))
+    return changes.where("opens").select(
         "album_id", F.col("at").alias("valid_from"), F.coalesce("next", "later").alias("valid_to"), *(F.col("value")[k].alias(k) for k in ATTRIBUTES)
     )
 

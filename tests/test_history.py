@@ -46,6 +46,25 @@ def test_blocks_of_any_length_give_the_same(spark, minutes):
     assert all(a[2] == (b[1] if a[0] == b[0] else "") for a, b in zip(found, [*found[1:], ("", "")]))
 
 
+def test_versions_are_found_in_one_pass_over_the_items(spark):
+    items = valid_items(checked_items(pages_df(spark, [page("u1", 1, [_item("01T10:00:00", "Old")])])))
+    plan = history.album_history(items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate posexplode") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_items_without_album_or_instant_and_repeated_ones_are_no_observations(spark):
+    whole = [_item("01T10:00:00", "Old"), _item("01T10:20:00", "New"), _item("01T10:40:00", "Old"), _item("02T10:00:00", "Old")]
+    odd = [_item("01T10:10:00", "Lost", album=None), _item("01T10:10:00 or so", "Lost"), item(None, "s1", ["r1"], "b1", "Lost", "r1", "2020")]
+    same_instant = page("u2", 2, [_item("01T10:20:00.000", "Ignored"), _item("01T10:20:00", "Ignored too")])
+    pages = [page("u1", 1, whole + odd), same_instant, page("u1", 1, whole + odd)]
+    found = history.album_history(checked_items(pages_df(spark, pages)), block_minutes=60)
+    day = "2025-03-01 10:{}:00".format
+    assert sorted(tuple(x) for x in found.selectExpr("string(valid_from)", "string(valid_to)", "album_name").collect()) == [
+        (day("00"), day("20"), "Old"), (day("20"), day("40"), "New"), (day("40"), None, "Old")]
+    assert _versions(spark, []) == []
+
+
 @pytest.mark.parametrize("minutes", [1, 60, 100_000])
 def test_plays_get_what_held_at_their_time(spark, minutes):
     rows = [("2025-03-01T10:00:00Z", None, "Old"), ("2025-03-03T10:00:00Z", None, "New"), ("2025-03-03T10:20:00Z", None, "Newer")]
