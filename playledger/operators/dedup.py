@@ -45,6 +45,11 @@ def dedup_song_artists(pairs: DataFrame) -> DataFrame:
     return keep_first(pairs, PAIR_KEY, CREDIT_ORDER)
 
 
+def first_credits(credits: DataFrame) -> DataFrame:
+    """The first credit of each song and artist. Among them are the first one of each artist and of each combined key."""
+    return keep_first(credits, ("song_id", "artist_id"), CREDIT_ORDER)
+
+
 def batch_ordinals(plays: DataFrame, albums: DataFrame, artists: DataFrame, pairs: DataFrame) -> DataFrame:
     """Backup ordinals of deduplicated rows: the winner's position before dedup.
 

@@ -74,8 +74,18 @@ class Batch:
 
     @cached_property
     def credits(self) -> DataFrame:
+        """Track artists of valid items.
+
+        With ordinals, only the first credit of each song and artist is kept, since the tables need no other. They are
+        staged, and the numbering, which shuffles every credit, moves nothing but positions.
+        """
         credits = it.explode_credits(self.valid)
-        return it.with_credit_ordinals(credits) if self.credit_ordinals else credits
+        if not self.credit_ordinals:
+            return credits
+        position = F.struct(*dedup.CREDIT_ORDER).alias("position")  # as one key, positions without a page id match too
+        numbered = it.with_credit_ordinals(credits.select(*dedup.CREDIT_ORDER)).select(position, "credit_ordinal")
+        first = dedup.first_credits(credits).select("*", position).join(numbered, "position").drop("position")
+        return stage(first, self._path("credits"))
 
     def build(self, name: str) -> DataFrame:
         """A deduplicated batch table, as a lazy plan."""
