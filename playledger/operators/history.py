plays_as_of: find the blocks that hold plays without sorting the plays

Symptom: plays_as_of shuffled far more than it read, and its largest tasks sorted all plays together with the album versions only to list the hours that hold plays.
Evidence: Over 0.09 GB of tables it wrote 675 and read 791 MB of shuffle data. With the one-pass album history this was 500 and 575 MB, but the peak JVM execution memory of a task rose from 78 to 89 MB.
Fix: The hours with plays now come from a hash aggregation of two narrow columns, and only album versions are aggregated with their texts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1981 -> 1464 s, shuffle 9.08 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 1.81 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 319 -> 537 MB; at 6 GB of input CPU 9491 -> 7002 s, shuffle 57.56 -> 42.27 GB, spill 0.00 -> 0.00 GB, read 14.78 -> 11.68 GB, longest task 70 -> 56 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1803 -> 1593 s, shuffle 8.99 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.81 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 319 -> 537 MB.

@@ -58,15 +58,18 @@ def plays_as_of(plays: DataFrame, versions: DataFrame, block_minutes: int = BLOC
     """
     shown = ["album_name", "album_release_date", "album_cover_url", "valid_from"]
     own = ["listener_id", "played_at", "song_id", "album_id"]
-    start = versions.select("album_id", F.col("valid_from").alias("at"), F.struct(*shown).alias("version"))
-    events = plays.select(*own, parse_instant("played_at").alias("at"), F.lit(True).alias("is_play"))
-    events = events.unionByName(start.withColumn("is_play", F.lit(False)), allowMissingColumns=True).withColumn("block", _block("at", block_minutes))
+    start = versions.select("album_id", F.col("valid_from").alias("at"), F.struct(*shown).alias("version"), F.lit(False).alias("is_play"))
+    start = start.withColumn("block", _block("at", block_minutes))
+    played = plays.select(*own, parse_instant("played_at").alias("at"), F.lit(True).alias("is_play")).withColumn("block", _block("at", block_minutes))
 
     block = ["album_id", "block"]
     so_far = Window.partitionBy(*block).orderBy("at", "is_play").rowsBetween(Window.unboundedPreceding, 0)
-    events = events.withColumn("now", F.last("version", ignorenulls=True).over(so_far))
-    earlier = Window.partitionBy("album_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = events.where("block is not null").groupBy(block).agg(F.max_by("version", F.when(~F.col("is_play"), F.col("at"))).alias("version"))
-    blocks = blocks.select(*block, F.last("version", ignorenulls=True).over(earlier).alias("before"))
-    found = events.where("is_play").join(blocks, block, "left").withColumn("held", F.coalesce("now", "before"))
+    events = played.unionByName(start, allowMissingColumns=True).withColumn("now", F.last("version", ignorenulls=True).over(so_far))
+
+    # What held when a block with plays began: the last version of an earlier block.
+    blocks = played.where("album_id is not null and block is not null").select(*block).distinct().withColumn("is_start", F.lit(True))
+    ends = start.groupBy(block).agg(F.max_by("version", "at").alias("version"), F.lit(False).alias("is_start"))
+    earlier = Window.partitionBy("album_id").orderBy("block", F.desc("is_start")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.unionByName(ends, allowMissingColumns=True).withColumn("before", F.last("version", ignorenulls=True).over(earlier))
+    found = events.where("is_play").join(blocks.where("is_start").select(*block, "before"), block, "left").withColumn("held", F.coalesce("now", "before"))
     return found.select(*own, *(F.col("held")[k].alias(k) for k in shown))

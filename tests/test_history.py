@@ -78,3 +78,9 @@ def test_plays_get_what_held_at_their_time(spark, minutes):
     found = history.plays_as_of(spark.createDataFrame(some, "listener_id string, played_at string, song_id string, album_id string"), versions, minutes)
     assert sorted((x.played_at, x.album_id or "", x.album_name or "") for x in found.collect()) == sorted(
         (at, album or "", (plays[at] if album == "b1" else None) or "") for _, at, _, album in some)
+
+
+def test_blocks_with_plays_are_found_without_sorting_the_plays(spark):
+    plays = spark.createDataFrame([("u", "2025-03-01T10:00:00Z", "s", "b1")], "listener_id string, played_at string, song_id string, album_id string")
+    versions = spark.createDataFrame([], "album_id string, valid_from timestamp, album_name string, album_release_date date, album_cover_url string")
+    assert "HashAggregate" in history.plays_as_of(plays, versions)._jdf.queryExecution().executedPlan().toString()
